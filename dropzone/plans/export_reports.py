@@ -45,7 +45,7 @@ def vantage_angle_counts(spark: SparkSession, base: str) -> DataFrame:
 def risk_area_grid(spark: SparkSession, base: str) -> DataFrame:
     """The 64 area counts laid out as the 8x8 map heat grid, bottom line first."""
     counts = area_counts(tables.death_export(spark, base))
-    valid = counts.where(F.col("area_bin").rlike(r"^Bin [0-9]+$")).select(
+    valid = counts.where(F.col("area_bin").rlike(r"^Bin [1-9][0-9]*$")).select(
         F.regexp_extract("area_bin", r"([0-9]+)$", 1).try_cast("int").alias("bin"), "death_count")
     return grid_rows(valid, "bin", "death_count", n=8)
 
@@ -73,7 +73,7 @@ def export_weapon_category_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _bin_number():
-    return F.when(F.col("area_bin").rlike(r"^Bin [0-9]+$"),
+    return F.when(F.col("area_bin").rlike(r"^Bin [1-9][0-9]*$"),
                   F.regexp_extract("area_bin", r"([0-9]+)$", 1).try_cast("int"))
 
 

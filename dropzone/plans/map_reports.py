@@ -119,7 +119,7 @@ def area_share_comparison(spark: SparkSession, base: str) -> DataFrame:
     """Share of deaths per area: enriched export labels against live-feed victim positions."""
     lines = ex.data_lines(tables.death_export(spark, base)).select(
         ex.field(ex.split_fields("line"), ex.AREA_FIELD).alias("label"))
-    exp = lines.where(F.col("label").rlike(r"^Bin [0-9]+$")).select(
+    exp = lines.where(F.col("label").rlike(r"^Bin [1-9][0-9]*$")).select(
         F.regexp_extract("label", r"([0-9]+)$", 1).try_cast("int").alias("area_bin"))
     exp = count_by(exp.where(F.col("area_bin").between(1, 64)), ["area_bin"], "export_deaths")
     feed = count_by(_victim_areas(spark, base).where(F.col("area_bin").isNotNull()), ["area_bin"], "feed_deaths")

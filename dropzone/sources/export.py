@@ -85,7 +85,7 @@ def parsed_fields(export: DataFrame) -> DataFrame:
         elif name in DOUBLE_FIELDS:
             value = _number(text)
         elif name == "area_bin":
-            value = F.when(text.rlike(r"^Bin [0-9]+$"), F.regexp_extract(text, r"([0-9]+)$", 1).try_cast("int"))
+            value = F.when(text.rlike(r"^Bin [1-9][0-9]*$"), F.regexp_extract(text, r"([0-9]+)$", 1).try_cast("int"))
         else:
             value = text
         cols.append(value.alias(name))
