@@ -55,3 +55,88 @@ def ingest_table(feed: DataFrame) -> DataFrame:
         "victim_name", "victim_placement", "victim_position_x", "victim_position_y",
         "event_time", "ingested_at", "deliveries", "last_ingested_at",
     )
+
+
+# ------------------------------------------------------------ incremental load
+
+_EVENT_VALUES = [c for c in FEED_COLUMNS if c not in ("event_id", "ingested_at")]
+
+
+def _batch_events(batch: DataFrame, batch_id: str) -> DataFrame:
+    """A batch reduced to one row per event, in the stored layout of the event table."""
+    firsts = first_deliveries(batch, FEED_COLUMNS, with_delivery_stats=True)
+    return firsts.select(
+        "event_id", *_EVENT_VALUES, "ingested_at", "last_ingested_at",
+        F.array(F.struct(F.lit(batch_id).alias("batch"), F.col("deliveries").alias("n"))).alias("batches"),
+        F.to_date("event_time").alias("event_date"))
+
+
+def _merge_rows(rows: DataFrame) -> DataFrame:
+    """Merge stored and new rows per event: earliest delivery wins, delivery tallies per batch.
+
+    Tallies are kept per batch id and de-duplicated, so merging the same
+    batch twice (a retry after a failure) changes nothing.
+    """
+    grouped = rows.groupBy("event_id").agg(
+        F.min(F.struct("ingested_at", *_EVENT_VALUES)).alias("_first"),
+        F.max("last_ingested_at").alias("last_ingested_at"),
+        F.array_distinct(F.flatten(F.collect_list("batches"))).alias("batches"))
+    return grouped.select(
+        "event_id", *[F.col("_first")[c].alias(c) for c in _EVENT_VALUES],
+        F.col("_first")["ingested_at"].alias("ingested_at"), "last_ingested_at", "batches",
+        F.to_date(F.col("_first")["event_time"]).alias("event_date"))
+
+
+def merge_batch(spark, table_path: str, batch: DataFrame, batch_id: str) -> None:
+    """Upsert one batch of feed rows into the event table at ``table_path``.
+
+    The table is partitioned by ``event_date``.  Only the date partitions that
+    hold events of the batch (before or after the merge) are rewritten: the
+    merged partitions are first staged under ``_staging/<batch_id>`` and then
+    swapped in with a dynamic partition overwrite.  If a run stops after
+    staging, calling again with the same ``batch_id`` finishes the swap from
+    the staged copy; re-merging a batch already merged is a no-op.
+    """
+    import os
+
+    staged = os.path.join(table_path, "_staging", f"batch={batch_id}")
+    if not _exists(spark, os.path.join(staged, "_SUCCESS")):
+        new = _batch_events(batch, batch_id)
+        if not _has_rows(spark, table_path):
+            merged = _merge_rows(new)
+        else:
+            stored = spark.read.parquet(table_path)
+            touched_old = stored.join(new.select("event_id"), "event_id", "left_semi").select("event_date")
+            dates = touched_old.union(new.select("event_date")).distinct()
+            affected = stored.join(dates, "event_date", "left_semi")
+            merged = _merge_rows(affected.unionByName(new))
+        merged.write.mode("overwrite").partitionBy("event_date").parquet(staged)
+    (spark.read.parquet(staged).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(table_path))
+
+
+def read_event_table(spark, table_path: str) -> DataFrame:
+    """The event table in the layout of :func:`ingest_table`."""
+    t = spark.read.parquet(table_path)
+    deliveries = F.aggregate("batches", F.lit(0).cast("long"), lambda acc, b: acc + b["n"])
+    return t.select("event_id", "match_id", "map", "time", cause_key("killed_by").alias("killed_by"),
+                    "killer_name", "killer_placement", "killer_position_x", "killer_position_y", "victim_name",
+                    "victim_placement", "victim_position_x", "victim_position_y", "event_time", "ingested_at",
+                    deliveries.alias("deliveries"), "last_ingested_at")
+
+
+def _exists(spark, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def _has_rows(spark, path: str) -> bool:
+    from pyspark.errors import AnalysisException
+
+    if not _exists(spark, path):
+        return False
+    try:
+        return spark.read.parquet(path).limit(1).count() > 0
+    except AnalysisException:
+        return False
