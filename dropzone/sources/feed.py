@@ -93,12 +93,17 @@ def merge_batch(spark, table_path: str, batch: DataFrame, batch_id: str) -> None
     The table is partitioned by ``event_date``.  Only the date partitions that
     hold events of the batch (before or after the merge) are rewritten: the
     merged partitions are first staged under ``_staging/<batch_id>`` and then
-    swapped in with a dynamic partition overwrite.  If a run stops after
-    staging, calling again with the same ``batch_id`` finishes the swap from
-    the staged copy; re-merging a batch already merged is a no-op.
+    swapped in with a dynamic partition overwrite; a marker under
+    ``_committed`` records the finished batch.  If a run stops after staging,
+    calling again with the same ``batch_id`` finishes the swap from the staged
+    copy; calling again after the marker is a no-op, so retries never double
+    count.  Batches must be merged one at a time, in order.
     """
     import os
 
+    done = os.path.join(table_path, "_committed", f"batch={batch_id}")
+    if _exists(spark, done):
+        return
     staged = os.path.join(table_path, "_staging", f"batch={batch_id}")
     if not _exists(spark, os.path.join(staged, "_SUCCESS")):
         new = _batch_events(batch, batch_id)
@@ -113,6 +118,7 @@ def merge_batch(spark, table_path: str, batch: DataFrame, batch_id: str) -> None
         merged.write.mode("overwrite").partitionBy("event_date").parquet(staged)
     (spark.read.parquet(staged).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(table_path))
+    spark.createDataFrame([(batch_id,)], "batch string").write.mode("overwrite").parquet(done)
 
 
 def read_event_table(spark, table_path: str) -> DataFrame:
