@@ -102,7 +102,7 @@ def fit_placement_model(train: DataFrame, features: list[str], estimator: str =
                                  featuresCol="features", labelCol="label")
     else:
         clf = NaiveBayes(smoothing=1.0, modelType="multinomial", featuresCol="features", labelCol="label")
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    train = spread(train).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return Pipeline(stages=[assembler, indexer, clf]).fit(train)
     finally:
@@ -117,12 +117,29 @@ def style_features(df: DataFrame, features: list[str]) -> tuple[DataFrame, objec
     return model.transform(df), model
 
 
-def fit_styles(featured: DataFrame, k: int = 4, seed: int = 1, max_iter: int = 100):
-    """K-means run to a fixed point: stops only when no centre moves any more."""
-    km = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="features", predictionCol="prediction")
+def fit_styles(featured: DataFrame, k: int = 4, seed: int = 1, max_iter: int = 200, tol: float = 1e-9):
+    """K-means run to a fixed point: stops once no centre moves by more than ``tol``.
+
+    A tolerance far below the feature resolution means the assignment no
+    longer changes, so every row sits at its nearest centre and each centre is
+    the mean of its rows.  (A tolerance of exactly zero could spin on
+    last-bit differences of sums combined in a different order.)
+    """
+    km = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features", predictionCol="prediction")
     return km.fit(featured)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give an iterative fit at least one partition per core.
+
+    A small input read as one file would otherwise run every iteration in a
+    single task; large inputs already have enough partitions and are left
+    alone (no extra shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def numbered_clusters(model, prediction: str = "prediction") -> Column:
     """Cluster number from 1 in ascending order of the centres (compared coordinate by coordinate)."""
     centres = [tuple(float(v) for v in c) for c in model.clusterCenters()]

@@ -132,11 +132,11 @@ def fit_play_styles(spark: SparkSession, base: str, k: int = 4):
     rows = _style_rows(tables.match_player_stats(spark, base))
     kept = rows.where("_usable").drop("_usable")
     featured, _ = m.style_features(kept, st.STYLE_FEATURES)
-    featured = featured.persist(StorageLevel.MEMORY_AND_DISK)
+    cached = m.spread(featured).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        model = m.fit_styles(featured, k=k)
+        model = m.fit_styles(cached, k=k)
     finally:
-        featured.unpersist()
+        cached.unpersist()
     return model.transform(featured), m.numbered_clusters(model), rows
 
 
@@ -182,11 +182,18 @@ def play_style_elbow(spark: SparkSession, base: str, ks: range = range(2, 9)) ->
     """Within-cluster sum of squared distances of the play-style k-means for each k."""
     rows = _style_rows(tables.match_player_stats(spark, base)).where("_usable").drop("_usable")
     featured, _ = m.style_features(rows, st.STYLE_FEATURES)
-    featured = featured.select("features").persist(StorageLevel.MEMORY_AND_DISK)
+    featured = m.spread(featured.select("features")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        from concurrent.futures import ThreadPoolExecutor
+
         from pyspark.ml.clustering import KMeans
-        costs = [(k, float(KMeans(k=k, seed=1, featuresCol="features").fit(featured).summary.trainingCost))
-                 for k in ks]
+
+        def cost(k):
+            return k, float(KMeans(k=k, seed=1, featuresCol="features").fit(featured).summary.trainingCost)
+
+        # The fits are independent: submit them as concurrent Spark jobs.
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            costs = list(pool.map(cost, ks))
     finally:
         featured.unpersist()
     return spark.createDataFrame(costs, "k int, within_cost double")
