@@ -32,9 +32,12 @@ def test_report_matches_reference_sql(spark, sf001, con, name):
 
 
 # Reports that do not depend on which of several same-instant deliveries is kept
-# also match on the small copy with nulls, repeated rows and repeated keys.
+# also match on the small copy with nulls, repeated rows and repeated keys.  (When
+# deliveries of one event share the earliest instant but differ, any one of them
+# may be kept; the SQL and the plans may keep different ones.)
 ODD_SAFE = [n for n in reference_names() if n not in {
     "environment_death_share", "feed_kill_death_ratio", "kill_log_ingest", "kill_streaks",
+    "kill_angle_by_weapon_category", "kill_angle_histogram", "kill_distance_histogram", "position_anomaly_report",
     "match_kill_reconciliation", "match_summary", "top_killers", "uncatalogued_causes",
     "weapon_category_share_by_map", "weapon_efficiency"}]
 
