@@ -22,7 +22,8 @@ def with_share(counts: DataFrame, count_col: str, share_col: str = "share",
 
     The totals are computed by a second small aggregation over the already
     aggregated counts and joined back, so no window funnels all rows into a
-    single task.
+    single task.  Both branches read the same shuffle output: adaptive
+    execution reuses the exchange, so the counts are computed once.
     """
     if within:
         totals = counts.groupBy(*within).agg(F.sum(count_col).alias("_total"))

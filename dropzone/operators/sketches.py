@@ -15,12 +15,9 @@ def heavy_hitters(df: DataFrame, col: str, support: float = 0.001, capacity: int
     count and at most ``N / (capacity + 1)`` below it, so with the default
     ``capacity = 4 / support`` every item with ``support * N`` rows is
     reported, none with fewer than ``support * N / 2`` is, and every estimate
-    is within ``support * N / 4`` of the truth.
+    is within ``support * N / 4`` of the truth.  Null items are not counted.
     """
     capacity = capacity or int(4 / support)
-    total = df.count()
-    if total == 0:
-        return df.sparkSession.createDataFrame([], f"`{col}` string, estimate long")
 
     def prune(counts, keep):
         # Misra-Gries reduction: subtract the (keep+1)-th largest count, keep positives.
@@ -33,15 +30,25 @@ def heavy_hitters(df: DataFrame, col: str, support: float = 0.001, capacity: int
         import pandas as pd
 
         counts = pd.Series(dtype="int64")
+        rows = 0
         for b in batches:
-            vc = b[col].value_counts()
+            vc = b[col].dropna().value_counts()
+            rows += int(vc.sum())
             counts = counts.add(vc, fill_value=0).astype("int64")
             counts = prune(counts, 4 * capacity) if len(counts) > 8 * capacity else counts
         counts = prune(counts, capacity)
-        yield pd.DataFrame({col: counts.index.astype(str), "n": counts.values.astype("int64")})
-
-    partial = df.select(col).mapInPandas(summarise, f"`{col}` string, n long")
-    merged = partial.groupBy(col).agg(F.sum("n").alias("n"))
+        names = [str(v) for v in counts.index] + [None]
+        # The last row (null item) carries the number of rows the task summarised.
+        yield pd.DataFrame({col: names, "n": [int(v) for v in counts.values] + [rows]})
+
+    from dropzone.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    # At most (capacity + 1) rows per task: cheap to keep, and checkpointing it
+    # to the shared folder means the scan is not repeated for the steps below.
+    partial = df.select(col).mapInPandas(summarise, f"`{col}` string, n long").checkpoint()
+    total = partial.where(F.col(col).isNull()).agg(F.sum("n")).first()[0] or 0
+    merged = partial.where(F.col(col).isNotNull()).groupBy(col).agg(F.sum("n").alias("n"))
     # Global Misra-Gries prune: the (capacity+1)-th largest merged counter.
     top = merged.orderBy(F.col("n").desc()).limit(capacity + 1).agg(
         F.count(F.lit(1)).alias("k"), F.min("n").alias("m")).first()

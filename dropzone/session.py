@@ -37,13 +37,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     The cluster names a folder every executor can reach; work that must
     survive the loss of an executor (cut lineage, streaming progress) lives
-    under it.  When the setting is absent (a local session in tests) a folder
-    under the system temporary directory is chosen and recorded in the session.
+    under it.  Only a local session without the setting (tests, a laptop) gets
+    a folder under the system temporary directory; on a cluster the setting is
+    required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        master = spark.sparkContext.master
+        if not master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         import tempfile
 
         root = tempfile.mkdtemp(prefix="dropzone-ckpt-")
