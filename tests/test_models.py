@@ -101,3 +101,17 @@ def test_play_style_clusters_are_a_fixed_point(spark, sf001):
     assert centres == sorted(centres)
     assert len({r.silhouette for r in rows}) == 1 and -1 <= rows[0].silhouette <= 1
     assert all(r.n_dropped == rows[0].n_dropped for r in rows)
+
+
+def test_play_style_model_is_a_fixed_point_by_brute_force(spark, sf001):
+    import numpy as np
+
+    from dropzone.plans.model_reports import fit_play_styles
+
+    scored, _, _ = fit_play_styles(spark, sf001)
+    rows = scored.select("features", "prediction").collect()
+    x = np.array([r.features.toArray() for r in rows])
+    label = np.array([r.prediction for r in rows])
+    means = np.array([x[label == k].mean(axis=0) for k in range(4)])
+    nearest = ((x[:, None, :] - means[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
+    assert (nearest == label).mean() == 1.0
