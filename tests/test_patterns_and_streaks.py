@@ -68,3 +68,38 @@ def test_heavy_hitters_guarantees(spark):
             assert name not in got
     for name, est in got.items():
         assert abs(est - truth[name]) <= 0.0005 * n
+
+
+def test_loadout_itemsets_and_rules_by_brute_force(spark, sf001):
+    import math
+    from itertools import combinations
+
+    from dropzone.plans import pattern_reports
+
+    baskets = [tuple(r.items) for r in pattern_reports.loadout_baskets(spark, sf001).collect()]
+    baskets = [b for b in baskets if b]
+    n = len(baskets)
+    need = math.ceil(0.01 * n)
+    counts = Counter()
+    for b in baskets:
+        for size in range(1, len(b) + 1):
+            for sub in combinations(sorted(b), size):
+                counts[sub] += 1
+    frequent = {k: v for k, v in counts.items() if v >= need}
+    got = {tuple(r.items): r.freq for r in pattern_reports.loadout_itemsets(spark, sf001).collect()}
+    assert got == frequent
+    want_rules = {}
+    for items, freq in frequent.items():
+        if len(items) < 2:
+            continue
+        for c in items:
+            ante = tuple(i for i in items if i != c)
+            conf = freq / frequent[ante]
+            if conf >= 0.3:
+                want_rules[(ante, c)] = (conf, conf / (frequent[(c,)] / n))
+    got_rules = {(tuple(r.antecedent), r.consequent): (r.confidence, r.lift)
+                 for r in pattern_reports.loadout_rules(spark, sf001).collect()}
+    assert set(got_rules) == set(want_rules)
+    for k, (conf, lift) in want_rules.items():
+        assert got_rules[k][0] == pytest.approx(conf)
+        assert got_rules[k][1] == pytest.approx(lift)
