@@ -5,6 +5,8 @@
     python -m dropzone vsf-export      --input <shard.csv> [--input <shard.csv> ...] --output <folder> [--single-file]
     python -m dropzone vsf-histogram   --input <match_player_stats parquet> --output <folder>
     python -m dropzone clean-stats     --input <data folder> --output <folder>
+    python -m dropzone parse-export    --input <death_export parquet> --output <folder>
+    python -m dropzone weapon-rules    --input <deaths.csv> [--input ...] --output <folder>
     python -m dropzone ingest-feed     --input <kill_log batch parquet> --output <event table> --batch-id <id>
     python -m dropzone report <name>   --input <data folder> --output <folder>
 
@@ -49,6 +51,12 @@ def main(argv: list[str] | None = None) -> int:
     elif args.job == "clean-stats":
         from dropzone.plans.stats_reports import run_clean_stats_job
         run_clean_stats_job(spark, src, args.output)
+    elif args.job == "parse-export":
+        from dropzone.plans.export_reports import run_export_parse_job
+        run_export_parse_job(spark, src, args.output)
+    elif args.job == "weapon-rules":
+        from dropzone.plans.pattern_reports import run_weapon_rules_job
+        run_weapon_rules_job(spark, args.input, args.output)
     elif args.job == "ingest-feed":
         from dropzone.sources.feed import merge_batch
         if not args.batch_id:

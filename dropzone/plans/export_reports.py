@@ -112,6 +112,15 @@ def run_vantage_job(spark: SparkSession, input_path: str, output_path: str) -> D
         os.path.join(output_path, "raw"))
 
 
+def run_export_parse_job(spark: SparkSession, input_path: str, output_path: str) -> None:
+    """Parse export lines into a typed table and write incomplete lines to a quarantine beside it."""
+    if _exists(spark, output_path):
+        raise FileExistsError(output_path)
+    export = spark.read.parquet(input_path)
+    ex.parsed_fields(export).write.parquet(os.path.join(output_path, "deaths"))
+    ex.quarantine(export).write.parquet(os.path.join(output_path, "quarantine"))
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -21,6 +21,21 @@ def weapon_match_model(spark: SparkSession, base: str) -> tuple[DataFrame, DataF
     return mine(weapon_match_baskets(tables.kill_log(spark, base)), 0.1, 0.3)
 
 
+def run_weapon_rules_job(spark: SparkSession, paths: list[str], output_path: str,
+                         min_support: float = 0.1, min_confidence: float = 0.3) -> None:
+    """Mine match/cause rules from raw death CSV files read as text; write rules and itemsets.
+
+    Writes ``<output>/itemsets`` and ``<output>/rules`` as Parquet; fails if
+    they exist.
+    """
+    import os
+
+    deaths = tables.read_csv_text(spark, paths)
+    itemsets, rules = mine(weapon_match_baskets(deaths), min_support, min_confidence)
+    itemsets.write.mode("errorifexists").parquet(os.path.join(output_path, "itemsets"))
+    rules.write.mode("errorifexists").parquet(os.path.join(output_path, "rules"))
+
+
 def weapon_match_itemsets(spark: SparkSession, base: str) -> DataFrame:
     """Frequent itemsets of the match/weapon baskets."""
     itemsets, _ = weapon_match_model(spark, base)

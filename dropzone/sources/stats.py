@@ -38,12 +38,11 @@ def read_shards(spark: SparkSession, paths: list[str], fmt: str = "csv",
     shards whose columns are ordered differently (a positional union would
     silently mix them up).  A ``source_file`` column records the shard.
     """
+    from dropzone.sources.tables import read_csv_text
+
     frames = []
     for path in paths:
-        reader = spark.read.format(fmt)
-        if fmt == "csv":
-            reader = reader.option("header", True).option("inferSchema", False).option("escape", escape)
-        df = reader.load(path)
+        df = read_csv_text(spark, [path], escape) if fmt == "csv" else spark.read.format(fmt).load(path)
         df = df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
         if "source_file" not in df.columns:
             df = df.withColumn("source_file", F.element_at(F.split(F.input_file_name(), "/"), -1))

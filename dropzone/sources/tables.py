@@ -30,3 +30,13 @@ def arena_maps(spark: SparkSession, base: str) -> DataFrame:
 
 def weapon_catalog(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "weapon_catalog")
+
+
+def read_csv_text(spark: SparkSession, paths: list[str], escape: str = '"') -> DataFrame:
+    """Read header CSV files with every column as text (no schema inference).
+
+    Missing trailing fields become null; ``escape='"'`` reads doubled quotes
+    inside quoted fields.
+    """
+    return (spark.read.option("header", True).option("inferSchema", False).option("escape", escape)
+            .option("mode", "PERMISSIVE").csv(paths))

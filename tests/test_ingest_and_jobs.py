@@ -78,3 +78,28 @@ def test_vsf_by_name_equals_the_column_expression(spark, sf001):
     by_expr = [r[0] for r in stats_reports.vehicle_spawn_factor_export(spark, sf001).select(
         "vehicle_spawn_factor").collect()]
     assert by_name == by_expr
+
+
+def test_weapon_rules_job_reads_raw_text(spark, tmp_path):
+    from dropzone.plans.pattern_reports import run_weapon_rules_job
+
+    # A made-up raw death file: header, quoted value with a comma, an empty cause.
+    src = tmp_path / "deaths.csv"
+    src.write_text('match_id,killed_by,killer_name\nm1,rifle,a\nm1,rifle,b\nm1,smg,c\nm2,rifle,d\nm2,smg,e\n'
+                   'm3,rifle,f\n"m4,x",,g\n')
+    out = str(tmp_path / "rules")
+    run_weapon_rules_job(spark, [str(src)], out, min_support=0.1, min_confidence=0.3)
+    itemsets = {tuple(r.items): r.freq for r in spark.read.parquet(os.path.join(out, "itemsets")).collect()}
+    assert itemsets[("killed_by=rifle",)] == 4
+    assert ("match_id=m4,x",) in itemsets
+    assert spark.read.parquet(os.path.join(out, "rules")).count() > 0
+
+
+def test_export_parse_job_splits_quarantine(spark, sf001, tmp_path):
+    out = str(tmp_path / "parsed")
+    export_reports.run_export_parse_job(spark, os.path.join(sf001, "death_export.parquet"), out)
+    deaths = spark.read.parquet(os.path.join(out, "deaths")).count()
+    bad = spark.read.parquet(os.path.join(out, "quarantine")).count()
+    complete = spark.read.parquet(os.path.join(out, "deaths")).where("n_fields = 15").count()
+    assert deaths == tables.death_export(spark, sf001).where("line_no <> 1").count()
+    assert complete + bad == deaths
