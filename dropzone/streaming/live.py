@@ -22,13 +22,19 @@ from dropzone.operators.lookups import with_area
 from dropzone.sources import export as ex
 
 
-def distinct_events(feed: DataFrame) -> DataFrame:
-    """Drop every delivery of an ``event_id`` seen before, whenever it arrives.
-
-    The state holds one key per event ever seen; run it on the RocksDB state
-    store provider so that state lives on local disk and in the checkpoint,
-    not in executor memory.
+def distinct_events(feed: DataFrame, redelivery_horizon: str | None = None) -> DataFrame:
+    """Drop every delivery of an ``event_id`` seen before.
+
+    By default a redelivery is dropped whenever it arrives, so the state holds
+    one key per event ever seen; run it on the RocksDB state store provider so
+    that state lives on local disk and in the checkpoint, not in executor
+    memory.  With ``redelivery_horizon`` (e.g. ``"7 days"``) the state is
+    bounded instead: keys are kept only until the arrival-time watermark has
+    moved that far past them, which is exact as long as no redelivery comes
+    later than the horizon.
     """
+    if redelivery_horizon:
+        return feed.withWatermark("ingested_at", redelivery_horizon).dropDuplicatesWithinWatermark(["event_id"])
     return feed.dropDuplicates(["event_id"])
 
 
