@@ -16,6 +16,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from dropzone.functions.measures import BOT_NAME, cause_key
 from dropzone.operators.lookups import with_area
@@ -134,12 +135,20 @@ def start(result: DataFrame, table_path: str, checkpoint: str, output_mode: str
     return writer.start()
 
 
-def current(spark: SparkSession, table_path: str, keys: list[str], schema: str | None = None) -> DataFrame:
-    """The latest row of every key in an upsert-log table (the live result)."""
-    reader = spark.read
-    if schema:
-        reader = reader.schema(f"{schema}, batch_id long")
-    log = reader.parquet(table_path)
+def current(spark: SparkSession, table_path: str, keys: list[str], schema: StructType | None = None) -> DataFrame:
+    """The latest row of every key in an upsert-log table (the live result).
+
+    With ``schema`` (the streaming result's schema) a table that has received
+    no trigger yet reads as empty instead of failing.
+    """
+    from pyspark.errors import AnalysisException
+
+    try:
+        log = spark.read.parquet(table_path)
+    except AnalysisException:
+        if schema is None:
+            raise
+        return spark.createDataFrame([], schema)
     value_cols = [c for c in log.columns if c not in keys and c != "batch_id"]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*value_cols), "batch_id").alias("_v"))
     return latest.select(*keys, *[F.col("_v")[c].alias(c) for c in value_cols])
