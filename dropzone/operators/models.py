@@ -29,17 +29,27 @@ def approx_tertiles(df: DataFrame, col: str, relative_error: float = 0.001) -> l
     return sorted(set(row["q"]))
 
 
-def exact_tertiles(df: DataFrame, col: str) -> list[float]:
-    """Smallest values with at least 1/3 and 2/3 of the rows at or below them, equal cuts merged.
+def exact_cut_points(df: DataFrame, col: str) -> tuple[float | None, float | None]:
+    """Smallest values with at least 1/3 and 2/3 of the rows at or below them.
 
     ``percentile_disc`` keeps a value-to-count map per task, so its memory
     grows with distinct values (placements are small integers), not rows.
     """
     row = df.agg(F.expr(f"percentile_disc(1.0D/3) WITHIN GROUP (ORDER BY {col})").alias("c1"),
                  F.expr(f"percentile_disc(2.0D/3) WITHIN GROUP (ORDER BY {col})").alias("c2")).first()
-    if row["c1"] is None:
-        return []
-    return sorted({row["c1"], row["c2"]})
+    return row["c1"], row["c2"]
+
+
+def exact_tertiles(df: DataFrame, col: str) -> list[float]:
+    """The exact cut points with equal cuts merged."""
+    c1, c2 = exact_cut_points(df, col)
+    return [] if c1 is None else sorted({c1, c2})
+
+
+def three_tiers(value: Column | str, c1: float, c2: float) -> Column:
+    """Tier 0 below ``c1``, 1 below ``c2``, 2 from ``c2`` up (kept literal when the cuts coincide)."""
+    v = F.col(value) if isinstance(value, str) else value
+    return F.when(v < F.lit(c1), 0).when(v < F.lit(c2), 1).otherwise(2).cast("int")
 
 
 def tier(value: Column | str, cuts: list[float]) -> Column:

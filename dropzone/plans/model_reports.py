@@ -54,7 +54,10 @@ def survival_band_silhouette(spark: SparkSession, base: str) -> DataFrame:
 
 def _labelled(raw: DataFrame, exact: bool) -> DataFrame:
     df = _placement_rows(raw)
-    cuts = m.exact_tertiles(df, "team_placement") if exact else m.approx_tertiles(df, "team_placement")
+    if exact:
+        c1, c2 = m.exact_cut_points(df, "team_placement")
+        return df.withColumn("label", m.three_tiers("team_placement", c1, c2).cast("double"))
+    cuts = m.approx_tertiles(df, "team_placement")
     return df.withColumn("label", m.tier("team_placement", cuts).cast("double"))
 
 
