@@ -115,3 +115,10 @@ def test_play_style_model_is_a_fixed_point_by_brute_force(spark, sf001):
     means = np.array([x[label == k].mean(axis=0) for k in range(4)])
     nearest = ((x[:, None, :] - means[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
     assert (nearest == label).mean() == 1.0
+
+
+def test_three_tiers_keep_the_literal_rule_for_equal_cuts(spark):
+    df = spark.createDataFrame([(0.0,), (1.0,), (1.0,), (2.0,)], "p double")
+    got = [r[0] for r in df.select(m.three_tiers("p", 1.0, 1.0)).collect()]
+    assert got == [0, 2, 2, 2]
+    assert m.exact_cut_points(spark.createDataFrame([(1.0,)] * 3, "p double"), "p") == (1.0, 1.0)
