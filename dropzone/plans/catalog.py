@@ -32,6 +32,7 @@ REPORTS = {
     "kill_log_late_arrivals": feed_reports.kill_log_late_arrivals,
     "weapon_efficiency": feed_reports.weapon_efficiency,
     "weapon_category_share_by_map": feed_reports.weapon_category_share_by_map,
+    "weapon_range_profile": feed_reports.weapon_range_profile,
     "environment_death_share": feed_reports.environment_death_share,
     "top_killers": feed_reports.top_killers,
     "feed_kill_death_ratio": feed_reports.feed_kill_death_ratio,

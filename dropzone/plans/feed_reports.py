@@ -76,6 +76,32 @@ def weapon_efficiency(spark: SparkSession, base: str) -> DataFrame:
     return per.select("weapon", "category", "kills", "share", "n_killers", "mean_distance_m", "mean_placement_gap")
 
 
+def weapon_range_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Per weapon: how far its kills are made, against the catalog's effective range.
+
+    Kills are first deliveries with a killer, a cause and all four
+    coordinates.  ``beyond_range_share`` is the share of a weapon's kills made
+    from farther than its effective range (null for weapons without one).
+    """
+    ev = events(spark, base, ["killed_by", "killer_name", "killer_position_x", "killer_position_y",
+                              "victim_position_x", "victim_position_y"])
+    kills = ev.where(F.col("killer_name").isNotNull() & F.col("killed_by").isNotNull()).select(
+        cause_key("killed_by").alias("weapon"),
+        distance_m("killer_position_x", "killer_position_y", "victim_position_x", "victim_position_y").alias("d"))
+    kills = kills.where(F.col("d").isNotNull())
+    catalog = tables.weapon_catalog(spark, base).select(
+        F.col("weapon_code").alias("weapon"), "category", (F.col("effective_range_cm") / 100.0).alias("range_m"))
+    joined = join_small(kills, catalog.dropDuplicates(["weapon"]), on="weapon", how="left")
+    per = joined.groupBy("weapon").agg(
+        F.first("category", ignorenulls=True).alias("category"), F.max("range_m").alias("effective_range_m"),
+        F.count(F.lit(1)).alias("kills"), F.avg("d").alias("mean_distance_m"), F.max("d").alias("max_distance_m"),
+        F.count(F.when(F.col("d") > F.col("range_m"), 1)).alias("_beyond"))
+    return per.select(
+        "weapon", F.coalesce("category", F.lit("unknown")).alias("category"), "effective_range_m", "kills",
+        "mean_distance_m", "max_distance_m",
+        F.when(F.col("effective_range_m").isNotNull(), F.col("_beyond") / F.col("kills")).alias("beyond_range_share"))
+
+
 def weapon_category_share_by_map(spark: SparkSession, base: str) -> DataFrame:
     """Share of deaths per weapon category on each map."""
     ev = events(spark, base, ["map", "killed_by"])
