@@ -48,6 +48,7 @@ REPORTS = {
     "player_name_variants": feed_reports.player_name_variants,
     "risk_areas_from_positions": map_reports.risk_areas_from_positions,
     "risk_grid_by_map": map_reports.risk_grid_by_map,
+    "risk_grid_by_phase": map_reports.risk_grid_by_phase,
     "kill_angle_histogram": map_reports.kill_angle_histogram,
     "kill_angle_by_weapon_category": map_reports.kill_angle_by_weapon_category,
     "kill_distance_histogram": map_reports.kill_distance_histogram,

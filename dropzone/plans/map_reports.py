@@ -33,6 +33,19 @@ def risk_grid_by_map(spark: SparkSession, base: str) -> DataFrame:
     return grid_rows(counts, "area_bin", "n", n=8, group_cols=["map_name"], groups=maps)
 
 
+def risk_grid_by_phase(spark: SparkSession, base: str) -> DataFrame:
+    """Victim-death heat grid per map and five-minute phase: how fights move as the zone closes.
+
+    Eight grid lines for every (map, phase) that has deaths with an area;
+    cells are 0 where an area saw none.
+    """
+    df = _victim_areas(spark, base, ["time"]).where(F.col("area_bin").isNotNull())
+    counts = count_by(df.select(F.col("map").alias("map_name"), phase("time", 300).alias("phase"), "area_bin"),
+                      ["map_name", "phase", "area_bin"], "n")
+    groups = counts.select("map_name", "phase").distinct()
+    return grid_rows(counts, "area_bin", "n", n=8, group_cols=["map_name", "phase"], groups=groups)
+
+
 def kill_angle_histogram(spark: SparkSession, base: str) -> DataFrame:
     """Deaths per whole-degree bearing from killer to victim (null when a position is missing)."""
     ev = events(spark, base, POSITIONS)
