@@ -9,6 +9,7 @@ from dropzone.operators.patterns import mine, tagged_basket
 from dropzone.operators.sketches import heavy_hitters
 from dropzone.operators.streaks import longest_streaks
 
+# Made-up deaths for the test.
 DEATHS = [("m1", "rifle"), ("m1", "rifle"), ("m1", "smg"), ("m2", "rifle"), ("m2", "smg"), ("m3", "rifle")]
 
 
