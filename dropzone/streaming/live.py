@@ -117,12 +117,16 @@ def export_area_counts(lines: DataFrame) -> DataFrame:
 
 
 def start(result: DataFrame, table_path: str, checkpoint: str, output_mode: str = "update",
-          available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+          available_now: bool = True, processing_time: str | None = None,
+          state_partitions: int | None = None) -> StreamingQuery:
     """Run a streaming result into an upsert-log table under ``table_path``.
 
     Each trigger's rows go to ``<table_path>/batch_id=<n>``; replaying a
     trigger overwrites the same folder, so the sink is idempotent and the
-    checkpoint makes the query exactly-once end to end.
+    checkpoint makes the query exactly-once end to end.  ``state_partitions``
+    fixes the number of state-store partitions on the first start (it is
+    recorded in the checkpoint and kept on restarts); by default the session's
+    shuffle partition count is used.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(os.path.join(table_path, f"batch_id={batch_id}"))
@@ -132,7 +136,15 @@ def start(result: DataFrame, table_path: str, checkpoint: str, output_mode: str
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    if not state_partitions:
+        return writer.start()
+    spark = result.sparkSession
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
 def current(spark: SparkSession, table_path: str, keys: list[str], schema: StructType | None = None) -> DataFrame:
