@@ -146,16 +146,22 @@ def fit_play_styles(spark: SparkSession, base: str, k: int = 4):
 def play_style_clusters(spark: SparkSession, base: str) -> DataFrame:
     """Four play styles from k-means on nine raw stats: centres, sizes, silhouette, dropped rows."""
     scored, cluster, rows = fit_play_styles(spark, base)
-    score = m.silhouette(scored)
     n_dropped = rows.where(~F.col("_usable")).count()
-    # Centres are the exact means of the recoded features of each style's rows.
-    unpacked = m.feature_columns(scored.withColumn("cluster", cluster).drop(*st.STYLE_FEATURES),
-                                 st.STYLE_FEATURES)
-    centres = unpacked.groupBy("cluster").agg(
-        *[F.avg(c).alias(c) for c in st.STYLE_FEATURES], F.count(F.lit(1)).alias("n_players"))
-    return centres.select("cluster", *st.STYLE_FEATURES, "n_players",
-                          F.lit(score).cast("double").alias("silhouette"),
-                          F.lit(n_dropped).cast("long").alias("n_dropped"))
+    # Silhouette and centres both read the scored rows: keep them for the two passes.
+    kept = scored.select("features", "prediction", cluster.alias("cluster")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        score = m.silhouette(kept)
+        # Centres are the exact means of the recoded features of each style's rows.
+        unpacked = m.feature_columns(kept, st.STYLE_FEATURES)
+        centres = unpacked.groupBy("cluster").agg(
+            *[F.avg(c).alias(c) for c in st.STYLE_FEATURES], F.count(F.lit(1)).alias("n_players"))
+        out = centres.select("cluster", *st.STYLE_FEATURES, "n_players",
+                             F.lit(score).cast("double").alias("silhouette"),
+                             F.lit(n_dropped).cast("long").alias("n_dropped"))
+        # One row per style: small enough to hold as a local table once computed.
+        return spark.createDataFrame(out.collect(), out.schema)
+    finally:
+        kept.unpersist()
 
 
 def play_style_assignments(spark: SparkSession, base: str) -> DataFrame:
