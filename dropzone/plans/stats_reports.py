@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dropzone.functions.measures import measure, ratio_label, walk_per_ride
+from dropzone.functions.measures import NUMBER_PATTERN, measure, ratio_label, walk_per_ride
 from dropzone.operators.histograms import count_by
 from dropzone.sources import stats as st
 from dropzone.sources import tables
@@ -15,11 +15,11 @@ from dropzone.sources.sinks import write_counts_text, write_table_csv
 
 # SQL body of the named walk-per-ride function: the same parsing and ratio
 # rules as the DataFrame expressions, as a SQL function (no Python worker).
-VSF_FUNCTION_SQL = r"""
+VSF_FUNCTION_SQL = f"""
 CREATE OR REPLACE TEMPORARY FUNCTION vsf(ride STRING, walk STRING) RETURNS DOUBLE
 RETURN CASE
-  WHEN trim(ride) RLIKE '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$'
-   AND trim(walk) RLIKE '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$'
+  WHEN trim(ride) RLIKE '{NUMBER_PATTERN}'
+   AND trim(walk) RLIKE '{NUMBER_PATTERN}'
    AND try_cast(trim(ride) AS DOUBLE) > 0 AND try_cast(trim(walk) AS DOUBLE) > 0
    AND try_cast(trim(ride) AS DOUBLE) < double('Infinity')
    AND try_cast(trim(walk) AS DOUBLE) < double('Infinity')
@@ -72,8 +72,7 @@ def vsf_histogram(spark: SparkSession, base: str) -> DataFrame:
 
 def run_vsf_histogram_job(spark: SparkSession, input_path: str, output_path: str) -> None:
     """Write the ratio histogram as ``label<TAB>count`` lines in byte order."""
-    write_counts_text(vsf_counts(spark.read.parquet(input_path)), "vsf_bucket", "player_count",
-                      os.path.join(output_path))
+    write_counts_text(vsf_counts(spark.read.parquet(input_path)), "vsf_bucket", "player_count", output_path)
 
 
 def stats_typed_union(spark: SparkSession, base: str) -> DataFrame:
