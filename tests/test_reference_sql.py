@@ -39,7 +39,7 @@ ODD_SAFE = [n for n in reference_names() if n not in {
     "environment_death_share", "feed_kill_death_ratio", "kill_log_ingest", "kill_streaks",
     "kill_angle_by_weapon_category", "kill_angle_histogram", "kill_distance_histogram", "position_anomaly_report",
     "match_kill_reconciliation", "match_summary", "top_killers", "uncatalogued_causes",
-    "weapon_category_share_by_map", "weapon_efficiency", "weapon_range_profile"}]
+    "weapon_category_share_by_map", "weapon_efficiency", "weapon_range_profile", "loadout_itemsets", "loadout_rules"}]
 
 
 @pytest.mark.parametrize("name", ODD_SAFE)
