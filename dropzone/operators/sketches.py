@@ -10,8 +10,9 @@ def heavy_hitters(df: DataFrame, col: str, support: float = 0.001, capacity: int
     """Items holding at least ``support`` of all rows, with under-estimated counts.
 
     Every task reduces its rows to a Misra-Gries summary of ``capacity``
-    counters; summaries are added key by key in one small shuffle and pruned
-    once more (mergeable summaries).  Estimates are never above the true
+    counters; summaries are added key by key in one small shuffle
+    (mergeable summaries), so no task or driver ever holds more than one
+    summary.  Estimates are never above the true
     count and at most ``N / (capacity + 1)`` below it, so with the default
     ``capacity = 4 / support`` every item with ``support * N`` rows is
     reported, none with fewer than ``support * N / 2`` is, and every estimate
@@ -48,12 +49,11 @@ def heavy_hitters(df: DataFrame, col: str, support: float = 0.001, capacity: int
     # to the shared folder means the scan is not repeated for the steps below.
     partial = df.select(col).mapInPandas(summarise, f"`{col}` string, n long").checkpoint()
     total = partial.where(F.col(col).isNull()).agg(F.sum("n")).first()[0] or 0
-    merged = partial.where(F.col(col).isNotNull()).groupBy(col).agg(F.sum("n").alias("n"))
-    # Global Misra-Gries prune: the (capacity+1)-th largest merged counter.
-    top = merged.orderBy(F.col("n").desc()).limit(capacity + 1).agg(
-        F.count(F.lit(1)).alias("k"), F.min("n").alias("m")).first()
-    cut = top["m"] if top["k"] > capacity else 0
-    est = merged.select(col, (F.col("n") - F.lit(cut)).alias("estimate")).where(F.col("estimate") > 0)
+    # Adding the task summaries key by key keeps every estimate within
+    # N / (capacity + 1) below the truth (each task is off by at most its own
+    # rows / (capacity + 1)); no further pruning is needed because only items
+    # clearing the threshold below are reported: at most 1 / (support - 1 / (capacity + 1)) of them.
+    est = partial.where(F.col(col).isNotNull()).groupBy(col).agg(F.sum("n").alias("estimate"))
     # Report items whose estimate clears the support threshold less the largest possible error.
     threshold = support * total - total / (capacity + 1)
     return est.where(F.col("estimate") >= F.lit(threshold)).select(col, F.col("estimate").cast("long").alias("estimate"))
