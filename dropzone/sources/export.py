@@ -52,6 +52,16 @@ def field(fields: Column, index: int) -> Column:
     return F.try_element_at(fields, F.lit(index + 1))
 
 
+def select_fields(export: DataFrame, names: dict[int, str]) -> DataFrame:
+    """Data lines reduced to the fields at the given zero-based positions, as text.
+
+    ``{11: "angle", 13: "area"}`` reads the angle and area labels; a field a
+    line does not have is null.
+    """
+    fields = split_fields("line")
+    return data_lines(export).select(*[field(fields, i).alias(n) for i, n in sorted(names.items())])
+
+
 def with_fields(export: DataFrame) -> DataFrame:
     """Data lines with their split ``fields`` array and ``n_fields``."""
     lines = data_lines(export)

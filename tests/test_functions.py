@@ -67,3 +67,10 @@ def test_csv_split_quotes_and_short_rows(spark):
     assert got == [["a", "x,y", "", 'q"z'], [], ["a", ""], ['"abc'], ["p", "q"]]
     short = df.select(ex.field(ex.split_fields("line"), 3).alias("f")).collect()
     assert [r[0] for r in short] == ['q"z', None, None, None, None]
+
+
+def test_select_fields_by_position(spark):
+    df = spark.createDataFrame([("f.csv", 1, "a,b,c"), ("f.csv", 2, 'x,"y,z"'), ("f.csv", 3, "")],
+                               "file_name string, line_no long, line string")
+    got = [tuple(r) for r in ex.select_fields(df, {2: "third", 0: "first"}).collect()]
+    assert got == [("x", None), (None, None)]
