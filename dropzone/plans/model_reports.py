@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
@@ -12,6 +14,8 @@ from dropzone.operators.histograms import count_by
 from dropzone.sources import stats as st
 from dropzone.sources import tables
 
+_log = logging.getLogger(__name__)
+
 
 def _placement_rows(raw: DataFrame) -> DataFrame:
     """Rows with damage, survival time and placement all present and not negative."""
@@ -88,6 +92,11 @@ def placement_error_metrics(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _evaluate(raw: DataFrame, features: list[str], estimator: str, full: bool) -> DataFrame:
+    counts = raw.select(*[measure(c).alias(c) for c in m.PLACEMENT_FEATURES]).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(st.usable(raw, m.PLACEMENT_FEATURES), 1)).alias("kept")).first()
+    _log.info("placement %s: %d rows, %d dropped as incomplete", estimator, counts["rows"],
+              counts["rows"] - counts["kept"])
     df = _labelled(raw, exact=False)
     train, test = m.split_70_30(df)
     model = m.fit_placement_model(train, features, estimator=estimator)
