@@ -166,6 +166,20 @@ def current(spark: SparkSession, table_path: str, keys: list[str], schema: Struc
     return latest.select(*keys, *[F.col("_v")[c].alias(c) for c in value_cols])
 
 
+def compact(spark: SparkSession, table_path: str, keys: list[str], new_table_path: str) -> None:
+    """Write the live result as a new upsert log holding one trigger folder.
+
+    The log grows by one folder per trigger; a compacted copy holds just the
+    latest row per key under the last trigger's id, so readers scan the
+    result once instead of every update.  The running query keeps writing to
+    its own table; point readers at the copy and compact again later.
+    """
+    log = spark.read.parquet(table_path)
+    last = log.agg(F.max("batch_id")).first()[0]
+    current(spark, table_path, keys).write.mode("errorifexists").parquet(
+        os.path.join(new_table_path, f"batch_id={last}"))
+
+
 def current_leaderboard(spark: SparkSession, table_path: str) -> DataFrame:
     """Latest leaderboard of every match: the rows of its most recent emission."""
     log = spark.read.schema(f"{LEADERBOARD_SCHEMA}, batch_id long").parquet(table_path)
