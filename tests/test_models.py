@@ -122,3 +122,21 @@ def test_three_tiers_keep_the_literal_rule_for_equal_cuts(spark):
     got = [r[0] for r in df.select(m.three_tiers("p", 1.0, 1.0)).collect()]
     assert got == [0, 2, 2, 2]
     assert m.exact_cut_points(spark.createDataFrame([(1.0,)] * 3, "p double"), "p") == (1.0, 1.0)
+
+
+def test_exact_cut_points_follow_the_definition(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as hs
+
+    @settings(max_examples=25, deadline=None)
+    @given(hs.lists(hs.integers(min_value=0, max_value=8), min_size=1, max_size=15))
+    def check(values):
+        df = spark.createDataFrame([(float(v),) for v in values], "p double")
+        n = len(values)
+
+        def smallest_with_share(p):
+            return next(float(v) for v in sorted(set(values)) if sum(1 for x in values if x <= v) >= p * n)
+
+        assert m.exact_cut_points(df, "p") == (smallest_with_share(1 / 3), smallest_with_share(2 / 3))
+
+    check()
