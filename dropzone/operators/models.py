@@ -119,6 +119,21 @@ def fit_placement_model(train: DataFrame, features: list[str], estimator: str =
         train.unpersist()
 
 
+def index_strings(df: DataFrame, columns: list[str], suffix: str = "_index"):
+    """Category indexes for model pipelines: most frequent value 0, ties alphabetical.
+
+    Returns the indexed DataFrame and the fitted ``StringIndexerModel`` (its
+    labels are the only state gathered on the driver).  Null values are kept
+    and indexed after all labels.
+    """
+    from pyspark.ml.feature import StringIndexer
+
+    indexer = StringIndexer(inputCols=columns, outputCols=[c + suffix for c in columns],
+                            stringOrderType="frequencyDesc", handleInvalid="keep")
+    model = indexer.fit(df)
+    return model.transform(df), model
+
+
 def style_features(df: DataFrame, features: list[str]) -> tuple[DataFrame, object]:
     """Assemble the style features and recode those with at most 4 values to their rank."""
     assembler = VectorAssembler(inputCols=features, outputCol="rawFeatures")

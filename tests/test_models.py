@@ -140,3 +140,17 @@ def test_exact_cut_points_follow_the_definition(spark):
         assert m.exact_cut_points(df, "p") == (smallest_with_share(1 / 3), smallest_with_share(2 / 3))
 
     check()
+
+
+def test_index_strings_agrees_with_the_mode_index_report(spark, sf001):
+    from dropzone.plans.stats_reports import match_mode_index
+    from dropzone.sources import tables
+
+    raw = tables.match_player_stats(spark, sf001).select(
+        F.lower(F.trim("match_mode")).alias("match_mode"), F.lower(F.trim("party_size")).alias("party_size"))
+    raw = raw.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) for c in raw.columns])
+    report = match_mode_index(spark, sf001).collect()
+    for column in ["match_mode", "party_size"]:
+        _, model = m.index_strings(raw.select(column).na.drop(), [column])
+        want = [r.value for r in sorted((r for r in report if r.column_name == column), key=lambda r: r.idx)]
+        assert list(model.labelsArray[0]) == want
