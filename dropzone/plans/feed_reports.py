@@ -20,8 +20,23 @@ from dropzone.sources import tables
 from dropzone.sources.feed import first_deliveries, ingest_table
 
 
+EVENT_TABLE_CONF = "dropzone.events.table"
+
+
 def events(spark: SparkSession, base: str, columns: list[str]) -> DataFrame:
-    """The feed with one row per event (earliest delivery), limited to ``columns``."""
+    """The feed with one row per event (earliest delivery), limited to ``columns``.
+
+    By default every report de-duplicates ``kill_log`` itself (one shuffle on
+    ``event_id``).  A pipeline that keeps the incremental event table
+    (:func:`dropzone.sources.feed.merge_batch`) can point the session setting
+    ``dropzone.events.table`` at it; reports then read their columns straight
+    from that table -- already one row per event, stored values kept -- and
+    skip the de-duplicating shuffle.
+    """
+    table = spark.conf.get(EVENT_TABLE_CONF, None)
+    if table:
+        wanted = [c for c in columns if c not in ("event_id", "ingested_at")]
+        return spark.read.parquet(table).select("event_id", *wanted, "ingested_at")
     return first_deliveries(tables.kill_log(spark, base), columns)
 
 

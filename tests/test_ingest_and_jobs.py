@@ -103,3 +103,19 @@ def test_export_parse_job_splits_quarantine(spark, sf001, tmp_path):
     complete = spark.read.parquet(os.path.join(out, "deaths")).where("n_fields = 15").count()
     assert deaths == tables.death_export(spark, sf001).where("line_no <> 1").count()
     assert complete + bad == deaths
+
+
+def test_reports_can_read_the_shared_event_table(spark, sf001, tmp_path):
+    from dropzone.plans import feed_reports, map_reports
+
+    table = str(tmp_path / "events")
+    fd.merge_batch(spark, table, tables.kill_log(spark, sf001), "all")
+    reports = [feed_reports.top_killers, feed_reports.uncatalogued_causes, map_reports.kill_angle_histogram,
+               feed_reports.kill_streaks]
+    direct = [compare.rows_of_spark(r(spark, sf001)) for r in reports]
+    spark.conf.set(feed_reports.EVENT_TABLE_CONF, table)
+    try:
+        shared = [compare.rows_of_spark(r(spark, sf001)) for r in reports]
+    finally:
+        spark.conf.unset(feed_reports.EVENT_TABLE_CONF)
+    assert shared == direct
