@@ -69,7 +69,6 @@ def main(argv: list[str] | None = None) -> int:
         catalog.REPORTS[args.name](spark, src).write.mode("errorifexists").parquet(args.output)
     else:
         parser.error(f"unknown job {args.job!r}")
-    spark.stop()
     return 0
 
 

@@ -119,3 +119,13 @@ def test_reports_can_read_the_shared_event_table(spark, sf001, tmp_path):
     finally:
         spark.conf.unset(feed_reports.EVENT_TABLE_CONF)
     assert shared == direct
+
+
+def test_command_line_jobs(spark, sf001, tmp_path):
+    from dropzone.__main__ import main
+
+    out = str(tmp_path / "cli")
+    assert main(["risk-areas", "--input", os.path.join(sf001, "death_export.parquet"), "--output", out + "/risk"]) == 0
+    assert main(["report", "top_killers", "--input", sf001, "--output", out + "/top"]) == 0
+    assert spark.read.parquet(out + "/top").count() == 100
+    assert os.path.exists(os.path.join(out, "risk", "raw", "_SUCCESS"))
