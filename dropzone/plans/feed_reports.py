@@ -48,6 +48,11 @@ def kill_log_ingest(spark: SparkSession, base: str) -> DataFrame:
 def kill_log_redelivery_report(spark: SparkSession, base: str) -> DataFrame:
     """Per event day: rows, events, events delivered more than once, exact and changed copies."""
     feed = tables.kill_log(spark, base)
+    # One exchange on event_id serves every step below: the groups of
+    # identical rows, the per-event and per-day-event tallies and their join
+    # are all keyed by event_id (plus more columns), so no further shuffle of
+    # the feed is needed.
+    feed = feed.repartition("event_id")
     # Groups of identical rows: their size minus one are exact copies.
     identical = feed.groupBy(*feed.columns).agg(F.count(F.lit(1)).alias("_copies"))
     per_event = identical.groupBy("event_id").agg(
