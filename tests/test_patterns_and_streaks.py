@@ -104,3 +104,16 @@ def test_loadout_itemsets_and_rules_by_brute_force(spark, sf001):
     for k, (conf, lift) in want_rules.items():
         assert got_rules[k][0] == pytest.approx(conf)
         assert got_rules[k][1] == pytest.approx(lift)
+
+
+def test_streaks_cross_time_buckets_and_survive_hot_instants(spark):
+    # Made-up kill times: runs that straddle the bucket edges, and a burst of
+    # many kills at one instant.
+    times = [590.0, 640.0, 690.0, 1190.0, 1210.0, 1300.0] + [2000.0] * 500 + [2050.0]
+    df = spark.createDataFrame([("m", "a", t) for t in times], "match_id string, killer_name string, time double")
+    for bucket in (60.0, 600.0, 10_000.0):
+        r = longest_streaks(df, ["match_id", "killer_name"], "time", 60.0, bucket_s=bucket).first()
+        assert (r.kills, r.longest_streak, r.streak_start_s) == (len(times), 501, 2000.0)
+    small = spark.createDataFrame([("m", "a", t) for t in times[:6]], "match_id string, killer_name string, time double")
+    r = longest_streaks(small, ["match_id", "killer_name"], "time", 60.0, bucket_s=60.0).first()
+    assert (r.longest_streak, r.streak_start_s) == (3, 590.0)
