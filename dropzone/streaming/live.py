@@ -76,38 +76,61 @@ def weapon_counts_hourly(feed: DataFrame) -> DataFrame:
 
 
 LEADERBOARD_SCHEMA = "match_id string, rank int, killer_name string, kills long"
-LEADERBOARD_STATE = "killers array<string>, kills array<long>"
 
 
-def match_leaderboard(feed: DataFrame, top: int = 3) -> DataFrame:
-    """Live top-``top`` killers of every match (kills, ties by name).
+def killer_match_kills(feed: DataFrame) -> DataFrame:
+    """Running kills per (match, killer), for the live leaderboard.
 
-    State per match is the kill count of each of its killers -- bounded by the
-    players of one match -- kept by ``applyInPandasWithState``; each trigger
-    emits the new leaderboard of every match that received kills.
+    A built-in stateful count keyed by match *and* killer, so the state of a
+    busy match is spread over tasks like any other key.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
+    kills = distinct_events(feed).where(F.col("killer_name").isNotNull())
+    return kills.groupBy("match_id", "killer_name").agg(F.count(F.lit(1)).alias("kills"))
 
-    kills = distinct_events(feed).where(F.col("killer_name").isNotNull()).select("match_id", "killer_name")
 
-    def update(key, batches, state):
-        import pandas as pd
+def start_leaderboard(feed: DataFrame, table_path: str, checkpoint: str, top: int = 3,
+                      available_now: bool = True, processing_time: str | None = None,
+                      state_partitions: int | None = None) -> StreamingQuery:
+    """Keep a live top-``top`` kill leaderboard per match (ties by name) in an upsert log.
 
-        counts = {}
-        if state.exists:
-            names, values = state.get
-            counts = dict(zip(names, values))
-        for b in batches:
-            for name, n in b["killer_name"].value_counts().items():
-                counts[name] = counts.get(name, 0) + int(n)
-        state.update((list(counts.keys()), [int(v) for v in counts.values()]))
-        # Byte order of UTF-8 names equals code-point order of the strings.
-        best = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:top]
-        yield pd.DataFrame({"match_id": [key[0]] * len(best), "rank": list(range(1, len(best) + 1)),
-                            "killer_name": [k for k, _ in best], "kills": [v for _, v in best]})
+    Each trigger delivers the new totals of the (match, killer) pairs that
+    changed.  Kill counts only grow, so a match's new leaderboard is the best
+    ``top`` of its previous leaderboard and its changed pairs: every other
+    killer was already behind the previous ``top`` and still is.  The new
+    leaderboards of the touched matches are written under
+    ``batch_id=<n>``; a replayed trigger rewrites the same folder.
+    """
+    from pyspark.sql import Window
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        changed = batch.select("match_id", "killer_name", "kills")
+        candidates = changed
+        previous = _previous_leaderboards(spark, table_path, batch_id)
+        if previous is not None:
+            touched = changed.select("match_id").distinct()
+            old = previous.join(touched, "match_id", "left_semi").join(
+                changed.select("match_id", "killer_name"), ["match_id", "killer_name"], "left_anti")
+            candidates = changed.unionByName(old.select("match_id", "killer_name", "kills"))
+        w = Window.partitionBy("match_id").orderBy(F.col("kills").desc(), F.col("killer_name"))
+        board = (candidates.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
+                 .select("match_id", F.col("rank").cast("int"), "killer_name", F.col("kills").cast("long")))
+        board.write.mode("overwrite").parquet(os.path.join(table_path, f"batch_id={batch_id}"))
+
+    return start(killer_match_kills(feed), table_path, checkpoint, output_mode="update",
+                 available_now=available_now, processing_time=processing_time,
+                 state_partitions=state_partitions, sink=write)
+
+
+def _previous_leaderboards(spark: SparkSession, table_path: str, batch_id: int) -> DataFrame | None:
+    """Leaderboards as they stood before trigger ``batch_id`` (None before the first)."""
+    from pyspark.errors import AnalysisException
 
-    return kills.groupBy("match_id").applyInPandasWithState(
-        update, LEADERBOARD_SCHEMA, LEADERBOARD_STATE, "update", GroupStateTimeout.NoTimeout)
+    try:
+        log = spark.read.schema(f"{LEADERBOARD_SCHEMA}, batch_id long").parquet(table_path)
+    except AnalysisException:
+        return None
+    return current_leaderboard_from(log.where(F.col("batch_id") < batch_id))
 
 
 def export_area_counts(lines: DataFrame) -> DataFrame:
@@ -118,7 +141,7 @@ def export_area_counts(lines: DataFrame) -> DataFrame:
 
 def start(result: DataFrame, table_path: str, checkpoint: str, output_mode: str = "update",
           available_now: bool = True, processing_time: str | None = None,
-          state_partitions: int | None = None) -> StreamingQuery:
+          state_partitions: int | None = None, sink=None) -> StreamingQuery:
     """Run a streaming result into an upsert-log table under ``table_path``.
 
     Each trigger's rows go to ``<table_path>/batch_id=<n>``; replaying a
@@ -126,12 +149,14 @@ def start(result: DataFrame, table_path: str, checkpoint: str, output_mode: str
     checkpoint makes the query exactly-once end to end.  ``state_partitions``
     fixes the number of state-store partitions on the first start (it is
     recorded in the checkpoint and kept on restarts); by default the session's
-    shuffle partition count is used.
+    shuffle partition count is used.  ``sink`` replaces the default per-trigger
+    writer (it must be idempotent per batch id too).
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(os.path.join(table_path, f"batch_id={batch_id}"))
 
-    writer = result.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(write)
+    writer = result.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(
+        sink or write)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
@@ -182,7 +207,10 @@ def compact(spark: SparkSession, table_path: str, keys: list[str], new_table_pat
 
 def current_leaderboard(spark: SparkSession, table_path: str) -> DataFrame:
     """Latest leaderboard of every match: the rows of its most recent emission."""
-    log = spark.read.schema(f"{LEADERBOARD_SCHEMA}, batch_id long").parquet(table_path)
+    return current_leaderboard_from(spark.read.schema(f"{LEADERBOARD_SCHEMA}, batch_id long").parquet(table_path))
+
+
+def current_leaderboard_from(log: DataFrame) -> DataFrame:
     last = log.groupBy("match_id").agg(F.max("batch_id").alias("_last"))
     rows = log.join(last, "match_id").where(F.col("batch_id") == F.col("_last"))
     return rows.select("match_id", "rank", "killer_name", "kills")
