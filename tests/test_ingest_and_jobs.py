@@ -129,3 +129,22 @@ def test_command_line_jobs(spark, sf001, tmp_path):
     assert main(["report", "top_killers", "--input", sf001, "--output", out + "/top"]) == 0
     assert spark.read.parquet(out + "/top").count() == 100
     assert os.path.exists(os.path.join(out, "risk", "raw", "_SUCCESS"))
+
+
+def test_merge_resumes_from_a_staged_batch(spark, sf001, tmp_path):
+    log = tables.kill_log(spark, sf001)
+    us = F.unix_micros("ingested_at")
+    lo, hi = log.agg(F.min(us), F.max(us)).first()
+    mid = lo + (hi - lo) // 2
+    first, second = log.where(us <= mid), log.where(us > mid)
+    table = str(tmp_path / "events")
+    fd.merge_batch(spark, table, first, "b0")
+    # A run that stopped after staging batch b1 but before swapping it in.
+    stored = spark.read.parquet(table)
+    new = fd._batch_events(second, "b1")
+    staged = fd._merge_rows(stored.unionByName(new))
+    staged.write.partitionBy("event_date").parquet(os.path.join(table, "_staging", "batch=b1"))
+    fd.merge_batch(spark, table, second, "b1")
+    got = compare.rows_of_spark(fd.read_event_table(spark, table))
+    want = compare.rows_of_spark(fd.ingest_table(log))
+    assert got == want, compare.diff(got, want)
