@@ -197,7 +197,7 @@ def play_style_profiles(spark: SparkSession, base: str) -> DataFrame:
 
 
 def play_style_elbow(spark: SparkSession, base: str, ks: range = range(2, 9)) -> DataFrame:
-    """Within-cluster sum of squared distances of the play-style k-means for each k."""
+    """Within-cluster cost and silhouette of the play-style k-means for each k, to choose k."""
     rows = _style_rows(tables.match_player_stats(spark, base)).where("_usable").drop("_usable")
     featured, _ = m.style_features(rows, st.STYLE_FEATURES)
     featured = m.spread(featured.select("features")).persist(StorageLevel.MEMORY_AND_DISK)
@@ -206,12 +206,13 @@ def play_style_elbow(spark: SparkSession, base: str, ks: range = range(2, 9)) ->
 
         from pyspark.ml.clustering import KMeans
 
-        def cost(k):
-            return k, float(KMeans(k=k, seed=1, featuresCol="features").fit(featured).summary.trainingCost)
+        def fit(k):
+            model = KMeans(k=k, seed=1, featuresCol="features").fit(featured)
+            return k, float(model.summary.trainingCost), m.silhouette(model.transform(featured))
 
         # The fits are independent: submit them as concurrent Spark jobs.
         with ThreadPoolExecutor(max_workers=4) as pool:
-            costs = list(pool.map(cost, ks))
+            results = list(pool.map(fit, ks))
     finally:
         featured.unpersist()
-    return spark.createDataFrame(costs, "k int, within_cost double")
+    return spark.createDataFrame(results, "k int, within_cost double, silhouette double")
