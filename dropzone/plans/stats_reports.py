@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dropzone.functions.measures import NUMBER_PATTERN, measure, ratio_label, walk_per_ride
 from dropzone.operators.histograms import count_by
+from dropzone.operators.ranking import positions
 from dropzone.sources import stats as st
 from dropzone.sources import tables
 from dropzone.sources.sinks import write_counts_text, write_table_csv
@@ -264,16 +265,19 @@ def approx_vsf_quantiles(spark: SparkSession, base: str) -> DataFrame:
 
 
 def match_mode_index(spark: SparkSession, base: str) -> DataFrame:
-    """Category indexes of match modes and party sizes, most frequent first."""
+    """Category indexes of match modes and party sizes, most frequent first.
+
+    The numbering is a distributed ranking (:func:`dropzone.operators.ranking.positions`),
+    so even free-text columns with many distinct values never sort in one task.
+    """
     raw = tables.match_player_stats(spark, base)
     long = raw.select(F.explode(F.array(
         F.struct(F.lit("match_mode").alias("column_name"), F.lower(F.trim("match_mode")).alias("value")),
         F.struct(F.lit("party_size").alias("column_name"), F.lower(F.trim("party_size")).alias("value")),
     )).alias("p")).select("p.*").where(F.col("value").isNotNull() & (F.col("value") != ""))
     counts = count_by(long, ["column_name", "value"], "n_rows")
-    from pyspark.sql import Window
-    w = Window.partitionBy("column_name").orderBy(F.col("n_rows").desc(), F.col("value"))
-    return counts.select("column_name", "value", (F.row_number().over(w) - 1).cast("int").alias("idx"), "n_rows")
+    ranked = positions(counts, ["column_name"], [F.col("n_rows").desc(), F.col("value")], "idx")
+    return ranked.select("column_name", "value", F.col("idx").cast("int"), "n_rows")
 
 
 def categorical_feature_index(spark: SparkSession, base: str) -> DataFrame:

@@ -41,3 +41,26 @@ def test_unseen_category_gets_its_own_index(spark):
     model = VectorIndexer(inputCol="raw", outputCol="f", maxCategories=4, handleInvalid="keep").fit(train)
     new = VectorAssembler(inputCols=["x"], outputCol="raw").transform(spark.createDataFrame([(9.0,)], "x double"))
     assert model.transform(new).first().f[0] == 3.0
+
+
+def test_positions_match_a_single_sorted_numbering(spark):
+    from pyspark.sql import functions as F
+
+    from dropzone.operators.ranking import positions
+
+    # Made-up counts: two groups, one large, with many ties in the count.
+    rows = [("a", f"v{i:05d}", (i * 7919) % 13) for i in range(3000)] + [("b", f"w{i}", i % 3) for i in range(40)]
+    df = spark.createDataFrame(rows, "g string, value string, n long")
+    want = {}
+    for g in ("a", "b"):
+        ordered = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[2], r[1]))
+        want.update({(g, r[1]): i for i, r in enumerate(ordered)})
+    # Without coalescing the large group spreads over several range partitions.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ranked = positions(df, ["g"], [F.col("n").desc(), F.col("value")])
+        assert ranked.select(F.spark_partition_id()).distinct().count() > 1
+        got = {(r.g, r.value): r.position for r in ranked.collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert got == want
