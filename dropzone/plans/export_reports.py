@@ -16,6 +16,7 @@ from dropzone.operators.histograms import count_by, grid_rows, with_share
 from dropzone.operators.lookups import with_category
 from dropzone.sources import export as ex
 from dropzone.sources import tables
+from dropzone.sources.paths import path_exists
 from dropzone.sources.sinks import write_counts_text, write_report_csv
 
 
@@ -84,7 +85,7 @@ def run_risk_area_job(spark: SparkSession, input_path: str, output_path: str) ->
     ``<output>/report`` (``AREA BIN,DEATH COUNT`` by bin number, ``NA`` last).
     Fails if the output folder already exists.
     """
-    if _exists(spark, output_path):
+    if path_exists(spark, output_path):
         raise FileExistsError(output_path)
     counts = area_counts(spark.read.parquet(input_path)).persist()
     try:
@@ -99,7 +100,7 @@ def run_risk_area_job(spark: SparkSession, input_path: str, output_path: str) ->
 
 def run_vantage_job(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Count deaths per whole-degree angle of export lines and write raw and report files."""
-    if _exists(spark, output_path):
+    if path_exists(spark, output_path):
         raise FileExistsError(output_path)
     counts = angle_counts(spark.read.parquet(input_path)).persist()
     try:
@@ -114,15 +115,10 @@ def run_vantage_job(spark: SparkSession, input_path: str, output_path: str) -> D
 
 def run_export_parse_job(spark: SparkSession, input_path: str, output_path: str) -> None:
     """Parse export lines into a typed table and write incomplete lines to a quarantine beside it."""
-    if _exists(spark, output_path):
+    if path_exists(spark, output_path):
         raise FileExistsError(output_path)
     export = spark.read.parquet(input_path)
     ex.parsed_fields(export).write.parquet(os.path.join(output_path, "deaths"))
     ex.quarantine(export).write.parquet(os.path.join(output_path, "quarantine"))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dropzone.functions.measures import cause_key
+from dropzone.sources.paths import path_exists
 
 FEED_COLUMNS = [
     "event_id", "match_id", "map", "time", "killed_by", "killer_name", "killer_placement",
@@ -102,10 +103,10 @@ def merge_batch(spark, table_path: str, batch: DataFrame, batch_id: str) -> None
     import os
 
     done = os.path.join(table_path, "_committed", f"batch={batch_id}")
-    if _exists(spark, done):
+    if path_exists(spark, done):
         return
     staged = os.path.join(table_path, "_staging", f"batch={batch_id}")
-    if not _exists(spark, os.path.join(staged, "_SUCCESS")):
+    if not path_exists(spark, os.path.join(staged, "_SUCCESS")):
         new = _batch_events(batch, batch_id)
         if not _has_rows(spark, table_path):
             merged = _merge_rows(new)
@@ -131,16 +132,10 @@ def read_event_table(spark, table_path: str) -> DataFrame:
                     deliveries.alias("deliveries"), "last_ingested_at")
 
 
-def _exists(spark, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def _has_rows(spark, path: str) -> bool:
     from pyspark.errors import AnalysisException
 
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return False
     try:
         return spark.read.parquet(path).limit(1).count() > 0
