@@ -13,6 +13,10 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    # Streaming state on local disk (RocksDB), committed through changelogs.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.showConsoleProgress": "false",
 }
 
@@ -21,8 +25,9 @@ def build_session(app_name: str = "dropzone", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the library relies on.
 
-    All timestamps are interpreted in UTC, and adaptive query execution is on so
-    that shuffle partitions coalesce and skewed joins split at run time.
+    All timestamps are interpreted in UTC, adaptive query execution is on so
+    that shuffle partitions coalesce and skewed joins split at run time, and
+    streaming state lives in RocksDB rather than on the JVM heap.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
