@@ -48,7 +48,8 @@ def risk_area_grid(spark: SparkSession, base: str) -> DataFrame:
     counts = area_counts(tables.death_export(spark, base))
     valid = counts.where(F.col("area_bin").rlike(r"^Bin [1-9][0-9]*$")).select(
         F.regexp_extract("area_bin", r"([0-9]+)$", 1).try_cast("int").alias("bin"), "death_count")
-    return grid_rows(valid, "bin", "death_count", n=8)
+    # Top line first, as the map is drawn (the bottom line holds bins 1-8).
+    return grid_rows(valid, "bin", "death_count", n=8).orderBy(F.col("grid_row").desc())
 
 
 def death_export_fields(spark: SparkSession, base: str) -> DataFrame:

@@ -22,3 +22,4 @@ SELECT r.grid_row,
        coalesce(sum(CASE WHEN (k - 1) % 8 = 7 THEN death_count END), 0)::BIGINT AS c7
 FROM rows r LEFT JOIN bins b ON b.k BETWEEN 1 AND 64 AND (b.k - 1) // 8 = r.grid_row
 GROUP BY r.grid_row
+ORDER BY r.grid_row DESC
