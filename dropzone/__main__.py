@@ -9,6 +9,8 @@
     python -m dropzone weapon-rules    --input <deaths.csv> [--input ...] --output <folder>
     python -m dropzone ingest-feed     --input <kill_log batch parquet> --output <event table> --batch-id <id>
     python -m dropzone report <name>   --input <data folder> --output <folder>
+    python -m dropzone live <name>     --input <landing folder> --output <live table> --checkpoint <folder>
+                                       [--maps <arena_maps parquet>] [--trigger "1 minute"]
 
 Every job fails rather than overwrite an existing output folder (the event
 table is the exception: it is merged into).  ``report`` writes any report of
@@ -30,6 +32,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--single-file", action="store_true")
     parser.add_argument("--batch-id")
     parser.add_argument("--master")
+    parser.add_argument("--checkpoint")
+    parser.add_argument("--maps")
+    parser.add_argument("--trigger", help="processing-time trigger; default: process what has landed, then stop")
     args = parser.parse_args(argv)
 
     from dropzone.session import build_session
@@ -67,10 +72,51 @@ def main(argv: list[str] | None = None) -> int:
         if args.name not in catalog.REPORTS:
             parser.error(f"unknown report {args.name!r}; one of {sorted(catalog.REPORTS)}")
         catalog.REPORTS[args.name](spark, src).write.mode("errorifexists").parquet(args.output)
+    elif args.job == "live":
+        _run_live(spark, parser, args)
     else:
         parser.error(f"unknown job {args.job!r}")
     return 0
 
 
+def _run_live(spark, parser, args) -> None:
+    """Start a live report over files landing in ``--input`` and wait for it."""
+    from dropzone.streaming import live
+
+    if not args.checkpoint:
+        parser.error("live jobs need --checkpoint")
+    src = args.input[0]
+    timing = {"available_now": args.trigger is None, "processing_time": args.trigger}
+    if args.name == "export_risk_areas":
+        schema = "file_name string, line_no long, line string"
+        stream = spark.readStream.schema(schema).parquet(src)
+        query = live.start(live.export_area_counts(stream), args.output, args.checkpoint, **timing)
+    else:
+        feed_schema = ("event_id long, match_id string, map string, time double, killed_by string, "
+                       "killer_name string, killer_placement int, killer_position_x double, "
+                       "killer_position_y double, victim_name string, victim_placement int, "
+                       "victim_position_x double, victim_position_y double, event_time timestamp, "
+                       "ingested_at timestamp")
+        stream = spark.readStream.schema(feed_schema).parquet(src)
+        if args.name == "match_leaderboard":
+            query = live.start_leaderboard(stream, args.output, args.checkpoint, **timing)
+        else:
+            builders = {
+                "deaths_per_minute": live.deaths_per_minute,
+                "deaths_watermarked": live.deaths_watermarked,
+                "weapon_counts_hourly": live.weapon_counts_hourly,
+            }
+            if args.name == "area_death_counts":
+                if not args.maps:
+                    parser.error("area_death_counts needs --maps")
+                result = live.area_death_counts(stream, spark.read.parquet(args.maps))
+            elif args.name in builders:
+                result = builders[args.name](stream)
+            else:
+                parser.error(f"unknown live report {args.name!r}")
+            query = live.start(result, args.output, args.checkpoint, **timing)
+    query.awaitTermination()
+
+
 if __name__ == "__main__":
     sys.exit(main())

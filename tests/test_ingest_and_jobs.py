@@ -148,3 +148,17 @@ def test_merge_resumes_from_a_staged_batch(spark, sf001, tmp_path):
     got = compare.rows_of_spark(fd.read_event_table(spark, table))
     want = compare.rows_of_spark(fd.ingest_table(log))
     assert got == want, compare.diff(got, want)
+
+
+def test_command_line_live_job(spark, sf001, tmp_path):
+    from dropzone.__main__ import main
+    from dropzone.plans import map_reports
+    from dropzone.streaming import live
+
+    landing = str(tmp_path / "landing")
+    tables.kill_log(spark, sf001).write.parquet(landing)
+    out, ckpt = str(tmp_path / "live"), str(tmp_path / "ckpt")
+    assert main(["live", "area_death_counts", "--input", landing, "--output", out, "--checkpoint", ckpt,
+                 "--maps", os.path.join(sf001, "arena_maps.parquet")]) == 0
+    got = compare.rows_of_spark(live.current(spark, out, ["map", "area_bin"]))
+    assert got == compare.rows_of_spark(map_reports.risk_areas_from_positions(spark, sf001))
