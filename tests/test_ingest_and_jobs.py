@@ -129,6 +129,15 @@ def test_command_line_jobs(spark, sf001, tmp_path):
     assert main(["report", "top_killers", "--input", sf001, "--output", out + "/top"]) == 0
     assert spark.read.parquet(out + "/top").count() == 100
     assert os.path.exists(os.path.join(out, "risk", "raw", "_SUCCESS"))
+    stats = os.path.join(sf001, "match_player_stats.parquet")
+    assert main(["vsf-histogram", "--input", stats, "--output", out + "/vsf"]) == 0
+    lines = [line for f in sorted(os.listdir(out + "/vsf")) if f.startswith("part")
+             for line in open(os.path.join(out, "vsf", f), encoding="utf-8").read().splitlines()]
+    assert sum(int(line.split("\t")[1]) for line in lines) == tables.match_player_stats(spark, sf001).count()
+    assert main(["clean-stats", "--input", sf001, "--output", out + "/stats"]) == 0
+    assert main(["parse-export", "--input", os.path.join(sf001, "death_export.parquet"),
+                 "--output", out + "/deaths"]) == 0
+    assert spark.read.parquet(out + "/stats/clean").count() > 0
 
 
 def test_merge_resumes_from_a_staged_batch(spark, sf001, tmp_path):
