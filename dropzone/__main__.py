@@ -24,6 +24,7 @@ import sys
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Run one job; returns the process exit status."""
     parser = argparse.ArgumentParser(prog="dropzone")
     parser.add_argument("job")
     parser.add_argument("name", nargs="?")

@@ -61,6 +61,7 @@ def loadout_baskets(spark: SparkSession, base: str) -> DataFrame:
 
 
 def loadout_model(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    """Itemsets and rules of the loadout baskets at 1% support and 0.3 confidence."""
     return mine(loadout_baskets(spark, base), 0.01, 0.3)
 
 

@@ -13,22 +13,27 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def kill_log(spark: SparkSession, base: str) -> DataFrame:
+    """The death feed: one row per delivery of a death event."""
     return read_table(spark, base, "kill_log")
 
 
 def match_player_stats(spark: SparkSession, base: str) -> DataFrame:
+    """The player-match statistics, both text shards."""
     return read_table(spark, base, "match_player_stats")
 
 
 def death_export(spark: SparkSession, base: str) -> DataFrame:
+    """Lines of the enriched death export files."""
     return read_table(spark, base, "death_export")
 
 
 def arena_maps(spark: SparkSession, base: str) -> DataFrame:
+    """The map catalog (extent and area grid of each map)."""
     return read_table(spark, base, "arena_maps")
 
 
 def weapon_catalog(spark: SparkSession, base: str) -> DataFrame:
+    """The weapon catalog (canonical cause codes and categories)."""
     return read_table(spark, base, "weapon_catalog")
 
 

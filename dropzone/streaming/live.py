@@ -211,6 +211,7 @@ def current_leaderboard(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def current_leaderboard_from(log: DataFrame) -> DataFrame:
+    """The most recent leaderboard of every match in a leaderboard log."""
     last = log.groupBy("match_id").agg(F.max("batch_id").alias("_last"))
     rows = log.join(last, "match_id").where(F.col("batch_id") == F.col("_last"))
     return rows.select("match_id", "rank", "killer_name", "kills")
