@@ -104,18 +104,23 @@ def start_leaderboard(feed: DataFrame, table_path: str, checkpoint: str, top: in
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        changed = batch.select("match_id", "killer_name", "kills")
-        candidates = changed
-        previous = _previous_leaderboards(spark, table_path, batch_id)
-        if previous is not None:
-            touched = changed.select("match_id").distinct()
-            old = previous.join(touched, "match_id", "left_semi").join(
-                changed.select("match_id", "killer_name"), ["match_id", "killer_name"], "left_anti")
-            candidates = changed.unionByName(old.select("match_id", "killer_name", "kills"))
-        w = Window.partitionBy("match_id").orderBy(F.col("kills").desc(), F.col("killer_name"))
-        board = (candidates.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
-                 .select("match_id", F.col("rank").cast("int"), "killer_name", F.col("kills").cast("long")))
-        board.write.mode("overwrite").parquet(os.path.join(table_path, f"batch_id={batch_id}"))
+        # The trigger's changed totals are read three times below: keep them
+        # rather than re-running the trigger's plan.
+        changed = batch.select("match_id", "killer_name", "kills").persist()
+        try:
+            candidates = changed
+            previous = _previous_leaderboards(spark, table_path, batch_id)
+            if previous is not None:
+                touched = changed.select("match_id").distinct()
+                old = previous.join(touched, "match_id", "left_semi").join(
+                    changed.select("match_id", "killer_name"), ["match_id", "killer_name"], "left_anti")
+                candidates = changed.unionByName(old.select("match_id", "killer_name", "kills"))
+            w = Window.partitionBy("match_id").orderBy(F.col("kills").desc(), F.col("killer_name"))
+            board = (candidates.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
+                     .select("match_id", F.col("rank").cast("int"), "killer_name", F.col("kills").cast("long")))
+            board.write.mode("overwrite").parquet(os.path.join(table_path, f"batch_id={batch_id}"))
+        finally:
+            changed.unpersist()
 
     return start(killer_match_kills(feed), table_path, checkpoint, output_mode="update",
                  available_now=available_now, processing_time=processing_time,
