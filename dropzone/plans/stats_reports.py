@@ -123,35 +123,19 @@ def vsf_by_mode(spark: SparkSession, base: str) -> DataFrame:
     return out.withColumn("rode_share", F.col("rode") / F.col("n_rows"))
 
 
-def exact_tertiles(df: DataFrame, col: str) -> DataFrame:
-    """One row with the exact cut points ``c1``, ``c2``.
-
-    ``c1`` (``c2``) is the smallest value with at least 1/3 (2/3) of the rows
-    at or below it -- the discrete percentile.  Its aggregation buffer is a
-    value-to-count map, so memory grows with distinct values (placements),
-    not with rows, and it aggregates partially before the shuffle.
-    """
-    return df.agg(
-        F.expr(f"percentile_disc(1.0D/3) WITHIN GROUP (ORDER BY {col})").alias("c1"),
-        F.expr(f"percentile_disc(2.0D/3) WITHIN GROUP (ORDER BY {col})").alias("c2"))
-
-
-def tier_of(value, c1, c2):
-    """Tier 0 below c1, 1 below c2, 2 from c2 up (a value at a cut goes up)."""
-    return F.when(value < c1, 0).when(value < c2, 1).otherwise(2)
-
-
 def vsf_by_placement_tier(spark: SparkSession, base: str) -> DataFrame:
     """Do better-placed players ride more?  Ratio and riding share per exact placement tertile."""
+    from dropzone.operators.models import exact_cut_points, three_tiers
+
     df = _ratio_frame(tables.match_player_stats(spark, base)).where(F.col("team_placement") >= 0)
-    cuts = exact_tertiles(df, "team_placement").withColumn("_one", F.lit(1))
-    tiered = (df.withColumn("_one", F.lit(1)).join(F.broadcast(cuts), "_one")
-              .withColumn("tier", tier_of(F.col("team_placement"), F.col("c1"), F.col("c2"))))
-    out = tiered.groupBy("tier").agg(
+    c1, c2 = exact_cut_points(df, "team_placement")
+    if c1 is None:
+        return spark.createDataFrame([], "tier int, n_rows long, rode long, mean_ratio double, rode_share double")
+    out = df.withColumn("tier", three_tiers("team_placement", c1, c2)).groupBy("tier").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count(F.when(F.col("ride") > 0, 1)).alias("rode"),
         F.avg("ratio").alias("mean_ratio"))
-    return out.withColumn("rode_share", F.col("rode") / F.col("n_rows")).withColumn("tier", F.col("tier").cast("int"))
+    return out.withColumn("rode_share", F.col("rode") / F.col("n_rows"))
 
 
 def _distinct_typed(spark: SparkSession, base: str, columns: list[str]) -> DataFrame:
