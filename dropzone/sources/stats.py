@@ -45,7 +45,7 @@ def read_shards(spark: SparkSession, paths: list[str], fmt: str = "csv",
         df = read_csv_text(spark, [path], escape) if fmt == "csv" else spark.read.format(fmt).load(path)
         df = df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
         if "source_file" not in df.columns:
-            df = df.withColumn("source_file", F.element_at(F.split(F.input_file_name(), "/"), -1))
+            df = df.withColumn("source_file", F.col("_metadata.file_name"))
         frames.append(df)
     if by_name:
         return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

@@ -64,3 +64,13 @@ def test_positions_match_a_single_sorted_numbering(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert got == want
+
+
+def test_shards_record_their_file(spark, tmp_path):
+    # Made-up shards without a source column.
+    a = tmp_path / "agg_1.csv"
+    b = tmp_path / "agg_2.csv"
+    a.write_text("match_id,player_kills\nm1,3\n")
+    b.write_text("player_kills,match_id\n5,m2\n")
+    got = sorted((r.match_id, r.source_file) for r in read_shards(spark, [str(a), str(b)]).collect())
+    assert got == [("m1", "agg_1.csv"), ("m2", "agg_2.csv")]
