@@ -100,6 +100,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
 
     fitted = (rows.repartition(1).sortWithinPartitions("turn", "label")
               .mapInArrow(train, "index binary, weights binary, intercept double").first())
+    if fitted is None:  # no labels, so no task ran
+        return ftrl([])
     return SparseModel(np.frombuffer(fitted["index"], np.uint32), np.frombuffer(fitted["weights"], np.float32), fitted["intercept"])
 
 
