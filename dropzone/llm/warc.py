@@ -256,8 +256,10 @@ def read_all(files: DataFrame, folder: str) -> DataFrame:
             yield pa.RecordBatch.from_pylist([parse_record(zlib.decompress(ranges.read(*place), 31)) for place in places], RECORDS)
 
     listed = files.select("index", "directory").mapInArrow(lines, "file string, start bigint, length bigint")
-    # Stretches of 16 MB spread a large archive file over several tasks.
-    return (listed.repartition("file", F.shiftright("start", 24)).sortWithinPartitions("file", "start").mapInArrow(read, RECORD))
+    # Stretches of 16 MB spread a large archive file over several tasks.  The number of partitions is given because
+    # adaptive execution would judge the places by their own size, not by that of the records, and merge them.
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (listed.repartition(tasks, "file", F.shiftright("start", 24)).sortWithinPartitions("file", "start").mapInArrow(read, RECORD))
 
 
 def archived_pages(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
