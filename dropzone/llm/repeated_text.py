@@ -150,7 +150,7 @@ def _counted_matches(surroundings: DataFrame) -> DataFrame:
                                                  ["string", "key", "start"])
 
     strings = surroundings.mapInArrow(cut, "string bigint, key bigint, start bigint")
-    again = strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1")
+    again = materialized(strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string"))
     return strings.join(again, "string").select("key", "start", (F.col("start") + LENGTH).alias("end"))
 
 
@@ -161,8 +161,9 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     the ``text`` as binary.  Copies of a text share a key and so their spans.
     """
     cores = _cores(texts)
-    again = (cores.groupBy("core").agg(F.count("*").alias("n"), F.min("around").alias("low"), F.max("around").alias("high"))
-             .where("n > 1").select("core", (F.col("low") == F.col("high")).alias("alike")))
+    # Written first, so that the join below can split the rows of a core that very many texts share.
+    again = materialized(cores.groupBy("core").agg(F.count("*").alias("n"), F.min("around").alias("low"), F.max("around").alias("high"))
+                         .where("n > 1").select("core", (F.col("low") == F.col("high")).alias("alike")))
     found = materialized(cores.join(again, "core"))
     start, count = F.shiftright("place", PLACE_BITS), F.col("place").bitwiseAND(F.lit((1 << PLACE_BITS) - 1))
     span = (F.col("key"), start.alias("start"), (start + count + LENGTH - 1).alias("end"))
