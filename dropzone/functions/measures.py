@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 # A plain or exponent decimal number: optional sign, digits with an optional
 # decimal point (or a leading point), optional exponent.  "NaN", "Infinity",
-# decimal commas and thousands separators are not numbers here.
-NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+# decimal commas and thousands separators are not numbers here.  The last group
+# matches only at the very end, where "$" would also allow a line break; it needs
+# no backslash, so the pattern can stand in SQL text.
+NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?(?![^x]|x)"
 
 BOT_NAME = "ai_bot"
 
@@ -106,8 +108,12 @@ def cause_key(c: Column | str) -> Column:
 
 
 def name_key(c: Column | str) -> Column:
-    """Spelling-insensitive player handle: spaces trimmed, simple lower case."""
-    return F.lower(F.trim(_col(c)))
+    """Spelling-insensitive player handle: spaces trimmed, simple lower case.
+
+    ``lower`` maps two capitals in more than the simple way: a word-final sigma,
+    and an I with a dot, which becomes two characters.
+    """
+    return F.lower(F.translate(F.trim(_col(c)), "\u03a3\u0130", "\u03c3i"))
 
 
 def phase(time_s: Column | str, seconds: int = 300) -> Column:

@@ -7,8 +7,11 @@ coefficients -- ever reaches the driver.
 
 from __future__ import annotations
 
+import logging
+import math
+
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import VectorAssembler, VectorIndexer
@@ -19,6 +22,10 @@ from pyspark.storagelevel import StorageLevel
 
 PLACEMENT_FEATURES = ["player_dmg", "player_survive_time", "team_placement"]
 NO_LEAK_FEATURES = ["player_dmg", "player_survive_time"]
+ROWS_PER_PARTITION = 500_000
+LEAST_PARTITIONS = 8
+
+_log = logging.getLogger(__name__)
 
 
 def approx_tertiles(df: DataFrame, col: str, relative_error: float = 0.001) -> list[float]:
@@ -103,15 +110,12 @@ def classification_metrics(scored: DataFrame, label: str = "label", prediction:
         F.greatest(ev, F.lit(0.0)).alias("explained_variance"))
 
 
-def fit_placement_model(train: DataFrame, features: list[str], estimator: str = "logistic"):
-    """Fit assembler -> categorical indexer -> classifier on ``train`` (label column ``label``)."""
+def fit_placement_model(train: DataFrame, features: list[str]):
+    """Fit assembler -> categorical indexer -> logistic regression on ``train`` (label column ``label``)."""
     assembler = VectorAssembler(inputCols=features, outputCol="rawFeatures")
     indexer = VectorIndexer(inputCol="rawFeatures", outputCol="features", maxCategories=4, handleInvalid="keep")
-    if estimator == "logistic":
-        clf = LogisticRegression(maxIter=10, regParam=0.3, elasticNetParam=0.8, family="multinomial",
-                                 featuresCol="features", labelCol="label")
-    else:
-        clf = NaiveBayes(smoothing=1.0, modelType="multinomial", featuresCol="features", labelCol="label")
+    clf = LogisticRegression(maxIter=10, regParam=0.3, elasticNetParam=0.8, family="multinomial",
+                             featuresCol="features", labelCol="label")
     train = spread(train).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return Pipeline(stages=[assembler, indexer, clf]).fit(train)
@@ -119,6 +123,31 @@ def fit_placement_model(train: DataFrame, features: list[str], estimator: str =
         train.unpersist()
 
 
+def naive_bayes_tier(train: DataFrame, features: list[str], tiers: int = 3) -> Column:
+    """Multinomial naive Bayes fitted on ``train`` (label column ``label``), as the predicted tier of a row.
+
+    One aggregation gives the rows and the feature sums per tier; add-one
+    smoothing covers tiers without rows, so every tier keeps its number.
+    Features enter as they are.  Ties go to the lower tier.
+    """
+    sums = {int(row["label"]): row for row in train.groupBy("label").agg(
+        F.count(F.lit(1)).alias("n"), *[F.sum(f).alias(f) for f in features]).collect()}
+    total = sum(row["n"] for row in sums.values())
+    scores = []
+    for tier_number in range(tiers):
+        row = sums.get(tier_number)
+        weights = [(row[f] if row else 0.0) + 1.0 for f in features]
+        score = F.lit(math.log(((row["n"] if row else 0) + 1) / (total + tiers)))
+        for name, weight in zip(features, weights):
+            score = score + F.col(name) * math.log(weight / sum(weights))
+        scores.append(score)
+    best = F.greatest(*scores)
+    predicted = F.lit(tiers - 1)
+    for tier_number in reversed(range(tiers - 1)):
+        predicted = F.when(scores[tier_number] == best, tier_number).otherwise(predicted)
+    return predicted.cast("double")
+
+
 def index_strings(df: DataFrame, columns: list[str], suffix: str = "_index"):
     """Category indexes for model pipelines: most frequent value 0, ties alphabetical.
 
@@ -151,18 +180,22 @@ def fit_styles(featured: DataFrame, k: int = 4, seed: int = 1, max_iter: int = 2
     last-bit differences of sums combined in a different order.)
     """
     km = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features", predictionCol="prediction")
-    return km.fit(featured)
+    model = km.fit(featured)
+    if model.summary.numIter >= max_iter:
+        _log.warning("k-means with %d clusters had not settled after %d iterations", k, max_iter)
+    return model
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Give an iterative fit at least one partition per core.
+    """Lay the rows of an iterative fit out by their content alone.
 
-    A small input read as one file would otherwise run every iteration in a
-    single task; large inputs already have enough partitions and are left
-    alone (no extra shuffle).
+    K-means picks its first centres partition by partition, so a layout that
+    followed the input files or the cores at hand would give other styles on
+    another cluster.  Rows are dealt by a hash of their values to one partition
+    per ``ROWS_PER_PARTITION`` rows, ``LEAST_PARTITIONS`` at least, and sorted.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    partitions = max(LEAST_PARTITIONS, math.ceil(df.count() / ROWS_PER_PARTITION))
+    return df.repartition(partitions, *df.columns).sortWithinPartitions(*df.columns)
 
 
 def numbered_clusters(model, prediction: str = "prediction") -> Column:

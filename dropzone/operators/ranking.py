@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dropzone.session import checkpoint_root
+
 
 def positions(df: DataFrame, group_cols: list[str], order: list[Column], out: str = "position") -> DataFrame:
     """Add the 0-based position of every row within its group in ``order``.
@@ -15,14 +17,16 @@ def positions(df: DataFrame, group_cols: list[str], order: list[Column], out: st
     small table of per-partition group sizes (at most partitions x groups
     rows) gives every partition its starting offset.
     """
+    checkpoint_root(df.sparkSession)
+    # Written once: planned twice, the two uses below could cut the ranges at different rows.
     ranged = df.repartitionByRange(*[F.col(c) for c in group_cols], *order).withColumn(
-        "_pid", F.spark_partition_id())
+        "_pid", F.spark_partition_id()).checkpoint()
     local = Window.partitionBy("_pid", *group_cols).orderBy(*order)
     numbered = ranged.withColumn("_local", F.row_number().over(local) - 1)
     sizes = ranged.groupBy(*group_cols, "_pid").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(before), F.lit(0))).drop("_size")
     cond = [numbered[c].eqNullSafe(offsets[c]) for c in group_cols] + [numbered["_pid"] == offsets["_pid"]]
-    joined = numbered.join(F.broadcast(offsets), cond).select(
+    joined = numbered.join(offsets, cond).select(
         *[numbered[c] for c in df.columns], (F.col("_offset") + F.col("_local")).alias(out))
     return joined

@@ -2,58 +2,22 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def heavy_hitters(df: DataFrame, col: str, support: float = 0.001, capacity: int | None = None) -> DataFrame:
-    """Items holding at least ``support`` of all rows, with under-estimated counts.
+def heavy_hitters(df: DataFrame, col: str, support: float = 0.001) -> DataFrame:
+    """Items holding at least ``support`` of all rows, with their estimated counts.
 
-    Every task reduces its rows to a Misra-Gries summary of ``capacity``
-    counters; summaries are added key by key in one small shuffle
-    (mergeable summaries), so no task or driver ever holds more than one
-    summary.  Estimates are never above the true
-    count and at most ``N / (capacity + 1)`` below it, so with the default
-    ``capacity = 4 / support`` every item with ``support * N`` rows is
-    reported, none with fewer than ``support * N / 2`` is, and every estimate
-    is within ``support * N / 4`` of the truth.  Null items are not counted.
+    Spark's frequent-items sketch tracks ``16 / support`` items per task, which
+    keeps every estimate within ``support / 8`` of all rows of the truth.  So
+    every item with ``support`` of the rows is reported, and none with half of
+    that.  Null items are not counted.
     """
-    capacity = capacity or int(4 / support)
-
-    def prune(counts, keep):
-        # Misra-Gries reduction: subtract the (keep+1)-th largest count, keep positives.
-        if len(counts) <= keep:
-            return counts
-        cut = counts.nlargest(keep + 1).iloc[-1]
-        return counts[counts > cut] - cut
-
-    def summarise(batches):
-        import pandas as pd
-
-        counts = pd.Series(dtype="int64")
-        rows = 0
-        for b in batches:
-            vc = b[col].dropna().value_counts()
-            rows += int(vc.sum())
-            counts = counts.add(vc, fill_value=0).astype("int64")
-            counts = prune(counts, 4 * capacity) if len(counts) > 8 * capacity else counts
-        counts = prune(counts, capacity)
-        names = [str(v) for v in counts.index] + [None]
-        # The last row (null item) carries the number of rows the task summarised.
-        yield pd.DataFrame({col: names, "n": [int(v) for v in counts.values] + [rows]})
-
-    from dropzone.session import checkpoint_root
-
-    checkpoint_root(df.sparkSession)
-    # At most (capacity + 1) rows per task: cheap to keep, and checkpointing it
-    # to the shared folder means the scan is not repeated for the steps below.
-    partial = df.select(col).mapInPandas(summarise, f"`{col}` string, n long").checkpoint()
-    total = partial.where(F.col(col).isNull()).agg(F.sum("n")).first()[0] or 0
-    # Adding the task summaries key by key keeps every estimate within
-    # N / (capacity + 1) below the truth (each task is off by at most its own
-    # rows / (capacity + 1)); no further pruning is needed because only items
-    # clearing the threshold below are reported: at most 1 / (support - 1 / (capacity + 1)) of them.
-    est = partial.where(F.col(col).isNotNull()).groupBy(col).agg(F.sum("n").alias("estimate"))
-    # Report items whose estimate clears the support threshold less the largest possible error.
-    threshold = support * total - total / (capacity + 1)
-    return est.where(F.col("estimate") >= F.lit(threshold)).select(col, F.col("estimate").cast("long").alias("estimate"))
+    tracked = math.ceil(16 / support)
+    items = df.where(F.col(col).isNotNull()).select(F.col(col).alias("item"))
+    found = items.agg(F.count("*").alias("total"), F.expr(f"approx_top_k(item, {math.ceil(2 / support)}, {tracked})").alias("top"))
+    return (found.select("total", F.inline("top")).where(F.col("count") >= F.col("total") * (support * 7 / 8))
+            .select(F.col("item").alias(col), F.col("count").cast("long").alias("estimate")))

@@ -92,7 +92,7 @@ def run_risk_area_job(spark: SparkSession, input_path: str, output_path: str) ->
     try:
         write_counts_text(counts, "area_bin", "death_count", os.path.join(output_path, "raw"))
         write_report_csv(counts, ("AREA BIN", "DEATH COUNT"), "area_bin", "death_count",
-                         _bin_number().asc_nulls_last(), os.path.join(output_path, "report"))
+                         _bin_number(), os.path.join(output_path, "report"))
     finally:
         counts.unpersist()
     return spark.read.option("sep", "\t").schema("area_bin string, death_count long").csv(
@@ -107,7 +107,7 @@ def run_vantage_job(spark: SparkSession, input_path: str, output_path: str) -> D
     try:
         write_counts_text(counts, "angle", "death_count", os.path.join(output_path, "raw"))
         write_report_csv(counts, ("Angle", "Death Count"), "angle", "death_count",
-                         F.col("angle").try_cast("int").asc_nulls_last(), os.path.join(output_path, "report"))
+                         F.col("angle").try_cast("int"), os.path.join(output_path, "report"))
     finally:
         counts.unpersist()
     return spark.read.option("sep", "\t").schema("angle string, death_count long").csv(

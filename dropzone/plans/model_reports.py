@@ -67,8 +67,7 @@ def _labelled(raw: DataFrame, exact: bool) -> DataFrame:
 
 def _exact_bayes_predictions(spark: SparkSession, base: str) -> DataFrame:
     df = _labelled(tables.match_player_stats(spark, base), exact=True)
-    model = m.fit_placement_model(df, m.PLACEMENT_FEATURES, estimator="bayes")
-    return model.transform(df)
+    return df.withColumn("prediction", m.naive_bayes_tier(df, m.PLACEMENT_FEATURES))
 
 
 def placement_naive_bayes_exact(spark: SparkSession, base: str) -> DataFrame:
@@ -99,8 +98,11 @@ def _evaluate(raw: DataFrame, features: list[str], estimator: str, full: bool) -
               counts["rows"] - counts["kept"])
     df = _labelled(raw, exact=False)
     train, test = m.split_70_30(df)
-    model = m.fit_placement_model(train, features, estimator=estimator)
-    metrics = m.classification_metrics(model.transform(test), "label", "prediction")
+    if estimator == "bayes":
+        scored = test.withColumn("prediction", m.naive_bayes_tier(train, features))
+    else:
+        scored = m.fit_placement_model(train, features).transform(test)
+    metrics = m.classification_metrics(scored, "label", "prediction")
     n_train = train.agg(F.count(F.lit(1)).alias("n_train")).withColumn("_one", F.lit(1))
     out = metrics.withColumn("_one", F.lit(1)).join(n_train, "_one")
     cols = ["n_train", F.col("n").alias("n_test"), "accuracy"]
@@ -143,8 +145,8 @@ def fit_play_styles(spark: SparkSession, base: str, k: int = 4):
     """Fit the play-style model; returns (scored usable rows, numbered-cluster column, rows, model)."""
     rows = _style_rows(tables.match_player_stats(spark, base))
     kept = rows.where("_usable").drop("_usable")
-    featured, _ = m.style_features(kept, st.STYLE_FEATURES)
-    cached = m.spread(featured).persist(StorageLevel.MEMORY_AND_DISK)
+    featured, indexer = m.style_features(kept, st.STYLE_FEATURES)
+    cached = indexer.transform(m.spread(kept.select(st.STYLE_FEATURES))).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = m.fit_styles(cached, k=k)
     finally:
@@ -199,8 +201,8 @@ def play_style_profiles(spark: SparkSession, base: str) -> DataFrame:
 def play_style_elbow(spark: SparkSession, base: str, ks: range = range(2, 9)) -> DataFrame:
     """Within-cluster sum of squared distances of the play-style k-means for each k."""
     rows = _style_rows(tables.match_player_stats(spark, base)).where("_usable").drop("_usable")
-    featured, _ = m.style_features(rows, st.STYLE_FEATURES)
-    featured = m.spread(featured.select("features")).persist(StorageLevel.MEMORY_AND_DISK)
+    featured, _ = m.style_features(m.spread(rows.select(st.STYLE_FEATURES)), st.STYLE_FEATURES)
+    featured = featured.select("features").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         from concurrent.futures import ThreadPoolExecutor
 

@@ -25,10 +25,10 @@ DOUBLE_FIELDS = {"killer_position_x", "killer_position_y", "time", "victim_posit
 AREA_FIELD = 13
 ANGLE_FIELD = 11
 
-# One field per match: at the start of the line or after a comma, either a
-# quoted field (possessive loops keep long lines from deep backtracking) or
-# any run of non-comma characters.
-_FIELD = r'(?:^|,)("(?:[^"]++|"")*+"|[^,]*)'
+# One field per match, each led by a comma: plain characters and quoted parts,
+# in which commas do not count; a quote that is never closed is a plain
+# character.  Possessive loops keep long lines from deep backtracking.
+_FIELD = r',((?:[^",]++|"(?:[^"]++|"")*+"|")*+)'
 
 
 def data_lines(export: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ def data_lines(export: DataFrame) -> DataFrame:
 def split_fields(line: Column | str) -> Column:
     """CSV fields of a line, quotes removed; an empty line has no fields."""
     col = F.col(line) if isinstance(line, str) else line
-    raw = F.regexp_extract_all(col, F.lit(_FIELD), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), col), F.lit(_FIELD), F.lit(1))
     unquoted = F.transform(raw, lambda f: F.when(
         f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
         F.regexp_replace(f.substr(F.lit(2), F.length(f) - 2), '""', '"'),
@@ -91,11 +91,11 @@ def parsed_fields(export: DataFrame) -> DataFrame:
         raw = field(F.col("fields"), i)
         text = F.when(raw != "", raw)
         if name in INT_FIELDS:
-            value = F.when(F.trim(text).rlike(r"^[+-]?[0-9]+$"), F.trim(text).try_cast("int"))
+            value = F.when(F.trim(text).rlike(r"^[+-]?[0-9]+\z"), F.trim(text).try_cast("int"))
         elif name in DOUBLE_FIELDS:
             value = _number(text)
         elif name == "area_bin":
-            value = F.when(text.rlike(r"^Bin [1-9][0-9]*$"), F.regexp_extract(text, r"([0-9]+)$", 1).try_cast("int"))
+            value = F.when(text.rlike(r"^Bin [1-9][0-9]*\z"), F.regexp_extract(text, r"([0-9]+)$", 1).try_cast("int"))
         else:
             value = text
         cols.append(value.alias(name))

@@ -14,21 +14,22 @@ def write_counts_text(counts: DataFrame, key: str, count: str, path: str) -> Non
     """Write ``key<TAB>count`` lines, no header, in byte order of the key.
 
     The counts are already aggregated (one row per key), so a single sorted
-    output file is cheap; the global sort is a range-partitioned sort
-    followed by an order-preserving coalesce.
+    output file is cheap.
     """
-    (counts.orderBy(F.col(key).asc_nulls_last())
+    (counts.repartition(1).sortWithinPartitions(F.col(key).asc_nulls_last())
      .select(F.concat_ws("\t", F.col(key), F.col(count).cast("string")).alias("value"))
-     .coalesce(1)
      .write.mode("errorifexists").text(path))
 
 
 def write_report_csv(counts: DataFrame, header: tuple[str, str], key: str, count: str,
-                     order: Column, path: str) -> None:
-    """Write a two-column header CSV report in the given order."""
-    (counts.orderBy(order, F.col(key))
+                     number: Column, path: str) -> None:
+    """Write a two-column header CSV report ordered by the number in the key.
+
+    Keys without a number follow by their text, ``NA`` last of all.
+    """
+    order = [number.isNull(), F.coalesce(F.col(key) == "NA", F.lit(True)), number, F.col(key)]
+    (counts.repartition(1).sortWithinPartitions(*order)
      .select(F.col(key).alias(header[0]), F.col(count).alias(header[1]))
-     .coalesce(1)
      .write.mode("errorifexists").option("header", True).csv(path))
 
 
