@@ -38,6 +38,8 @@ REPORTS = {
     "feed_kill_death_ratio": feed_reports.feed_kill_death_ratio,
     "killer_victim_placement_bands": feed_reports.killer_victim_placement_bands,
     "kill_streaks": feed_reports.kill_streaks,
+    "weapon_share_by_week": feed_reports.weapon_share_by_week,
+    "match_cause_rules": pattern_reports.match_cause_rules,
     "uncatalogued_causes": feed_reports.uncatalogued_causes,
     "approx_players_per_day": feed_reports.approx_players_per_day,
     "frequent_killers_approx": feed_reports.frequent_killers_approx,

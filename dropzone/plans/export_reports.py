@@ -88,7 +88,7 @@ def run_risk_area_job(spark: SparkSession, input_path: str, output_path: str) ->
     """
     if path_exists(spark, output_path):
         raise FileExistsError(output_path)
-    counts = area_counts(spark.read.parquet(input_path)).persist()
+    counts = area_counts(ex.read_export(spark, input_path)).persist()
     try:
         write_counts_text(counts, "area_bin", "death_count", os.path.join(output_path, "raw"))
         write_report_csv(counts, ("AREA BIN", "DEATH COUNT"), "area_bin", "death_count",
@@ -103,7 +103,7 @@ def run_vantage_job(spark: SparkSession, input_path: str, output_path: str) -> D
     """Count deaths per whole-degree angle of export lines and write raw and report files."""
     if path_exists(spark, output_path):
         raise FileExistsError(output_path)
-    counts = angle_counts(spark.read.parquet(input_path)).persist()
+    counts = angle_counts(ex.read_export(spark, input_path)).persist()
     try:
         write_counts_text(counts, "angle", "death_count", os.path.join(output_path, "raw"))
         write_report_csv(counts, ("Angle", "Death Count"), "angle", "death_count",
@@ -118,7 +118,7 @@ def run_export_parse_job(spark: SparkSession, input_path: str, output_path: str)
     """Parse export lines into a typed table and write incomplete lines to a quarantine beside it."""
     if path_exists(spark, output_path):
         raise FileExistsError(output_path)
-    export = spark.read.parquet(input_path)
+    export = ex.read_export(spark, input_path)
     ex.parsed_fields(export).write.parquet(os.path.join(output_path, "deaths"))
     ex.quarantine(export).write.parquet(os.path.join(output_path, "quarantine"))
 

@@ -292,3 +292,23 @@ def player_name_variants(spark: SparkSession, base: str) -> DataFrame:
     per_key = per_name.groupBy("name_key").agg(
         F.array_sort(F.collect_list("name")).alias("variants"), F.sum("n").alias("rows"))
     return per_key.where(F.size("variants") >= 2).select("name_key", "variants", F.col("rows").cast("long").alias("rows"))
+
+
+def weapon_share_by_week(spark: SparkSession, base: str) -> DataFrame:
+    """Each weapon's share of a week's kills and its change against the week before.
+
+    Weeks start on Monday.  Every weapon has a row in every week with kills; the
+    change is null after a week without any.
+    """
+    kills = (tables.kill_log(spark, base).where("killer_name is not null and killed_by is not null")
+             .select(F.date_trunc("week", "event_time").cast("date").alias("week_start"), cause_key("killed_by").alias("weapon"), "event_id")
+             .groupBy("week_start", "weapon").agg(F.countDistinct("event_id").alias("kills")))
+    weeks = kills.groupBy("week_start").agg(F.sum("kills").alias("total"))
+    first, last = weeks.agg(F.min("week_start"), F.max("week_start")).first()
+    calendar = F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"), F.expr("interval 7 days"))
+    every = kills.select("weapon").distinct().select("weapon", F.explode(calendar).alias("week_start")).join(weeks, "week_start")
+    counts = every.join(kills, ["week_start", "weapon"], "left").select(
+        "week_start", "weapon", F.coalesce("kills", F.lit(0)).alias("kills"), (F.coalesce("kills", F.lit(0)) / F.col("total")).alias("share"))
+    by_week = Window.partitionBy("weapon").orderBy("week_start")
+    change = F.when(F.date_diff("week_start", F.lag("week_start").over(by_week)) == 7, F.col("share") - F.lag("share").over(by_week))
+    return counts.withColumn("share_change", change)

@@ -75,3 +75,24 @@ def loadout_rules(spark: SparkSession, base: str) -> DataFrame:
     """Rules between causes used by one killer in one match: confidence and lift."""
     _, rules = loadout_model(spark, base)
     return rules
+
+
+def match_cause_rules(spark: SparkSession, base: str) -> DataFrame:
+    """Rules between two causes of death that occur in the same match: frequency, confidence and lift.
+
+    A match's basket is its set of distinct causes, which is never larger than the
+    list of causes.  A rule needs both causes in a tenth of all matches and a
+    confidence of 0.3.
+    """
+    causes = tables.kill_log(spark, base).select("match_id", cause_key("killed_by").alias("cause")).where("cause is not null")
+    baskets = causes.groupBy("match_id").agg(F.collect_set("cause").alias("items"))
+    pairs = (baskets.select(F.explode("items").alias("a"), "items").select("a", F.explode("items").alias("consequent"))
+             .groupBy("a", "consequent").agg(F.count("*").alias("freq")))
+    # A cause paired with itself counts the matches it occurs in.
+    single = pairs.where("a = consequent").select("a", F.col("freq").alias("n"))
+    total = baskets.count()
+    rules = (pairs.where("a != consequent").where(F.col("freq") * 10 >= total).join(single, "a")
+             .join(single.select(F.col("a").alias("consequent"), F.col("n").alias("n_consequent")), "consequent"))
+    confidence = F.col("freq") / F.col("n")
+    return rules.where(confidence >= 0.3).select(F.array("a").alias("antecedent"), "consequent", "freq", confidence.alias("confidence"),
+                                                 (confidence / (F.col("n_consequent") / F.lit(total))).alias("lift"))

@@ -73,7 +73,8 @@ def vsf_histogram(spark: SparkSession, base: str) -> DataFrame:
 
 def run_vsf_histogram_job(spark: SparkSession, input_path: str, output_path: str) -> None:
     """Write the ratio histogram as ``label<TAB>count`` lines in byte order."""
-    write_counts_text(vsf_counts(spark.read.parquet(input_path)), "vsf_bucket", "player_count", output_path)
+    raw = st.read_shards(spark, [input_path]) if input_path.endswith(".csv") else spark.read.parquet(input_path)
+    write_counts_text(vsf_counts(raw), "vsf_bucket", "player_count", output_path)
 
 
 def stats_typed_union(spark: SparkSession, base: str) -> DataFrame:

@@ -8,10 +8,11 @@ generated code and scales with the number of lines.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dropzone.functions.measures import NUMBER_PATTERN
+from dropzone.operators.lookups import join_small
 
 # Field names of the export, in file order (zero-based positions 0 to 14).
 EXPORT_FIELDS = [
@@ -31,6 +32,29 @@ ANGLE_FIELD = 11
 _FIELD = r',((?:[^",]++|"(?:[^"]++|"")*+"|")*+)'
 
 
+def read_export(spark: SparkSession, *paths: str) -> DataFrame:
+    """Export lines from a Parquet line table, or from raw files when the path ends in ``.csv``."""
+    return read_export_files(spark, *paths) if all(p.endswith(".csv") for p in paths) else spark.read.parquet(*paths)
+
+
+def read_export_files(spark: SparkSession, *paths: str) -> DataFrame:
+    """Raw export files as numbered lines: file_name, line_no from 1, and the line unchanged.
+
+    Files are read in pieces by many tasks.  A line's number is its place in its
+    piece plus the lines of the pieces before, which are counted first.  Folders
+    named ``file_name=...``, as Spark writes them, name the files within.
+    """
+    lines = spark.read.text(list(paths))
+    name = F.col("file_name") if "file_name" in lines.columns else F.col("_metadata.file_name")
+    placed = lines.select(name.alias("file_name"), F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("at"),
+                          F.col("_metadata.file_block_start").alias("piece"), F.col("value").alias("line"))
+    pieces = placed.groupBy("file", "piece").agg(F.min("at").alias("first"), F.count("*").alias("n"))
+    earlier = Window.partitionBy("file").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = pieces.select("file", "piece", "first", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    return join_small(placed, pieces, ["file", "piece"], "inner").select(
+        "file_name", (F.col("before") + F.col("at") - F.col("first") + 1).alias("line_no"), "line")
+
+
 def data_lines(export: DataFrame) -> DataFrame:
     """All lines but the header, which is line 1 of every file."""
     return export.where(F.col("line_no") != 1)

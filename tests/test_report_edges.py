@@ -72,3 +72,19 @@ def test_layout_for_iterative_fits_follows_the_rows(spark):
     df = spark.range(500).select((F.col("id") % 37).cast("double").alias("a"), F.col("id").alias("b"))
     layouts = [[[tuple(r) for r in part] for part in spread(df.repartition(n)).rdd.glom().collect()] for n in (1, 3, 12)]
     assert layouts[0] == layouts[1] == layouts[2]
+
+
+def test_raw_files_are_numbered_across_pieces(spark, tmp_path):
+    # Made-up export lines; small pieces make several tasks share a file.
+    from dropzone.sources.export import read_export_files
+
+    files = {f"deaths_{n}.csv": ["header"] + [f"line {i}, \"é\"" * (i % 5) for i in range(400 * n)] for n in (1, 2, 3)}
+    for name, lines in files.items():
+        (tmp_path / name).write_text("".join(line + "\n" for line in lines), encoding="utf-8")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        found = read_export_files(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert sorted((r.file_name, r.line_no, r.line) for r in found) == sorted((n, i, line) for n, lines in files.items() for i, line in enumerate(lines, 1))
