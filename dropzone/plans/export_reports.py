@@ -8,11 +8,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dropzone.functions.measures import angle_label_from_text
-from dropzone.operators.histograms import count_by, grid_rows, with_share
+from dropzone.operators.histograms import count_by, grid_rows
 from dropzone.operators.lookups import with_category
 from dropzone.sources import export as ex
 from dropzone.sources import tables
@@ -66,9 +66,10 @@ def export_weapon_category_counts(spark: SparkSession, base: str) -> DataFrame:
     """Deaths per map and weapon category in the export, with each category's share of the map."""
     lines = ex.data_lines(tables.death_export(spark, base)).select(ex.split_fields("line").alias("f"))
     rows = lines.select(ex.field(F.col("f"), 0).alias("killed_by"), ex.field(F.col("f"), 5).alias("map"))
-    categorised = with_category(rows, tables.weapon_catalog(spark, base))
-    counts = count_by(categorised, ["map", "category"], "deaths")
-    return with_share(counts, "deaths", "share", within=["map"])
+    # Count each stored cause first: only the few distinct ones meet the catalog.
+    causes = with_category(count_by(rows, ["killed_by", "map"], "n"), tables.weapon_catalog(spark, base))
+    counts = causes.groupBy("map", "category").agg(F.sum("n").alias("deaths"))
+    return counts.withColumn("share", F.col("deaths") / F.sum("deaths").over(Window.partitionBy("map")))
 
 
 # ---------------------------------------------------------------- batch jobs

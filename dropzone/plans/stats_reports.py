@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dropzone.functions.measures import NUMBER_PATTERN, measure, ratio_label, walk_per_ride
@@ -184,17 +184,16 @@ def placement_consistency_check(spark: SparkSession, base: str) -> DataFrame:
     """Per match: teams reporting several placements and placements shared by several teams."""
     df = _distinct_typed(spark, base, ["match_id", "team_id", "team_placement"])
     df = df.where(st.usable(df, ["team_id", "team_placement"]))
-    per_team = df.groupBy("match_id", "team_id").agg(
-        F.countDistinct("team_placement").alias("_placements"), F.count(F.lit(1)).alias("_rows"),
-        F.max("team_placement").alias("_max"))
-    per_place = df.groupBy("match_id", "team_placement").agg(F.countDistinct("team_id").alias("_teams"))
-    teams = per_team.groupBy("match_id").agg(
-        F.count(F.lit(1)).alias("n_teams"),
-        F.count(F.when(F.col("_placements") > 1, 1)).alias("mixed_teams"),
-        F.max("_max").alias("max_placement"), F.sum("_rows").alias("n_rows"))
-    shared = per_place.groupBy("match_id").agg(F.count(F.when(F.col("_teams") > 1, 1)).alias("shared_placements"))
-    return teams.join(shared, "match_id").select(
-        "match_id", "n_teams", "mixed_teams", "shared_placements", "max_placement", "n_rows")
+    counts = df.groupBy("match_id", "team_id", "team_placement").agg(F.count(F.lit(1)).alias("rows"))
+    # All that follows looks at one match at a time: its teams and places.
+    placements = F.count(F.lit(1)).over(Window.partitionBy("match_id", "team_id"))
+    teams = F.count(F.lit(1)).over(Window.partitionBy("match_id", "team_placement"))
+    seen = counts.repartition("match_id").select("*", placements.alias("placements"), teams.alias("teams"))
+    return seen.groupBy("match_id").agg(
+        F.countDistinct("team_id").alias("n_teams"),
+        F.countDistinct(F.when(F.col("placements") > 1, F.col("team_id"))).alias("mixed_teams"),
+        F.countDistinct(F.when(F.col("teams") > 1, F.col("team_placement"))).alias("shared_placements"),
+        F.max("team_placement").alias("max_placement"), F.sum("rows").alias("n_rows"))
 
 
 def survival_curve_by_mode(spark: SparkSession, base: str) -> DataFrame:
@@ -211,21 +210,12 @@ def survival_curve_by_mode(spark: SparkSession, base: str) -> DataFrame:
     # Rows with survive time >= 60*m are those whose last whole minute floor(t/60) >= m.
     died = count_by(df.select("match_mode", "party_size", F.floor(F.col("t") / 60).cast("int").alias("last_minute")),
                     ["match_mode", "party_size", "last_minute"], "n")
-    groups = died.groupBy("match_mode", "party_size").agg(
-        F.sum("n").alias("group_rows"), F.max("last_minute").alias("max_minute"))
-    minutes = groups.select("match_mode", "party_size", "group_rows",
-                            F.explode(F.sequence(F.lit(0), F.col("max_minute"))).alias("minute"))
-    keys = ["match_mode", "party_size"]
-    died_r = died.select(*[F.col(k).alias(f"_d_{k}") for k in keys], "last_minute", "n")
-    cond = [F.col(k).eqNullSafe(F.col(f"_d_{k}")) for k in keys] + [F.col("minute") == F.col("last_minute")]
-    joined = minutes.join(died_r, on=cond, how="left").select(
-        *keys, "minute", "group_rows", F.coalesce(F.col("n"), F.lit(0)).alias("n"))
-    from pyspark.sql import Window
-    w = (Window.partitionBy("match_mode", "party_size").orderBy(F.col("minute").desc())
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    alive = joined.withColumn("alive", F.sum("n").over(w))
-    return alive.select("match_mode", "party_size", F.col("minute").cast("int").alias("minute"),
-                        F.col("alive").cast("long").alias("alive"),
+    group = Window.partitionBy("match_mode", "party_size")
+    later = group.orderBy(F.col("last_minute").desc())
+    # Nobody dies between two minutes of the histogram, so those between share the survivors of the later one.
+    spans = died.select("match_mode", "party_size", F.sum("n").over(group).alias("group_rows"), F.sum("n").over(later).alias("alive"),
+                        F.sequence(F.coalesce(F.lead("last_minute").over(later) + 1, F.lit(0)), F.col("last_minute")).alias("minutes"))
+    return spans.select("match_mode", "party_size", F.explode("minutes").alias("minute"), "alive",
                         (F.col("alive") / F.col("group_rows")).alias("alive_share"))
 
 
@@ -279,7 +269,6 @@ def categorical_feature_index(spark: SparkSession, base: str) -> DataFrame:
     # values -- at most nine rows -- are kept and ranked.
     n_values = count_by(counts, ["feature"], "_k").where(F.col("_k") <= 4)
     small = counts.join(F.broadcast(n_values), "feature")
-    from pyspark.sql import Window
     # Values are not negative here, so 0.0 (when present) is the smallest and
     # ranks first: ascending rank already numbers it 0.
     ranked = small.withColumn("_r", F.row_number().over(Window.partitionBy("feature").orderBy("value")) - 1)
