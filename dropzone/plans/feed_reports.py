@@ -17,7 +17,7 @@ from dropzone.operators.sketches import heavy_hitters
 from dropzone.operators.streaks import longest_streaks
 from dropzone.sources import stats as st
 from dropzone.sources import tables
-from dropzone.sources.feed import first_deliveries, ingest_table
+from dropzone.sources.feed import first_deliveries, ingest_table, read_events
 
 
 EVENT_TABLE_CONF = "dropzone.events.table"
@@ -36,7 +36,7 @@ def events(spark: SparkSession, base: str, columns: list[str]) -> DataFrame:
     table = spark.conf.get(EVENT_TABLE_CONF, None)
     if table:
         wanted = [c for c in columns if c not in ("event_id", "ingested_at")]
-        return spark.read.parquet(table).select("event_id", *wanted, "ingested_at")
+        return read_events(spark, table).select("event_id", *wanted, "ingested_at")
     return first_deliveries(tables.kill_log(spark, base), columns)
 
 

@@ -88,6 +88,16 @@ def _merge_rows(rows: DataFrame) -> DataFrame:
         F.to_date(F.col("_first")["event_time"]).alias("event_date"))
 
 
+def _event_rows(table: DataFrame) -> DataFrame:
+    """Rows of the stored event table that hold an event (see :func:`merge_batch`)."""
+    return table.where(F.col("batches").isNotNull())
+
+
+def read_events(spark, table_path: str) -> DataFrame:
+    """The event table as stored: one row per event, values of its earliest delivery."""
+    return _event_rows(spark.read.parquet(table_path))
+
+
 def merge_batch(spark, table_path: str, batch: DataFrame, batch_id: str) -> None:
     """Upsert one batch of feed rows into the event table at ``table_path``.
 
@@ -114,8 +124,10 @@ def merge_batch(spark, table_path: str, batch: DataFrame, batch_id: str) -> None
             stored = spark.read.parquet(table_path)
             touched_old = stored.join(new.select("event_id"), "event_id", "left_semi").select("event_date")
             dates = touched_old.union(new.select("event_date")).distinct()
-            affected = stored.join(dates, "event_date", "left_semi")
-            merged = _merge_rows(affected.unionByName(new))
+            affected = _event_rows(stored).join(dates, "event_date", "left_semi")
+            # Each rewritten date also gets an empty row: a date whose last event
+            # moved elsewhere would otherwise not be swapped and keep its old rows.
+            merged = _merge_rows(affected.unionByName(new)).unionByName(dates, allowMissingColumns=True)
         merged.write.mode("overwrite").partitionBy("event_date").parquet(staged)
     (spark.read.parquet(staged).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(table_path))
@@ -124,7 +136,7 @@ def merge_batch(spark, table_path: str, batch: DataFrame, batch_id: str) -> None
 
 def read_event_table(spark, table_path: str) -> DataFrame:
     """The event table in the layout of :func:`ingest_table`."""
-    t = spark.read.parquet(table_path)
+    t = read_events(spark, table_path)
     deliveries = F.aggregate("batches", F.lit(0).cast("long"), lambda acc, b: acc + b["n"])
     return t.select("event_id", "match_id", "map", "time", cause_key("killed_by").alias("killed_by"),
                     "killer_name", "killer_placement", "killer_position_x", "killer_position_y", "victim_name",

@@ -171,3 +171,24 @@ def test_command_line_live_job(spark, sf001, tmp_path):
                  "--maps", os.path.join(sf001, "arena_maps.parquet")]) == 0
     got = compare.rows_of_spark(live.current(spark, out, ["map", "area_bin"]))
     assert got == compare.rows_of_spark(map_reports.risk_areas_from_positions(spark, sf001))
+
+
+def test_merge_moves_an_event_to_the_date_of_its_earliest_delivery(spark, sf001, tmp_path):
+    import datetime as dt
+
+    schema = tables.kill_log(spark, sf001).schema
+
+    def batch(event_id, day, arrived_day):
+        # Made-up feed rows: only the ids and the two times matter here.
+        values = {"event_id": event_id, "match_id": "m", "victim_name": "v", "time": 1.0,
+                  "event_time": dt.datetime(2026, 3, day, 12), "ingested_at": dt.datetime(2026, 3, arrived_day, 13)}
+        return spark.createDataFrame([tuple(values.get(c) for c in schema.names)], schema)
+
+    # The later delivery of event 1 comes first and is alone on its date.
+    batches = [batch(1, 5, 9), batch(2, 4, 4), batch(1, 3, 3)]
+    table = str(tmp_path / "events")
+    for number, rows in enumerate(batches):
+        fd.merge_batch(spark, table, rows, f"b{number}")
+    want = compare.rows_of_spark(fd.ingest_table(batches[0].union(batches[1]).union(batches[2])))
+    got = compare.rows_of_spark(fd.read_event_table(spark, table))
+    assert got == want, compare.diff(got, want)
