@@ -12,7 +12,9 @@ idempotent per trigger, so a replay after a failure never double counts.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,10 +23,35 @@ from pyspark.sql.types import StructType
 from dropzone.functions.measures import BOT_NAME, cause_key
 from dropzone.operators.lookups import with_area
 from dropzone.sources import export as ex
+from dropzone.sources.paths import path_exists
+
+#: Full copies of the live result, beside the folders of single triggers.
+SNAPSHOTS = "_snapshots"
+SNAPSHOT_EVERY = 20
+
+
+def first_in_trigger(feed: DataFrame) -> DataFrame:
+    """The earliest delivery of every event among those that one trigger reads.
+
+    De-duplicating state keeps whichever delivery it meets first, which within a
+    trigger follows file order and not arrival.  The deliveries of an event are
+    brought together and reduced here beforehand.  A task holds its share of one
+    trigger, so the rate limit of the stream (``maxFilesPerTrigger``) bounds its memory.
+    """
+    order = [(c, "ascending") for c in dict.fromkeys(["event_id", "ingested_at", *feed.columns])]
+
+    def earliest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = list(batches)
+        if held:
+            rows = pa.Table.from_batches(held).sort_by(order, null_placement="at_start")
+            numbered = pa.table({"event_id": rows["event_id"], "row": pa.array(range(rows.num_rows), pa.int64())})
+            yield from rows.take(numbered.group_by("event_id").aggregate([("row", "min")])["row_min"]).to_batches()
+
+    return feed.repartition("event_id").mapInArrow(earliest, feed.schema)
 
 
 def distinct_events(feed: DataFrame, redelivery_horizon: str | None = None) -> DataFrame:
-    """Drop every delivery of an ``event_id`` seen before.
+    """Drop every delivery of an ``event_id`` but the first.
 
     By default a redelivery is dropped whenever it arrives, so the state holds
     one key per event ever seen; run it on the RocksDB state store provider so
@@ -34,6 +61,7 @@ def distinct_events(feed: DataFrame, redelivery_horizon: str | None = None) -> D
     moved that far past them, which is exact as long as no redelivery comes
     later than the horizon.
     """
+    feed = first_in_trigger(feed)
     if redelivery_horizon:
         return feed.withWatermark("ingested_at", redelivery_horizon).dropDuplicatesWithinWatermark(["event_id"])
     return feed.dropDuplicates(["event_id"])
@@ -61,7 +89,7 @@ def deaths_watermarked(feed: DataFrame, lateness: str = "10 minutes") -> DataFra
     dropped; the de-duplication state is bounded by the same watermark, and
     each window is emitted once, when it can no longer change.
     """
-    ev = feed.withWatermark("event_time", lateness).dropDuplicatesWithinWatermark(["event_id"])
+    ev = first_in_trigger(feed).withWatermark("event_time", lateness).dropDuplicatesWithinWatermark(["event_id"])
     out = ev.groupBy("map", F.window("event_time", "1 minute").alias("w")).agg(
         F.count(F.lit(1)).alias("deaths"), F.count(F.when(F.col("victim_name") == BOT_NAME, 1)).alias("bot_deaths"))
     return out.select("map", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
@@ -75,9 +103,6 @@ def weapon_counts_hourly(feed: DataFrame) -> DataFrame:
     return out.select(F.col("w.start").alias("window_start"), "cause", "deaths")
 
 
-LEADERBOARD_SCHEMA = "match_id string, rank int, killer_name string, kills long"
-
-
 def killer_match_kills(feed: DataFrame) -> DataFrame:
     """Running kills per (match, killer), for the live leaderboard.
 
@@ -90,7 +115,7 @@ def killer_match_kills(feed: DataFrame) -> DataFrame:
 
 def start_leaderboard(feed: DataFrame, table_path: str, checkpoint: str, top: int = 3,
                       available_now: bool = True, processing_time: str | None = None,
-                      state_partitions: int | None = None) -> StreamingQuery:
+                      state_partitions: int | None = None, snapshot_every: int = SNAPSHOT_EVERY) -> StreamingQuery:
     """Keep a live top-``top`` kill leaderboard per match (ties by name) in an upsert log.
 
     Each trigger delivers the new totals of the (match, killer) pairs that
@@ -118,7 +143,7 @@ def start_leaderboard(feed: DataFrame, table_path: str, checkpoint: str, top: in
             w = Window.partitionBy("match_id").orderBy(F.col("kills").desc(), F.col("killer_name"))
             board = (candidates.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
                      .select("match_id", F.col("rank").cast("int"), "killer_name", F.col("kills").cast("long")))
-            board.write.mode("overwrite").parquet(os.path.join(table_path, f"batch_id={batch_id}"))
+            _store(board, table_path, batch_id, snapshot_every, current_leaderboard_from)
         finally:
             changed.unpersist()
 
@@ -129,13 +154,9 @@ def start_leaderboard(feed: DataFrame, table_path: str, checkpoint: str, top: in
 
 def _previous_leaderboards(spark: SparkSession, table_path: str, batch_id: int) -> DataFrame | None:
     """Leaderboards as they stood before trigger ``batch_id`` (None before the first)."""
-    from pyspark.errors import AnalysisException
-
-    try:
-        log = spark.read.schema(f"{LEADERBOARD_SCHEMA}, batch_id long").parquet(table_path)
-    except AnalysisException:
+    if not batch_id or not path_exists(spark, table_path):
         return None
-    return current_leaderboard_from(log.where(F.col("batch_id") < batch_id))
+    return current_leaderboard_from(updates(spark, table_path, batch_id - 1))
 
 
 def export_area_counts(lines: DataFrame) -> DataFrame:
@@ -146,7 +167,8 @@ def export_area_counts(lines: DataFrame) -> DataFrame:
 
 def start(result: DataFrame, table_path: str, checkpoint: str, output_mode: str = "update",
           available_now: bool = True, processing_time: str | None = None,
-          state_partitions: int | None = None, sink=None) -> StreamingQuery:
+          state_partitions: int | None = None, sink=None, keys: list[str] | None = None,
+          snapshot_every: int = SNAPSHOT_EVERY) -> StreamingQuery:
     """Run a streaming result into an upsert-log table under ``table_path``.
 
     Each trigger's rows go to ``<table_path>/batch_id=<n>``; replaying a
@@ -155,10 +177,12 @@ def start(result: DataFrame, table_path: str, checkpoint: str, output_mode: str
     fixes the number of state-store partitions on the first start (it is
     recorded in the checkpoint and kept on restarts); by default the session's
     shuffle partition count is used.  ``sink`` replaces the default per-trigger
-    writer (it must be idempotent per batch id too).
+    writer (it must be idempotent per batch id too).  With ``keys``, the key
+    columns of the result, every ``snapshot_every`` triggers the whole live result
+    is stored as well, so that readers need not go through the older triggers.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(table_path, f"batch_id={batch_id}"))
+        _store(batch, table_path, batch_id, snapshot_every if keys else 0, lambda log: _latest(log, keys))
 
     writer = result.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(
         sink or write)
@@ -177,6 +201,40 @@ def start(result: DataFrame, table_path: str, checkpoint: str, output_mode: str
         spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
+def _store(rows: DataFrame, table_path: str, batch_id: int, snapshot_every: int,
+           latest: Callable[[DataFrame], DataFrame]) -> None:
+    """Write the rows of a trigger and, when one is due, a full copy of the live result."""
+    rows.write.mode("overwrite").parquet(os.path.join(table_path, f"batch_id={batch_id}"))
+    if snapshot_every and (batch_id + 1) % snapshot_every == 0:
+        latest(updates(rows.sparkSession, table_path, batch_id)).write.mode("overwrite").parquet(
+            os.path.join(table_path, SNAPSHOTS, f"batch_id={batch_id}"))
+
+
+def updates(spark: SparkSession, table_path: str, through: int | None = None) -> DataFrame:
+    """The rows that make up the live result: its last full copy and all later triggers.
+
+    ``through`` leaves out later triggers.  The full copy of that very trigger is
+    not read, because a replayed trigger writes it anew.
+    """
+    log = spark.read.parquet(table_path)
+    copies = os.path.join(table_path, SNAPSHOTS)
+    full = spark.read.parquet(copies) if path_exists(spark, copies) else None
+    if through is not None:
+        log = log.where(F.col("batch_id") <= through)
+        full = full.where(F.col("batch_id") < through) if full else None
+    last = full.agg(F.max("batch_id")).first()[0] if full else None
+    if last is None:
+        return log
+    return log.where(F.col("batch_id") > last).unionByName(full.where(F.col("batch_id") == last))
+
+
+def _latest(log: DataFrame, keys: list[str]) -> DataFrame:
+    """The row of every key from the last trigger that changed it."""
+    values = [c for c in log.columns if c not in keys and c != "batch_id"]
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
+    return latest.select(*keys, *[F.col("_v")[c].alias(c) for c in values])
+
+
 def current(spark: SparkSession, table_path: str, keys: list[str], schema: StructType | None = None) -> DataFrame:
     """The latest row of every key in an upsert-log table (the live result).
 
@@ -186,14 +244,12 @@ def current(spark: SparkSession, table_path: str, keys: list[str], schema: Struc
     from pyspark.errors import AnalysisException
 
     try:
-        log = spark.read.parquet(table_path)
+        log = updates(spark, table_path)
     except AnalysisException:
         if schema is None:
             raise
         return spark.createDataFrame([], schema)
-    value_cols = [c for c in log.columns if c not in keys and c != "batch_id"]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*value_cols), "batch_id").alias("_v"))
-    return latest.select(*keys, *[F.col("_v")[c].alias(c) for c in value_cols])
+    return _latest(log, keys)
 
 
 def compact(spark: SparkSession, table_path: str, keys: list[str], new_table_path: str) -> None:
@@ -212,7 +268,7 @@ def compact(spark: SparkSession, table_path: str, keys: list[str], new_table_pat
 
 def current_leaderboard(spark: SparkSession, table_path: str) -> DataFrame:
     """Latest leaderboard of every match: the rows of its most recent emission."""
-    return current_leaderboard_from(spark.read.schema(f"{LEADERBOARD_SCHEMA}, batch_id long").parquet(table_path))
+    return current_leaderboard_from(updates(spark, table_path))
 
 
 def current_leaderboard_from(log: DataFrame) -> DataFrame:
