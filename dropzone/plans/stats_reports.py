@@ -14,6 +14,9 @@ from dropzone.sources import stats as st
 from dropzone.sources import tables
 from dropzone.sources.sinks import write_counts_text, write_table_csv
 
+#: Estimated distinct values beyond which a feature surely has more than four.
+MANY_VALUES = 50
+
 # SQL body of the named walk-per-ride function: the same parsing and ratio
 # rules as the DataFrame expressions, as a SQL function (no Python worker).
 VSF_FUNCTION_SQL = f"""
@@ -260,13 +263,17 @@ def categorical_feature_index(spark: SparkSession, base: str) -> DataFrame:
     raw = tables.match_player_stats(spark, base)
     df = raw.select(*[measure(c).alias(c) for c in st.STYLE_FEATURES])
     df = df.where(st.usable(df, st.STYLE_FEATURES))
+    # An estimate rules out the features with many values, so that only the few
+    # others are unpivoted and counted exactly.
+    estimate = df.agg(*[F.approx_count_distinct(c).alias(c) for c in st.STYLE_FEATURES]).first()
+    few = [c for c in st.STYLE_FEATURES if estimate[c] <= MANY_VALUES]
+    if not few:
+        return spark.createDataFrame([], "feature string, value double, category int, n_rows long")
     long = df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("feature"), F.col(c).alias("value")) for c in st.STYLE_FEATURES
+        F.struct(F.lit(c).alias("feature"), F.col(c).alias("value")) for c in few
     ])).alias("p")).select("p.*")
     counts = count_by(long, ["feature", "value"], "n_rows")
-    # Distinct values per feature by a partial count (no window over the
-    # many values of continuous features); only features with at most four
-    # values -- at most nine rows -- are kept and ranked.
+    # At most nine features with at most four values each are kept and ranked.
     n_values = count_by(counts, ["feature"], "_k").where(F.col("_k") <= 4)
     small = counts.join(F.broadcast(n_values), "feature")
     # Values are not negative here, so 0.0 (when present) is the smallest and
