@@ -4,6 +4,10 @@
     python -m dropzone vantage-angles  --input <death_export parquet> --output <folder>
     python -m dropzone vsf-export      --input <shard.csv> [--input <shard.csv> ...] --output <folder> [--single-file]
     python -m dropzone vsf-histogram   --input <match_player_stats parquet> --output <folder>
+    python -m dropzone vsf-count       --input <vsf-export folder> --output <folder>
+    python -m dropzone enrich-deaths   --input <data folder> --output <folder.csv>
+    python -m dropzone train-placement --input <stats parquet> --output <model folder>
+    python -m dropzone score-placement --input <stats parquet> --model <model folder> --output <folder>
     python -m dropzone clean-stats     --input <data folder> --output <folder>
     python -m dropzone parse-export    --input <death_export parquet> --output <folder>
     python -m dropzone weapon-rules    --input <deaths.csv> [--input ...] --output <folder>
@@ -32,6 +36,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--output", required=True)
     parser.add_argument("--single-file", action="store_true")
     parser.add_argument("--batch-id")
+    parser.add_argument("--model")
     parser.add_argument("--master")
     parser.add_argument("--checkpoint")
     parser.add_argument("--maps")
@@ -54,6 +59,20 @@ def main(argv: list[str] | None = None) -> int:
     elif args.job == "vsf-histogram":
         from dropzone.plans.stats_reports import run_vsf_histogram_job
         run_vsf_histogram_job(spark, src, args.output)
+    elif args.job == "vsf-count":
+        from dropzone.plans.stats_reports import run_vsf_count_job
+        run_vsf_count_job(spark, src, args.output)
+    elif args.job == "enrich-deaths":
+        from dropzone.plans.map_reports import run_death_enrichment_job
+        run_death_enrichment_job(spark, src, args.output)
+    elif args.job == "train-placement":
+        from dropzone.plans.model_reports import train_placement_model
+        train_placement_model(spark.read.parquet(src), args.output)
+    elif args.job == "score-placement":
+        from dropzone.plans.model_reports import score_placements
+        if not args.model:
+            parser.error("score-placement needs --model")
+        score_placements(spark.read.parquet(src), args.model).write.mode("errorifexists").parquet(args.output)
     elif args.job == "clean-stats":
         from dropzone.plans.stats_reports import run_clean_stats_job
         run_clean_stats_job(spark, src, args.output)

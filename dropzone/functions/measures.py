@@ -95,11 +95,16 @@ def whole_degree(angle: Column | str) -> Column:
     return F.floor(_col(angle) + 0.5).cast("int")
 
 
-def distance_m(kx: Column | str, ky: Column | str, vx: Column | str, vy: Column | str) -> Column:
-    """Straight-line killer-victim distance in metres (positions are centimetres)."""
+def distance_cm(kx: Column | str, ky: Column | str, vx: Column | str, vy: Column | str) -> Column:
+    """Straight-line killer-victim distance in centimetres, as positions are."""
     dx = _col(vx) - _col(kx)
     dy = _col(vy) - _col(ky)
-    return F.sqrt(dx * dx + dy * dy) / 100.0
+    return F.sqrt(dx * dx + dy * dy)
+
+
+def distance_m(kx: Column | str, ky: Column | str, vx: Column | str, vy: Column | str) -> Column:
+    """Straight-line killer-victim distance in metres."""
+    return distance_cm(kx, ky, vx, vy) / 100.0
 
 
 def cause_key(c: Column | str) -> Column:

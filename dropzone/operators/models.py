@@ -123,6 +123,13 @@ def fit_placement_model(train: DataFrame, features: list[str]):
         train.unpersist()
 
 
+def fit_tier_probabilities(train: DataFrame, features: list[str]):
+    """Fit a logistic regression of the tier (column ``label``) on the features as they are."""
+    assembler = VectorAssembler(inputCols=features, outputCol="features")
+    clf = LogisticRegression(maxIter=10, regParam=0.3, elasticNetParam=0.8, family="multinomial")
+    return Pipeline(stages=[assembler, clf]).fit(train)
+
+
 def naive_bayes_tier(train: DataFrame, features: list[str], tiers: int = 3) -> Column:
     """Multinomial naive Bayes fitted on ``train`` (label column ``label``), as the predicted tier of a row.
 

@@ -30,3 +30,20 @@ def positions(df: DataFrame, group_cols: list[str], order: list[Column], out: st
     joined = numbered.join(offsets, cond).select(
         *[numbered[c] for c in df.columns], (F.col("_offset") + F.col("_local")).alias(out))
     return joined
+
+
+def with_mean_rank(counts: DataFrame, group: list[str], value: str, count: str, out: str) -> DataFrame:
+    """Add the rank of ``value`` within its group, where equal values share the mean of their ranks.
+
+    A row stands for ``count`` equal ones.  Values, not negative, are first put into
+    narrow ranges of about a thousandth of their size, so that no task sorts a whole
+    group; the rows in lower ranges are added to the rank within the range.
+    """
+    ranged = counts.withColumn("_range", F.floor(F.log1p(value) * 1024))
+    sizes = ranged.groupBy(*group, "_range").agg(F.sum(count).alias("_size"))
+    running = F.sum("_size").over(Window.partitionBy(*group).orderBy("_range"))
+    lower = sizes.select(*group, "_range", (running - F.col("_size")).alias("_lower"))
+    upto = F.sum(count).over(Window.partitionBy(*group, "_range").orderBy(value))
+    equal = F.sum(count).over(Window.partitionBy(*group, "_range", value))
+    return ranged.join(lower, [*group, "_range"]).withColumn(
+        out, F.col("_lower") + upto - (equal - 1) / 2).drop("_range", "_lower")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dropzone.plans import export_reports, feed_reports, map_reports, model_reports, pattern_reports, stats_reports
+from dropzone.plans import export_reports, feed_reports, map_reports, model_reports, pattern_reports, player_reports, stats_reports
 
 REPORTS = {
     "risk_area_counts": export_reports.risk_area_counts,
@@ -78,4 +78,9 @@ REPORTS = {
     "loadout_itemsets": pattern_reports.loadout_itemsets,
     "loadout_rules": pattern_reports.loadout_rules,
     "stats_quarantine": stats_reports.stats_quarantine,
+    "placement_drivers": stats_reports.placement_drivers,
+    "placement_batch_scoring": model_reports.placement_batch_scoring,
+    "death_enrichment": map_reports.death_enrichment,
+    "player_match_facts": player_reports.player_match_facts,
+    "player_strength": player_reports.player_strength,
 }

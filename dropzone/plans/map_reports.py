@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dropzone.functions.measures import bearing_degrees, distance_m, phase, whole_degree
+from dropzone.functions.measures import bearing_degrees, distance_cm, distance_m, phase, whole_degree
 from dropzone.operators.histograms import count_by, grid_rows, with_share
 from dropzone.operators.lookups import with_area, with_category, with_extent
 from dropzone.plans.feed_reports import events
@@ -147,3 +147,22 @@ def area_share_comparison(spark: SparkSession, base: str) -> DataFrame:
                      F.when(F.col("_et") > 0, F.col("export_deaths") / F.col("_et")).alias("export_share"),
                      F.when(F.col("_ft") > 0, F.col("feed_deaths") / F.col("_ft")).alias("feed_share"))
     return out.withColumn("share_gap", F.col("export_share") - F.col("feed_share"))
+
+
+def death_enrichment(spark: SparkSession, base: str) -> DataFrame:
+    """Every death with its kill angle (degrees), the victim's map area and the kill distance (cm)."""
+    stored = [c for c in ex.EXPORT_FIELDS if c not in ("vantage_angle", "area_bin", "kill_distance")]
+    placed = with_area(events(spark, base, stored), tables.arena_maps(spark, base), "victim_position_x", "victim_position_y")
+    return (placed.withColumn("vantage_angle", bearing_degrees(*POSITIONS)).withColumn("kill_distance", distance_cm(*POSITIONS))
+            .withColumn("area_bin", F.concat(F.lit("Bin "), F.col("area_bin"))).select("event_id", *ex.EXPORT_FIELDS))
+
+
+def run_death_enrichment_job(spark: SparkSession, base: str, output_path: str) -> None:
+    """Write the enriched deaths as export files, which the risk-area and vantage-angle jobs read.
+
+    Missing angles, areas and distances are written as ``NA``, other missing values as
+    empty fields.  End the output path in ``.csv`` for those jobs to take it as text.
+    """
+    computed = {c: F.coalesce(F.col(c).cast("string"), F.lit("NA")) for c in ("vantage_angle", "area_bin", "kill_distance")}
+    (death_enrichment(spark, base).drop("event_id").withColumns(computed).write.mode("errorifexists")
+     .options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(output_path))

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import logging
+import os
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
@@ -11,6 +14,7 @@ from pyspark.storagelevel import StorageLevel
 from dropzone.functions.measures import measure
 from dropzone.operators import models as m
 from dropzone.operators.histograms import count_by
+from dropzone.session import fresh_folder
 from dropzone.sources import stats as st
 from dropzone.sources import tables
 
@@ -132,6 +136,36 @@ def placement_naive_bayes_no_leak(spark: SparkSession, base: str) -> DataFrame:
     return _evaluate(tables.match_player_stats(spark, base), m.NO_LEAK_FEATURES, "bayes", full=False)
 
 
+def train_placement_model(raw: DataFrame, folder: str) -> None:
+    """Fit the placement tier on damage and survival time; save the model and the tiers' cut points."""
+    df = _placement_rows(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        cuts = m.approx_tertiles(df, "team_placement")
+        model = m.fit_tier_probabilities(df.withColumn("label", m.tier("team_placement", cuts).cast("double")), m.NO_LEAK_FEATURES)
+    finally:
+        df.unpersist()
+    model.save(os.path.join(folder, "model"))
+    raw.sparkSession.createDataFrame([(i + 1, cut) for i, cut in enumerate(cuts)], "tier int, lowest_placement double").write.parquet(
+        os.path.join(folder, "tiers"))
+
+
+def score_placements(raw: DataFrame, folder: str) -> DataFrame:
+    """Tier probabilities of every stats row with damage and survival time, from a saved model."""
+    rows = raw.select("match_id", "player_name", *[measure(c).alias(c) for c in m.NO_LEAK_FEATURES])
+    scored = PipelineModel.load(os.path.join(folder, "model")).transform(rows.where(st.usable(rows, m.NO_LEAK_FEATURES)))
+    return scored.select(*rows.columns, vector_to_array("probability").alias("probabilities"),
+                         F.col("prediction").cast("int").alias("predicted_tier"))
+
+
+def placement_batch_scoring(spark: SparkSession, base: str, train: str = "agg_shard_1.csv",
+                            score: str = "agg_shard_2.csv") -> DataFrame:
+    """Train the placement model on one stats shard, save it, and score the other with the saved model."""
+    raw = tables.match_player_stats(spark, base)
+    folder = fresh_folder(spark, "placement-model")
+    train_placement_model(raw.where(F.col("source_file") == train), folder)
+    return score_placements(raw.where(F.col("source_file") == score), folder)
+
+
 # ------------------------------------------------------------------ play styles
 
 

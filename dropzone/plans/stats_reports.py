@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 
 from dropzone.functions.measures import NUMBER_PATTERN, measure, ratio_label, walk_per_ride
 from dropzone.operators.histograms import count_by
-from dropzone.operators.ranking import positions
+from dropzone.operators.ranking import positions, with_mean_rank
 from dropzone.sources import stats as st
 from dropzone.sources import tables
 from dropzone.sources.sinks import write_counts_text, write_table_csv
 
+#: Measures set against the placement.
+DRIVERS = ["player_assists", "player_dbno", "player_dist_ride", "player_dist_walk", "player_dmg", "player_kills",
+           "player_survive_time"]
+
 #: Estimated distinct values beyond which a feature surely has more than four.
 MANY_VALUES = 50
 
@@ -74,6 +78,22 @@ def vsf_histogram(spark: SparkSession, base: str) -> DataFrame:
     return vsf_counts(tables.match_player_stats(spark, base))
 
 
+def vsf_file_counts(spark: SparkSession, path: str) -> DataFrame:
+    """Rows per 0.01 step of the ratios in the files that the ratio job wrote.
+
+    The ratio is the third field of each line but the first.  It is rounded half-up as
+    written; ``NA``, a missing field and other text count as ``NA``.
+    """
+    rows = spark.read.option("header", True).schema("ride string, walk string, ratio string").csv(path)
+    rounded = F.when(F.trim("ratio").rlike(NUMBER_PATTERN), F.trim("ratio").try_cast("decimal(38,2)"))
+    return count_by(rows.select(F.coalesce(rounded.cast("string"), F.lit("NA")).alias("vsf_bucket")), ["vsf_bucket"], "player_count")
+
+
+def run_vsf_count_job(spark: SparkSession, input_path: str, output_path: str) -> None:
+    """Count the ratios in the ratio job's files and write ``label<TAB>count`` lines in byte order."""
+    write_counts_text(vsf_file_counts(spark, input_path), "vsf_bucket", "player_count", output_path)
+
+
 def run_vsf_histogram_job(spark: SparkSession, input_path: str, output_path: str) -> None:
     """Write the ratio histogram as ``label<TAB>count`` lines in byte order."""
     raw = st.read_shards(spark, [input_path]) if input_path.endswith(".csv") else spark.read.parquet(input_path)
@@ -199,6 +219,28 @@ def placement_consistency_check(spark: SparkSession, base: str) -> DataFrame:
         F.max("team_placement").alias("max_placement"), F.sum("rows").alias("n_rows"))
 
 
+def placement_drivers(spark: SparkSession, base: str) -> DataFrame:
+    """Which behaviour goes with finishing well: rank correlation of each measure with the placement.
+
+    Per party size.  Place 1 is the best, so more of a measure goes with better
+    places where the value is negative.  Null where a side never varies.
+    """
+    df = _distinct_typed(spark, base, ["party_size", "team_placement", *DRIVERS])
+    long = df.where(st.usable(df, ["party_size", "team_placement"])).unpivot(
+        ["party_size", "team_placement"], DRIVERS, "measure", "value").where(F.col("value") >= 0)
+    group = ["party_size", "measure"]
+    counts = count_by(long, [*group, "value", "team_placement"], "n")
+    ranked = with_mean_rank(with_mean_rank(counts, group, "value", "n", "a"), group, "team_placement", "n", "b")
+    n, a, b = F.col("n").cast("double"), F.col("a"), F.col("b")
+    sums = ranked.groupBy(*group).agg(
+        F.sum("n").alias("n_rows"), F.sum(n * a * b).alias("ab"), F.sum(n * a * a).alias("aa"), F.sum(n * b * b).alias("bb"),
+        ((F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))).alias("varies"))
+    # Ranks with shared places keep the mean (n + 1) / 2.
+    mean = F.col("n_rows") * F.pow((F.col("n_rows") + 1) / 2, F.lit(2))
+    return sums.select(*group, "n_rows", F.when(F.col("varies"), (F.col("ab") - mean) / F.sqrt(
+        (F.col("aa") - mean) * (F.col("bb") - mean))).alias("rank_correlation"))
+
+
 def survival_curve_by_mode(spark: SparkSession, base: str) -> DataFrame:
     """Share of players alive at each minute, per match mode and party size.
 

@@ -3,10 +3,11 @@
 import pytest
 
 import compare
-from dropzone.plans import export_reports, feed_reports, map_reports, model_reports, pattern_reports, stats_reports
+from dropzone.plans import (export_reports, feed_reports, map_reports, model_reports, pattern_reports, player_reports,
+                            stats_reports)
 from dropzone.plans.reference import reference_names, reference_sql
 
-MODULES = [export_reports, feed_reports, map_reports, model_reports, pattern_reports, stats_reports]
+MODULES = [export_reports, feed_reports, map_reports, model_reports, pattern_reports, player_reports, stats_reports]
 # Floating-point sums in another order: compare these to 6 significant digits.
 LOOSE = {"survival_band_silhouette", "placement_error_metrics"}
 
@@ -36,7 +37,7 @@ def test_report_matches_reference_sql(spark, sf001, con, name):
 # deliveries of one event share the earliest instant but differ, any one of them
 # may be kept; the SQL and the plans may keep different ones.)
 ODD_SAFE = [n for n in reference_names() if n not in {
-    "environment_death_share", "feed_kill_death_ratio", "kill_log_ingest", "kill_streaks",
+    "death_enrichment", "environment_death_share", "feed_kill_death_ratio", "kill_log_ingest", "kill_streaks",
     "kill_angle_by_weapon_category", "kill_angle_histogram", "kill_distance_histogram", "position_anomaly_report",
     "match_kill_reconciliation", "match_summary", "top_killers", "uncatalogued_causes",
     "weapon_category_share_by_map", "weapon_efficiency", "weapon_range_profile", "loadout_itemsets", "loadout_rules"}]
