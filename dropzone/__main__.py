@@ -8,6 +8,7 @@
     python -m dropzone enrich-deaths   --input <data folder> --output <folder.csv>
     python -m dropzone train-placement --input <stats parquet> --output <model folder>
     python -m dropzone score-placement --input <stats parquet> --model <model folder> --output <folder>
+    python -m dropzone train-styles    --input <stats parquet> --output <model folder>
     python -m dropzone clean-stats     --input <data folder> --output <folder>
     python -m dropzone parse-export    --input <death_export parquet> --output <folder>
     python -m dropzone weapon-rules    --input <deaths.csv> [--input ...] --output <folder>
@@ -68,6 +69,9 @@ def main(argv: list[str] | None = None) -> int:
     elif args.job == "train-placement":
         from dropzone.plans.model_reports import train_placement_model
         train_placement_model(spark.read.parquet(src), args.output)
+    elif args.job == "train-styles":
+        from dropzone.plans.model_reports import train_play_styles
+        train_play_styles(spark.read.parquet(src)).save(args.output)
     elif args.job == "score-placement":
         from dropzone.plans.model_reports import score_placements
         if not args.model:

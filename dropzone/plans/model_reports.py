@@ -18,6 +18,9 @@ from dropzone.session import fresh_folder
 from dropzone.sources import stats as st
 from dropzone.sources import tables
 
+#: Setting that names a saved play-style model for the reports to use.
+STYLE_MODEL_CONF = "dropzone.styles.model"
+
 _log = logging.getLogger(__name__)
 
 
@@ -175,17 +178,28 @@ def _style_rows(raw: DataFrame) -> DataFrame:
     return df.withColumn("_usable", st.usable(df, st.STYLE_FEATURES))
 
 
-def fit_play_styles(spark: SparkSession, base: str, k: int = 4):
-    """Fit the play-style model; returns (scored usable rows, numbered-cluster column, rows, model)."""
-    rows = _style_rows(tables.match_player_stats(spark, base))
-    kept = rows.where("_usable").drop("_usable")
-    featured, indexer = m.style_features(kept, st.STYLE_FEATURES)
-    cached = indexer.transform(m.spread(kept.select(st.STYLE_FEATURES))).persist(StorageLevel.MEMORY_AND_DISK)
+def train_play_styles(raw: DataFrame, k: int = 4) -> PipelineModel:
+    """Fit the play-style model on all usable stats rows; save it to share one fit between reports."""
+    kept = _style_rows(raw).where("_usable").select(st.STYLE_FEATURES)
+    _, indexer = m.style_features(kept, st.STYLE_FEATURES)
+    cached = indexer.transform(m.spread(kept)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        model = m.fit_styles(cached, k=k)
+        return PipelineModel([*indexer.stages, m.fit_styles(cached, k=k)])
     finally:
         cached.unpersist()
-    return model.transform(featured), m.numbered_clusters(model), rows
+
+
+def fit_play_styles(spark: SparkSession, base: str, k: int = 4):
+    """Usable rows with their play style, as (scored rows, numbered-cluster column, all rows).
+
+    The session setting ``dropzone.styles.model`` can name the folder of a saved
+    model (:func:`train_play_styles`), which is then used instead of a new fit.
+    """
+    raw = tables.match_player_stats(spark, base)
+    saved = spark.conf.get(STYLE_MODEL_CONF, None)
+    model = PipelineModel.load(saved) if saved else train_play_styles(raw, k)
+    rows = _style_rows(raw)
+    return model.transform(rows.where("_usable").drop("_usable")), m.numbered_clusters(model.stages[-1]), rows
 
 
 def play_style_clusters(spark: SparkSession, base: str) -> DataFrame:

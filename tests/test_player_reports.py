@@ -92,3 +92,13 @@ def test_saved_placement_model_scores_the_other_shard(spark, sf001):
     usable = shard.where("try_cast(trim(player_dmg) AS double) >= 0 AND try_cast(trim(player_survive_time) AS double) >= 0 "
                          "AND trim(player_dmg) <> 'NaN' AND trim(player_survive_time) <> 'NaN'")
     assert scored.count() == usable.count()
+
+
+def test_style_reports_share_a_saved_model(spark, sf0001, tmp_path):
+    fitted = sorted(map(tuple, model_reports.play_style_assignments(spark, sf0001).collect()), key=repr)
+    model_reports.train_play_styles(tables.match_player_stats(spark, sf0001)).save(str(tmp_path / "styles"))
+    spark.conf.set(model_reports.STYLE_MODEL_CONF, str(tmp_path / "styles"))
+    try:
+        assert sorted(map(tuple, model_reports.play_style_assignments(spark, sf0001).collect()), key=repr) == fitted
+    finally:
+        spark.conf.unset(model_reports.STYLE_MODEL_CONF)
