@@ -1,11 +1,10 @@
 """Score texts with a hashed maximum-entropy language model.
 
-The probability of a word factors into that of its class, given the words before
-it, and its share of the class.  Classes are predicted by a softmax over hashed
-features of the context: the classes of single earlier words, of neighbouring
-ones, and of pairs with a gap.  A class holds words of similar frequency, so the
-contexts of a corpus of any size add up to a bounded table of counts, on which
-distributed gradient steps use every training token.
+A word is reached by yes-or-no decisions down a binary tree.  Each is predicted by
+a logistic model over hashed features of the context: the single earlier words,
+neighbouring ones, and pairs with a gap.  So every choice, down to the word itself,
+depends on the words before it, and the probabilities of all words add up to one.
+Distributed gradient steps use every training token.
 """
 
 from __future__ import annotations
@@ -17,22 +16,25 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dropzone.llm.columns import documents, materialized
 from dropzone.llm.labelled import fold
 
-CLASSES = 32
-RARE = CLASSES - 1
-CONTEXTS = CLASSES ** 3
-BUCKETS = 1 << 13
 #: Words known to every task; the counts of all others are joined in.
 COMMON_WORDS = 1 << 18
-ROUNDS = 10
-#: Features of a context.
-TEMPLATES = 6
-TRAINING_TASKS = 8
+#: Groups that all other words fall into by their hash.
+GROUPS = 1 << 10
+HASH_SEED = 42
+#: The table of weights grows with the training texts between these powers of two, which bounds a task's memory.
+MIN_BITS, MAX_BITS, WEIGHTS_PER_TOKEN = 16, 24, 4
+#: Weights that travel together.
+PART = 1 << 14
+#: Tokens of a gradient step, and its length.
+STEP_TOKENS, RATE = 1024, 0.03
+TRAINING_TASKS, TASK_TOKENS = 8, 1 << 24
 #: The end of a text.  No word holds white space.
 END = b"\n"
 SUMS = pa.struct([("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base", pa.float64()), ("score", pa.float64())])
@@ -56,39 +58,56 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def context_features(contexts: np.ndarray) -> np.ndarray:
-    """Buckets of a context's features, one column per template.
+def grown(masses: np.ndarray) -> tuple[np.ndarray, ...]:
+    """A binary tree over leaves in the given order, split where the masses balance.
 
-    A context numbers the classes of the last three words.  The templates are the
-    constant, each single word, the last two words, and the last and third last.
+    Returns the depth of every leaf and, leaf by leaf from the root down, the
+    nodes on its way, the turns taken there (1 or -1) and the log odds of 1.
     """
-    last, second, third = contexts % CLASSES, contexts // CLASSES % CLASSES, contexts // CLASSES ** 2
-    none = np.zeros_like(last)
-    values = np.stack([none, last, second, third, last * CLASSES + second, last * CLASSES + third], axis=1)
-    keys = (values.astype(np.uint64) * np.uint64(8) + np.arange(TEMPLATES, dtype=np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
-    return (keys >> np.uint64(64 - BUCKETS.bit_length() + 1)).astype(np.int64)
+    below = np.concatenate([[0], np.cumsum(masses)])
+    low, high, nodes = np.array([0]), np.array([len(masses)]), 0
+    levels = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0), np.empty(0))]
+    while (split := high - low > 1).any():
+        low, high = low[split], high[split]
+        middle = np.clip(np.searchsorted(below, (below[low] + below[high]) / 2), low + 1, high - 1)
+        size = high - low
+        node = np.repeat(np.arange(len(low)), size)
+        leaf = np.arange(len(node)) + (low - np.cumsum(size) + size)[node]
+        odds = np.log((below[high] - below[middle]) / (below[middle] - below[low]))
+        levels.append((leaf, nodes + node, np.where(leaf >= middle[node], 1, -1), odds[node]))
+        nodes += len(low)
+        low, high = np.stack([low, middle], axis=1).ravel(), np.stack([middle, high], axis=1).ravel()
+    leaf, *ways = map(np.concatenate, zip(*levels))
+    order = np.argsort(leaf, kind="stable")
+    return np.bincount(leaf, minlength=len(masses)), *(way[order] for way in ways)
 
 
-def class_chances(weights: np.ndarray, contexts: np.ndarray) -> np.ndarray:
-    """Log probability of every class after each context."""
-    margins = weights[context_features(contexts)].sum(axis=1)
-    margins -= margins.max(axis=1, keepdims=True)
-    return margins - np.log(np.exp(margins).sum(axis=1, keepdims=True))
+class Vocabulary:
+    """The common words, how the rare ones share their mass, and the tree of decisions that leads to each.
 
+    Common words are leaves in alphabetical order, so that words with the same
+    beginning share decisions; one more leaf stands for all rare words.  A second
+    tree leads on to groups of rare words with equal hash bits.
+    """
 
-class Vocabulary:
-    """The common words with class, share of the class and count, and how the rare ones share theirs."""
-
-    def __init__(self, words: list[bytes], counts: np.ndarray, total: int, distinct: int, once: int, twice: int) -> None:
-        self.words, self.counts, self.total, self.distinct = words, counts, total, distinct
-        middle = (np.cumsum(counts) - counts / 2) / max(1, counts.sum())
-        self.classes = (middle * RARE).astype(np.int64)
-        mass = np.bincount(self.classes, counts, CLASSES)
-        self.shares = np.log10(counts / mass[self.classes])
+    def __init__(self, words: list[bytes], counts: np.ndarray, groups: np.ndarray, total: int, distinct: int, once: int, twice: int) -> None:
+        """``groups`` has the tokens and the different words of every group, common words included."""
+        order = sorted(range(len(words)), key=words.__getitem__)
+        self.words, self.counts, self.total, self.distinct = [words[i] for i in order], counts[order], total, distinct
         # Seen rare words give up a part of each count, as much as words seen once and twice suggest, to unseen ones.
         self.discount = once / (once + 2 * twice) if once else 0.5
-        self.rare_total = total - int(counts.sum()) + 1
-        self.unseen = np.log10((self.discount * (distinct - len(words)) + 1) / self.rare_total)
+        rare_total = total - int(counts.sum()) + 1
+        self.unseen = np.log10((self.discount * (distinct - len(words)) + 1) / rare_total)
+        hashed = np.array([group_of(code_of(word)) for word in words], np.int64)
+        tokens_left = groups[0] - np.bincount(hashed, counts, GROUPS)
+        words_left = groups[1] - np.bincount(hashed, minlength=GROUPS)
+        seen = tokens_left - self.discount * words_left
+        self.group_shares = np.log10(np.where(words_left > 0, seen, 1) * (rare_total / max(seen.sum(), 1e-9)))
+        trees = grown(np.append(self.counts, rare_total)), grown(np.maximum(seen, 0) + 0.01)
+        self.depths, nodes, turns, odds = map(np.concatenate, zip(*trees))
+        nodes[len(trees[0][1]):] += len(words) + 1
+        self.starts = np.cumsum(self.depths) - self.depths
+        self.nodes, self.turns, self.odds = mixed(nodes.astype(np.uint64) + np.uint64(1)), turns.astype(np.float32), odds.astype(np.float32)
 
     def __getstate__(self) -> dict:
         return {name: value for name, value in self.__dict__.items() if name != "numbers"}
@@ -98,108 +117,148 @@ class Vocabulary:
         return {word: number for number, word in enumerate(self.words)}
 
     def look_up(self, words: list[bytes]) -> np.ndarray:
-        """The number of each common word, and -1 for others."""
-        return np.fromiter(map(self.numbers.get, words, repeat(-1)), np.int64, len(words))
+        """The number of each common word, and a negative hash of others."""
+        codes = np.fromiter(map(self.numbers.get, words, repeat(-1)), np.int64, len(words))
+        rare = np.flatnonzero(codes < 0)
+        codes[rare] = [code_of(words[i]) for i in rare.tolist()]
+        return codes
 
-    def class_of(self, numbers: np.ndarray) -> np.ndarray:
-        return np.where(numbers < 0, RARE, self.classes[numbers]) if len(self.words) else np.full(len(numbers), RARE)
+    def decisions(self, codes: np.ndarray, features: np.ndarray, bits: int) -> tuple[np.ndarray, ...]:
+        """All decisions on the way to each word: the word's position, whether it chooses
+        among rare words, the place on the ways, and the bucket of every feature's weight."""
+        rare = np.flatnonzero(codes < 0)
+        leaves = np.concatenate([np.where(codes < 0, len(self.words), codes), len(self.words) + 1 + group_of(codes[rare])])
+        depths = self.depths[leaves]
+        step = np.repeat(np.arange(len(leaves)), depths)
+        way = np.arange(len(step)) + (self.starts[leaves] - np.cumsum(depths) + depths)[step]
+        position = np.concatenate([np.arange(len(codes)), rare])[step]
+        nodes, shift = self.nodes[way], np.uint64(64 - bits)
+        return position, step >= len(codes), way, [((row[position] ^ nodes) >> shift).view(np.int64) for row in features]
 
 
-def contexts_of(classes: np.ndarray) -> np.ndarray:
-    """The context of every word; before a text lie ends of others (the class of its last token)."""
-    before = np.concatenate([np.repeat(classes[-1:], 3), classes[:-1]])
-    return before[2:] + before[1:-1] * CLASSES + before[:-2] * CLASSES ** 2
+def code_of(word: bytes) -> int:
+    """A negative number that stands for a word by its hash."""
+    return ~(xxhash.xxh64_intdigest(word, HASH_SEED) & (1 << 63) - 1)
 
 
-class Model:
-    """A vocabulary and the weights of the class features."""
+def group_of(codes: np.ndarray) -> np.ndarray:
+    """The group of rare words, by the low bits of their hashes."""
+    return ~codes & GROUPS - 1
 
-    def __init__(self, vocabulary: Vocabulary, weights: np.ndarray) -> None:
-        self.vocabulary, self.weights = vocabulary, weights
 
-    def __getstate__(self) -> dict:
-        return {"vocabulary": self.vocabulary, "weights": self.weights}
+def mixed(numbers: np.ndarray) -> np.ndarray:
+    """Unsigned 64-bit numbers with their bits well mixed."""
+    numbers = (numbers ^ numbers >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    return (numbers ^ numbers >> np.uint64(32)) * np.uint64(0x9E3779B97F4A7C15)
+
+
+def context_features(codes: np.ndarray) -> np.ndarray:
+    """Hashes of the features before each word of a text, one row per template.
+
+    The templates are each of the last three words, the last two together, and
+    the last with the third last.  Before a text lie ends of others (its last token).
+    """
+    before = mixed(np.concatenate([np.repeat(codes[-1:], 3), codes[:-1]]).view(np.uint64))
+    last, second, third = before[2:], before[1:-1], before[:-2]
+    one, three, five = np.uint64(1), np.uint64(3), np.uint64(5)
+    return mixed(np.stack([last, second + one, third + three, last * three + second, last * five + third]))
 
-    @cached_property
-    def chances(self) -> np.ndarray:
-        """Log10 probability of every class after every context, computed in batches."""
-        batches = np.split(np.arange(CONTEXTS), CLASSES)
-        return np.concatenate([class_chances(self.weights, batch) for batch in batches]).astype(np.float32) / np.float32(np.log(10))
 
-    def score(self, text: bytes) -> tuple[dict, Counter]:
-        """The sums over a text as far as common words go, and its rare words."""
+class Model:
+    """A vocabulary and the weights of the hashed features."""
+
+    def __init__(self, vocabulary: Vocabulary, weights: np.ndarray) -> None:
+        self.vocabulary, self.weights = vocabulary, weights
+        self.bits = len(weights).bit_length() - 1
+
+    def learn(self, codes: np.ndarray, features: np.ndarray) -> None:
+        """One gradient step on the log likelihood of some words."""
+        _, _, way, buckets = self.vocabulary.decisions(codes, features, self.bits)
+        turns = self.vocabulary.turns[way]
+        slopes = turns * np.float32(RATE) / (1 + np.exp(np.clip(turns * self.margins(way, buckets), -80, 80)))
+        for row in buckets:
+            np.add.at(self.weights, row, slopes)
+
+    def margins(self, way: np.ndarray, buckets: list[np.ndarray]) -> np.ndarray:
+        """Log odds of turn 1 at every decision."""
+        total = self.vocabulary.odds[way]
+        for row in buckets:
+            total += self.weights.take(row)
+        return total
+
+    def score(self, text: bytes) -> tuple[dict, dict[bytes, tuple[int, float]]]:
+        """The sums over a text as far as common words go, and its rare words, each with its
+        number of occurrences and the log10 probability of its group among rare words."""
         words, vocabulary = tokens(text), self.vocabulary
-        numbers = vocabulary.look_up(words)
-        classes = vocabulary.class_of(numbers)
-        common = numbers[numbers >= 0]
+        codes = vocabulary.look_up(words)
+        common = codes[codes >= 0]
+        position, among_rare, way, buckets = vocabulary.decisions(codes, context_features(codes), self.bits)
+        chances = np.logaddexp(0, -vocabulary.turns[way] * self.margins(way, buckets)) / -np.log(10)
+        groups = np.bincount(position[among_rare], chances[among_rare], len(words))
+        rare = {}
+        for i in np.flatnonzero(codes < 0).tolist():
+            times, chance = rare.get(words[i], (0, 0.0))
+            rare[words[i]] = times + 1, chance + float(groups[i] - vocabulary.group_shares[group_of(codes[i])])
         return {
             "n_tokens": len(words), "n_known": len(common), "base": float(np.log10(vocabulary.counts[common] + 1).sum()),
-            "score": float(self.chances[contexts_of(classes), classes].sum(dtype=np.float64) + vocabulary.shares[common].sum()),
-        }, Counter(words[i] for i in np.flatnonzero(numbers < 0).tolist())
+            "score": float(chances[~among_rare].sum(dtype=np.float64)),
+        }, rare
 
 
 def fit_vocabulary(counts: DataFrame) -> Vocabulary:
-    """Totals over all words, and the ``COMMON_WORDS`` most frequent ones."""
+    """Totals over all words and groups of words, and the ``COMMON_WORDS`` most frequent words."""
     totals = counts.agg(F.sum("n").alias("total"), F.count("*").alias("distinct"),
                         F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice")).first()
+    groups = np.zeros((2, GROUPS))
+    for row in counts.groupBy(F.xxhash64("word").bitwiseAND(F.lit(GROUPS - 1)).alias("group")).agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect():
+        groups[:, row.group] = row.n, row.words
     rows = counts.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toArrow()
-    return Vocabulary(rows.column("word").to_pylist(), rows.column("n").to_numpy().astype(float),
+    return Vocabulary(rows.column("word").to_pylist(), rows.column("n").to_numpy().astype(float), groups,
                       totals["total"] or 0, totals["distinct"], totals["once"], totals["twice"])
 
 
-def class_contexts(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """How often each class follows each ``context``: at most ``CONTEXTS`` rows with a column of counts per class."""
-    shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
-    names = [f"class_{number}" for number in range(CLASSES)]
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells, known = np.zeros(CONTEXTS * CLASSES, np.int64), shared.value
-        for batch in batches:
-            for text in batch.column(0):
-                classes = known.class_of(known.look_up(tokens(text.as_py() or b"")))
-                np.add.at(cells, contexts_of(classes) * CLASSES + classes, 1)
-        table = cells.reshape(CONTEXTS, CLASSES)
-        found = np.flatnonzero(table.any(axis=1))
-        yield pa.RecordBatch.from_arrays([pa.array(found), *map(pa.array, table[found].T)], ["context", *names])
-
-    schema = "context bigint," + ",".join(f"{name} bigint" for name in names)
-    return texts.mapInArrow(count, schema).groupBy("context").agg(*[F.sum(name).alias(name) for name in names])
+def fit_weights(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
+    """Raise the likelihood of the texts by distributed gradient steps.
 
-
-def fit_weights(contexts: DataFrame, rounds: int = ROUNDS) -> np.ndarray:
-    """Raise the likelihood of the class counts by distributed gradient steps.
-
-    Every task returns, for its contexts, how often each feature was seen with
-    each class and how often the model expects it.  Their difference is the
-    gradient; taken between logarithms and divided by the features of a context
-    it gives every weight a rate of its own at which the likelihood cannot fall.
+    Every task takes steps over all tokens of its share of the texts.  A weight
+    becomes the mean over the tasks that met its features.
     """
-    spark = contexts.sparkSession
-    rows = materialized(contexts.repartition(TRAINING_TASKS))
-    weights = np.zeros((BUCKETS, CLASSES))
-    for _ in range(rounds):
-        shared = spark.sparkContext.broadcast(weights)
-
-        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            seen, expected = np.zeros((BUCKETS, CLASSES)), np.zeros((BUCKETS, CLASSES))
-            for batch in batches:
-                numbers, *counts = (column.to_numpy() for column in batch.columns)
-                counts = np.stack(counts, axis=1).astype(float)
-                guesses = np.exp(class_chances(shared.value, numbers)) * counts.sum(axis=1, keepdims=True)
-                for buckets in context_features(numbers).T:
-                    np.add.at(seen, buckets, counts)
-                    np.add.at(expected, buckets, guesses)
-            used = np.flatnonzero(expected.any(axis=1))
-            yield pa.RecordBatch.from_pydict({"used": [used.tobytes()], "seen": [seen[used].tobytes()], "expected": [expected[used].tobytes()]})
-
-        seen, expected = np.full((BUCKETS, CLASSES), 0.1), np.full((BUCKETS, CLASSES), 0.1)
-        for part in rows.mapInArrow(compare, "used binary, seen binary, expected binary").collect():
-            used = np.frombuffer(part["used"], np.int64)
-            seen[used] += np.frombuffer(part["seen"]).reshape(-1, CLASSES)
-            expected[used] += np.frombuffer(part["expected"]).reshape(-1, CLASSES)
-        shared.unpersist()
-        weights = weights + np.log(seen / expected) / TEMPLATES
-    return weights
+    shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
+    bits = min(MAX_BITS, max(MIN_BITS, (WEIGHTS_PER_TOKEN * vocabulary.total).bit_length()))
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = Model(shared.value, np.zeros(1 << bits, np.float32))
+        codes, features, size = [], [], 0
+        for text in (text for batch in batches for text in batch.column(0)):
+            found = model.vocabulary.look_up(tokens(text.as_py() or b""))
+            codes.append(found)
+            features.append(context_features(found))
+            size += len(found)
+            if size >= STEP_TOKENS:
+                known, before = np.concatenate(codes), np.concatenate(features, axis=1)
+                for at in range(0, size, STEP_TOKENS):
+                    model.learn(known[at:at + STEP_TOKENS], before[:, at:at + STEP_TOKENS])
+                codes, features, size = [], [], 0
+        if size:
+            model.learn(np.concatenate(codes), np.concatenate(features, axis=1))
+        for part, weights in enumerate(model.weights.reshape(-1, PART)):
+            if weights.any():
+                yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "weights": pa.array([weights.tobytes()], pa.binary())})
+
+    def average(found: pa.Table) -> pa.Table:
+        total, tasks = np.zeros(PART, np.float32), np.zeros(PART, np.float32)
+        for data in found.column("weights"):
+            weights = np.frombuffer(data.as_py(), np.float32)
+            total += weights
+            tasks += weights != 0
+        return pa.table({"part": found.column("part")[:1], "weights": pa.array([(total / np.maximum(tasks, 1)).tobytes()], pa.binary())})
+
+    schema = "part int, weights binary"
+    tasks = max(TRAINING_TASKS, vocabulary.total // TASK_TOKENS)
+    weights = np.zeros((1 << bits) // PART * PART, np.float32).reshape(-1, PART)
+    for row in texts.coalesce(tasks).mapInArrow(learn, schema).groupBy("part").applyInArrow(average, schema).toLocalIterator():
+        weights[row.part] = np.frombuffer(row.weights, np.float32)
+    return weights.ravel()
 
 
 def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -216,35 +275,38 @@ def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", tex
     training = docs.where(learn_from).select(text.alias("text"))
     counts = materialized(word_counts(training))
     vocabulary = fit_vocabulary(counts)
-    model = Model(vocabulary, fit_weights(class_contexts(training, vocabulary)))
+    model = Model(vocabulary, fit_weights(training, vocabulary))
     shared = docs.sparkSession.sparkContext.broadcast(model)
     id_type = docs.schema[id_col].dataType
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row of sums for each text and one for each of its rare words."""
         for batch in batches:
-            sums, words, times, origin = [], [], [], []
+            sums, words, times, chances, origin = [], [], [], [], []
             for row, (data, digest) in enumerate(zip(batch.column(2), batch.column(1).to_pylist())):
                 found, rare = shared.value.score(data.as_py())
                 # The sums take a key that no word has, spread over all partitions.
                 sums += [found, *repeat(None, len(rare))]
                 words += [b" %d" % digest, *rare]
-                times += [0, *rare.values()]
+                times += [0, *(n for n, _ in rare.values())]
+                chances += [0.0, *(chance for _, chance in rare.values())]
                 origin += repeat(row, len(rare) + 1)
             kept = batch.select([0, 1]).take(pa.array(origin, pa.int64()))
-            yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(words, pa.binary()), pa.array(times, pa.int64()), pa.array(sums, SUMS)],
-                                             ["id", "digest", "word", "times", "sums"])
+            yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(words, pa.binary()), pa.array(times, pa.int64()),
+                                              pa.array(chances, pa.float64()), pa.array(sums, SUMS)],
+                                             ["id", "digest", "word", "times", "chance", "sums"])
 
     rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("digest"), text.alias("text")).mapInArrow(
-        score, f"id {id_type.simpleString()}, digest bigint, word binary, times bigint, sums struct<n_tokens:bigint,n_known:bigint,base:double,score:double>")
+        score, f"id {id_type.simpleString()}, digest bigint, word binary, times bigint, chance double, sums struct<n_tokens:bigint,n_known:bigint,base:double,score:double>")
     seen = F.col("n").isNotNull()
-    share = F.when(seen, F.log10((F.col("n") - vocabulary.discount) / vocabulary.rare_total)).otherwise(F.lit(float(vocabulary.unseen)))
+    # Which group a rare word is in matters only if it was seen: all unseen ones count as one.
+    share = F.when(seen, F.col("chance") + F.col("times") * F.log10(F.col("n") - vocabulary.discount)).otherwise(F.col("times") * float(vocabulary.unseen))
     copies = F.count("sums")
     joined = rows.join(counts, "word", "left").groupBy("id", "digest").agg(
         copies.alias("copies"), (F.sum("sums.n_tokens") / copies).cast("bigint").alias("n_tokens"),
         ((F.sum("sums.n_known") + F.sum(F.when(seen, F.col("times")).otherwise(0))) / copies).cast("bigint").alias("n_known"),
         ((F.sum("sums.base") + F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 1))) / copies).alias("base"),
-        ((F.sum("sums.score") + F.sum(F.col("times") * share)) / copies).alias("score"))
+        ((F.sum("sums.score") + F.sum(F.when(F.col("times") > 0, share).otherwise(0))) / copies).alias("score"))
     scale = float(np.log10(vocabulary.total + vocabulary.distinct + 1))
     # Equal rows were added up as one; they come back as often as they were.
     return joined.select(F.col("id").alias(id_col), "n_tokens", "n_known", F.lit(vocabulary.total).cast("bigint").alias("train_tokens"),

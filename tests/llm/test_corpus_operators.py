@@ -148,6 +148,42 @@ def test_language_model_base_score_and_held_out_gain(spark):
     assert sum(scores[i].score for i in held_out) > sum(scores[i].base_score for i in held_out)
 
 
+def test_language_model_learns_which_word_follows_which(spark):
+    rng = random.Random(14)
+    pairs = [(f"first{n}", f"second{n}") for n in range(30)]
+    texts = [" ".join(" ".join(rng.choice(pairs)) for _ in range(40)) for _ in range(600)]
+    right = " ".join(" ".join(pair) for pair in pairs)
+    swapped = " ".join(f"{pairs[n][0]} {pairs[(n + 7) % 30][1]}" for n in range(30))
+    scores = {r.doc_id: r for r in language_model.score_texts(table(spark, [*texts, right, swapped]), F.col("doc_id") < 600).collect()}
+    assert scores[600].base_score == pytest.approx(scores[601].base_score)
+    assert scores[600].score > scores[601].score + 10
+
+
+def test_language_model_chances_add_up_to_one(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "COMMON_WORDS", 20)
+    words = sorted(set(prose(15, 60).split()))
+    texts = [" ".join(random.Random(n).choices(words, range(1, len(words) + 1), k=50)) for n in range(80)]
+    counts = language_model.word_counts(table(spark, texts).select(F.col("text").cast("binary"))).cache()
+    vocabulary = language_model.fit_vocabulary(counts)
+    random_weights = np.random.default_rng(1).normal(size=1 << 16).astype(np.float32)
+    model, total = language_model.Model(vocabulary, random_weights), 10 ** vocabulary.unseen
+    before = vocabulary.look_up([b"some", b"words", b"before"])
+    ways = {r.word: r.n for r in counts.collect()}
+    common = rare = 0
+    for word, n in ways.items():
+        codes = np.append(before, vocabulary.look_up([bytes(word)]))
+        features = language_model.context_features(np.append(codes, before[-1:]))[:, 3:4]
+        _, among_rare, way, buckets = vocabulary.decisions(codes[3:], features, model.bits)
+        chances = -np.logaddexp(0, -vocabulary.turns[way] * model.margins(way, buckets))
+        if codes[3] >= 0:
+            common += np.exp(chances.sum())
+        else:
+            to_rare = np.exp(chances[~among_rare].sum())
+            rare += np.exp(chances[among_rare].sum()) * (n - vocabulary.discount) / 10 ** vocabulary.group_shares[language_model.group_of(codes[3])]
+    assert common + to_rare == pytest.approx(1, abs=1e-4)
+    assert 0 < rare + total <= 1.0001
+
+
 def test_credentials_base_spans_and_links(spark):
     # All of these credentials are made up for the test.
     key = "Ab3dEf6hIj9kLmN0pQrStUv4xYz1"
