@@ -32,6 +32,8 @@ HASH_SEED = 42
 MIN_BITS, MAX_BITS, WEIGHTS_PER_TOKEN = 16, 24, 4
 #: Weights that travel together.
 PART = 1 << 14
+#: Weights of one feature that lie side by side, for decisions that follow each other.
+BLOCK = 16
 #: Tokens of a gradient step, and its length.
 STEP_TOKENS, RATE = 1024, 0.03
 TRAINING_TASKS, TASK_TOKENS = 8, 1 << 24
@@ -63,20 +65,24 @@ def grown(masses: np.ndarray) -> tuple[np.ndarray, ...]:
 
     Returns the depth of every leaf and, leaf by leaf from the root down, the
     nodes on its way, the turns taken there (1 or -1) and the log odds of 1.
+    A node is numbered by the top of its block of four levels and its place in it.
     """
     below = np.concatenate([[0], np.cumsum(masses)])
-    low, high, nodes = np.array([0]), np.array([len(masses)]), 0
+    low, high, block, place, nodes = np.array([0]), np.array([len(masses)]), np.array([0]), np.array([1]), 0
     levels = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0), np.empty(0))]
     while (split := high - low > 1).any():
-        low, high = low[split], high[split]
+        low, high, block, place = low[split], high[split], block[split], place[split]
+        if place[0] >= BLOCK:
+            block, place = nodes + np.arange(len(low)), np.ones_like(low)
         middle = np.clip(np.searchsorted(below, (below[low] + below[high]) / 2), low + 1, high - 1)
         size = high - low
         node = np.repeat(np.arange(len(low)), size)
         leaf = np.arange(len(node)) + (low - np.cumsum(size) + size)[node]
         odds = np.log((below[high] - below[middle]) / (below[middle] - below[low]))
-        levels.append((leaf, nodes + node, np.where(leaf >= middle[node], 1, -1), odds[node]))
+        levels.append((leaf, (block * BLOCK + place)[node], np.where(leaf >= middle[node], 1, -1), odds[node]))
         nodes += len(low)
         low, high = np.stack([low, middle], axis=1).ravel(), np.stack([middle, high], axis=1).ravel()
+        block, place = np.repeat(block, 2), np.stack([2 * place, 2 * place + 1], axis=1).ravel()
     leaf, *ways = map(np.concatenate, zip(*levels))
     order = np.argsort(leaf, kind="stable")
     return np.bincount(leaf, minlength=len(masses)), *(way[order] for way in ways)
@@ -105,13 +111,19 @@ class Vocabulary:
         self.group_shares = np.log10(np.where(words_left > 0, seen, 1) * (rare_total / max(seen.sum(), 1e-9)))
         trees = grown(np.append(self.counts, rare_total)), grown(np.maximum(seen, 0) + 0.01)
         self.depths, nodes, turns, odds = map(np.concatenate, zip(*trees))
-        nodes[len(trees[0][1]):] += len(words) + 1
+        nodes[len(trees[0][1]):] += (len(words) + 1) * BLOCK
         self.starts = np.cumsum(self.depths) - self.depths
-        self.nodes, self.turns, self.odds = mixed(nodes.astype(np.uint64) + np.uint64(1)), turns.astype(np.float32), odds.astype(np.float32)
+        self.turns, self.odds = turns.astype(np.float32), odds.astype(np.float32)
+        self.bits = min(MAX_BITS, max(MIN_BITS, (WEIGHTS_PER_TOKEN * total).bit_length()))
+        self.nodes = self.blocks(mixed((nodes // BLOCK).astype(np.uint64) + np.uint64(1))) + nodes % BLOCK
 
     def __getstate__(self) -> dict:
         return {name: value for name, value in self.__dict__.items() if name != "numbers"}
 
+    def blocks(self, hashes: np.ndarray) -> np.ndarray:
+        """Where the blocks of weights start that belong to some hashes."""
+        return (hashes >> np.uint64(64 - self.bits)).astype(np.int64) // BLOCK * BLOCK
+
     @cached_property
     def numbers(self) -> dict[bytes, int]:
         return {word: number for number, word in enumerate(self.words)}
@@ -123,7 +135,7 @@ class Vocabulary:
         codes[rare] = [code_of(words[i]) for i in rare.tolist()]
         return codes
 
-    def decisions(self, codes: np.ndarray, features: np.ndarray, bits: int) -> tuple[np.ndarray, ...]:
+    def decisions(self, codes: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, ...]:
         """All decisions on the way to each word: the word's position, whether it chooses
         among rare words, the place on the ways, and the bucket of every feature's weight."""
         rare = np.flatnonzero(codes < 0)
@@ -132,8 +144,8 @@ class Vocabulary:
         step = np.repeat(np.arange(len(leaves)), depths)
         way = np.arange(len(step)) + (self.starts[leaves] - np.cumsum(depths) + depths)[step]
         position = np.concatenate([np.arange(len(codes)), rare])[step]
-        nodes, shift = self.nodes[way], np.uint64(64 - bits)
-        return position, step >= len(codes), way, [((row[position] ^ nodes) >> shift).view(np.int64) for row in features]
+        nodes = self.nodes[way]
+        return position, step >= len(codes), way, [row[position] ^ nodes for row in self.blocks(features)]
 
 
 def code_of(word: bytes) -> int:
@@ -169,11 +181,10 @@ class Model:
 
     def __init__(self, vocabulary: Vocabulary, weights: np.ndarray) -> None:
         self.vocabulary, self.weights = vocabulary, weights
-        self.bits = len(weights).bit_length() - 1
 
     def learn(self, codes: np.ndarray, features: np.ndarray) -> None:
         """One gradient step on the log likelihood of some words."""
-        _, _, way, buckets = self.vocabulary.decisions(codes, features, self.bits)
+        _, _, way, buckets = self.vocabulary.decisions(codes, features)
         turns = self.vocabulary.turns[way]
         slopes = turns * np.float32(RATE) / (1 + np.exp(np.clip(turns * self.margins(way, buckets), -80, 80)))
         for row in buckets:
@@ -192,7 +203,7 @@ class Model:
         words, vocabulary = tokens(text), self.vocabulary
         codes = vocabulary.look_up(words)
         common = codes[codes >= 0]
-        position, among_rare, way, buckets = vocabulary.decisions(codes, context_features(codes), self.bits)
+        position, among_rare, way, buckets = vocabulary.decisions(codes, context_features(codes))
         chances = np.logaddexp(0, -vocabulary.turns[way] * self.margins(way, buckets)) / -np.log(10)
         groups = np.bincount(position[among_rare], chances[among_rare], len(words))
         rare = {}
@@ -224,22 +235,22 @@ def fit_weights(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
     becomes the mean over the tasks that met its features.
     """
     shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
-    bits = min(MAX_BITS, max(MIN_BITS, (WEIGHTS_PER_TOKEN * vocabulary.total).bit_length()))
+    size = 1 << vocabulary.bits
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = Model(shared.value, np.zeros(1 << bits, np.float32))
-        codes, features, size = [], [], 0
+        model = Model(shared.value, np.zeros(size, np.float32))
+        codes, features, waiting = [], [], 0
         for text in (text for batch in batches for text in batch.column(0)):
             found = model.vocabulary.look_up(tokens(text.as_py() or b""))
             codes.append(found)
             features.append(context_features(found))
-            size += len(found)
-            if size >= STEP_TOKENS:
+            waiting += len(found)
+            if waiting >= STEP_TOKENS:
                 known, before = np.concatenate(codes), np.concatenate(features, axis=1)
-                for at in range(0, size, STEP_TOKENS):
+                for at in range(0, waiting, STEP_TOKENS):
                     model.learn(known[at:at + STEP_TOKENS], before[:, at:at + STEP_TOKENS])
-                codes, features, size = [], [], 0
-        if size:
+                codes, features, waiting = [], [], 0
+        if waiting:
             model.learn(np.concatenate(codes), np.concatenate(features, axis=1))
         for part, weights in enumerate(model.weights.reshape(-1, PART)):
             if weights.any():
@@ -255,8 +266,8 @@ def fit_weights(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
 
     schema = "part int, weights binary"
     tasks = max(TRAINING_TASKS, vocabulary.total // TASK_TOKENS)
-    weights = np.zeros((1 << bits) // PART * PART, np.float32).reshape(-1, PART)
-    for row in texts.coalesce(tasks).mapInArrow(learn, schema).groupBy("part").applyInArrow(average, schema).toLocalIterator():
+    weights = np.zeros((size // PART, PART), np.float32)
+    for row in texts.coalesce(tasks).mapInArrow(learn, schema).groupBy("part").applyInArrow(average, schema).collect():
         weights[row.part] = np.frombuffer(row.weights, np.float32)
     return weights.ravel()
 

@@ -165,7 +165,7 @@ def test_language_model_chances_add_up_to_one(spark, monkeypatch):
     texts = [" ".join(random.Random(n).choices(words, range(1, len(words) + 1), k=50)) for n in range(80)]
     counts = language_model.word_counts(table(spark, texts).select(F.col("text").cast("binary"))).cache()
     vocabulary = language_model.fit_vocabulary(counts)
-    random_weights = np.random.default_rng(1).normal(size=1 << 16).astype(np.float32)
+    random_weights = np.random.default_rng(1).normal(size=1 << vocabulary.bits).astype(np.float32)
     model, total = language_model.Model(vocabulary, random_weights), 10 ** vocabulary.unseen
     before = vocabulary.look_up([b"some", b"words", b"before"])
     ways = {r.word: r.n for r in counts.collect()}
@@ -173,7 +173,7 @@ def test_language_model_chances_add_up_to_one(spark, monkeypatch):
     for word, n in ways.items():
         codes = np.append(before, vocabulary.look_up([bytes(word)]))
         features = language_model.context_features(np.append(codes, before[-1:]))[:, 3:4]
-        _, among_rare, way, buckets = vocabulary.decisions(codes[3:], features, model.bits)
+        _, among_rare, way, buckets = vocabulary.decisions(codes[3:], features)
         chances = -np.logaddexp(0, -vocabulary.turns[way] * model.margins(way, buckets))
         if codes[3] >= 0:
             common += np.exp(chances.sum())
