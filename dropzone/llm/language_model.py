@@ -232,7 +232,8 @@ def fit_weights(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
     """Raise the likelihood of the texts by distributed gradient steps.
 
     Every task takes steps over all tokens of its share of the texts.  A weight
-    becomes the mean over the tasks that met its features.
+    becomes the mean over the tasks that met its features.  Tasks send half-precision
+    numbers: their rounding is far below what the tasks differ by.
     """
     shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
     size = 1 << vocabulary.bits
@@ -254,12 +255,12 @@ def fit_weights(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
             model.learn(np.concatenate(codes), np.concatenate(features, axis=1))
         for part, weights in enumerate(model.weights.reshape(-1, PART)):
             if weights.any():
-                yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "weights": pa.array([weights.tobytes()], pa.binary())})
+                yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "weights": pa.array([weights.astype(np.float16).tobytes()], pa.binary())})
 
     def average(found: pa.Table) -> pa.Table:
         total, tasks = np.zeros(PART, np.float32), np.zeros(PART, np.float32)
         for data in found.column("weights"):
-            weights = np.frombuffer(data.as_py(), np.float32)
+            weights = np.frombuffer(data.as_py(), np.float16)
             total += weights
             tasks += weights != 0
         return pa.table({"part": found.column("part")[:1], "weights": pa.array([(total / np.maximum(tasks, 1)).tobytes()], pa.binary())})
