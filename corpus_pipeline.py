@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dropzone.llm import credentials, decontamination, mixing, pairwise_quality, simhash
-from dropzone.llm.columns import documents
+from dropzone.llm.columns import documents, materialized
 from dropzone.operators.lookups import join_small
 from dropzone.session import fresh_folder
 from dropzone.sources.tables import read_table
 
-#: Dropped ids that are broadcast at most; more are matched by a shuffle join.
+#: Dropped rows that are broadcast at most; more are matched by a shuffle join.
 MAX_DROPPED = 1_000_000
 
 
@@ -28,12 +28,15 @@ def good_quality(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """The document with the smallest id of every group of near-duplicates.
+    """One row of every group of near-duplicates: that with the smallest id, if any has one.
 
-    Documents without an id cannot be told apart and stay.
+    Rows are told apart by a stored key, since ids may repeat or be missing.
     """
-    groups = simhash.near_duplicates(docs, shingle_words=3, max_bits=2)
-    return join_small(docs, groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti", MAX_DROPPED).select(docs.columns)
+    rows = materialized(docs.withColumn("row_key", F.monotonically_increasing_id()))
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
+    groups = simhash.near_duplicates(rows.select(order.alias("place"), "text"), "place", shingle_words=3, max_bits=2)
+    dropped = groups.where("place != component_id").select("place.row_key")
+    return join_small(rows, dropped, "row_key", "left_anti", MAX_DROPPED).select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

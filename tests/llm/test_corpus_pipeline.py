@@ -24,3 +24,11 @@ def test_stages_take_effect(spark, tmp_path):
     assert redacted.keys() == clean.keys() and redacted[77].endswith("[redacted]")
     mixed = corpus_pipeline.run(spark, str(tmp_path))
     assert mixed.columns == [*docs.columns, "copy"] and {row.doc_id for row in mixed.collect()} <= set(clean)
+
+
+def test_one_row_stays_of_each_group_whatever_its_ids(spark, tmp_path):
+    first, second, third, other = (prose(i, 90) for i in range(600, 604))
+    rows = [(1, first), (1, first), (2, first), (None, second), (None, second), (3, third), (4, other), (4, third)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    left = corpus_pipeline.one_of_each(spark, docs, str(tmp_path)).collect()
+    assert sorted(map(tuple, left), key=str) == sorted([(1, first), (None, second), (3, third), (4, other)], key=str)
