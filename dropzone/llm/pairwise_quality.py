@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dropzone.llm.columns import documents, text_function
+from dropzone.llm.columns import documents, materialized, text_function
 from dropzone.llm.labelled import fold, labelled_sample
 from dropzone.llm.wording import repeated_lines, repeated_words, word_hashes
 from dropzone.sources.tables import read_table
@@ -79,11 +79,22 @@ def fit_pairs(rows: np.ndarray, good: np.ndarray, seed: int = 1) -> PairwiseMode
 
 def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 label_col: str = "quality", sample_size: int = SAMPLE_SIZE) -> PairwiseModel:
-    """Fit the model on at most ``sample_size`` labelled documents; only their feature rows reach the driver."""
+    """Fit the weights on at most ``sample_size`` labelled documents; only their feature rows reach the driver.
+
+    The threshold comes from all labelled documents.
+    """
     measure = text_function(lambda text: features(text).tolist(), "array<double>", pa.list_(pa.float64()))
     sample = labelled_sample(docs, labels, id_col, text_col, label_col, sample_size)
     rows = sample.select("id", measure(F.col("text")).alias("features"), "label").orderBy("id", "label").collect()
-    return fit_pairs(np.array([row.features for row in rows]), np.array([row.label == 1 for row in rows]))
+    model = fit_pairs(np.array([row.features for row in rows]), np.array([row.label == 1 for row in rows]))
+    marked = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(label_col).alias("label"))
+    if model.weights.any() and marked.count() > sample_size:
+        weights = model.weights
+        margin = text_function(lambda text: float(features(text) @ weights), "double", pa.float64())
+        scored = materialized(docs.select(F.col(id_col).alias("id"), margin(F.col(text_col)).alias("margin")).join(marked, "id").select("margin", "label"))
+        bad = scored.agg(F.avg(1 - F.col("label"))).first()[0]
+        model.threshold = scored.agg(F.percentile_approx("margin", float(bad), 100_000)).first()[0]
+    return model
 
 
 def quality_score(spark: SparkSession, model: PairwiseModel, text: Column) -> Column:

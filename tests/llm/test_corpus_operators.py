@@ -221,6 +221,14 @@ def test_pairwise_quality_on_unseen_texts(spark):
     assert pairwise_quality.fit_quality(docs, labels.limit(0)).score(b"text") == 0.5
 
 
+def test_quality_threshold_covers_all_labels(spark):
+    texts = [" | ".join(prose(i, 50).split()) if i % 5 == 0 else prose(i, 50) for i in range(300)]
+    docs, labels = labelled(spark, texts, [int(i % 5 != 0) for i in range(300)], "quality")
+    model = pairwise_quality.fit_quality(docs, labels.where("doc_id is not null and quality is not null"), sample_size=30)
+    margins = sorted(float(pairwise_quality.features(t.encode()) @ model.weights) for t in texts)
+    assert margins[58] <= model.threshold <= margins[61]
+
+
 def test_toxicity_on_unseen_texts(spark):
     texts = [prose(i, 40) + (" you Idiot, " if i % 4 == 0 else " ") + prose(i + 1000, 40) for i in range(500)]
     docs, labels = labelled(spark, texts, [int(i % 4 == 0) for i in range(400)], "toxic")
