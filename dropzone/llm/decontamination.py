@@ -108,7 +108,8 @@ class PassageIndex:
                 continue
             for item, diagonal in self._bands(grams(part)):
                 passage, edits = self.points[item], int(self.edits[item])
-                low = max(0, chunk + diagonal)
+                # Characters inserted near the start put it before all shared q-grams' diagonals.
+                low = max(0, chunk + diagonal - edits)
                 window = points[low:chunk + diagonal + 2 * (edits + 1) + len(passage) + edits]
                 if found := align(passage, window, edits):
                     best.append((found[2], low + found[0], low + found[1], item))

@@ -108,6 +108,15 @@ def test_leaks_are_found_with_edits_and_clean_texts_are_not(spark):
     assert decontamination.leaked_passages(docs, benchmark.limit(0)).count() == 0
 
 
+def test_leaks_with_characters_inserted_near_the_start_are_found(spark):
+    passage = prose(16, 40)[:70]
+    edited = passage[:7] + "#" * 5 + passage[7:]
+    docs = table(spark, ["~" * before + edited for before in range(20)])
+    benchmark = spark.createDataFrame([(1, passage)], "item_id bigint, text string")
+    found = decontamination.leaked_passages(docs, benchmark).collect()
+    assert {r.doc_id for r in found} == set(range(20))
+
+
 def brute_force_repeats(texts, size=repeated_text.LENGTH):
     seen = collections.Counter(t[i:i + size] for t in texts for i in range(len(t) - size + 1))
     return [bytes(b for at, b in enumerate(t) if not any(seen[t[i:i + size]] > 1 for i in range(max(0, at - size + 1), min(at, len(t) - size) + 1))) for t in texts]
