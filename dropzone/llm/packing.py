@@ -48,18 +48,16 @@ def token_pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     byte-pair ranks, by itself or in the folder that TOKENIZER_DIR names.
     """
 
-    def cut(text: bytes) -> list[bytes]:
+    def cut(text: bytes) -> list[dict]:
         ids = _encoding(vocabulary).encode_to_numpy(text.decode("utf-8", "replace"), allowed_special="all")
         ids = np.append(ids, END_ID).astype("<u4")
-        return [ids[at:at + max_tokens].tobytes() for at in range(0, len(ids), max_tokens)]
-
-    pieces = text_function(cut, "array<binary>", pa.list_(pa.binary()))
-    cuts = docs.select(F.col(id_col), pieces(F.col(text_col)).alias("pieces"))
-    last = F.octet_length(F.element_at("pieces", -1)) / 4
-    total = ((F.size("pieces") - 1) * max_tokens + last).cast("bigint").alias("doc_tokens")
-    return (cuts.select(id_col, total, F.posexplode("pieces").alias("piece", "ids"))
-            .select(id_col, (F.col("piece").cast("bigint") * max_tokens).alias("start"),
-                    (F.octet_length("ids") / 4).cast("bigint").alias("length"), "ids", "doc_tokens"))
+        return [{"start": at, "length": len(ids[at:at + max_tokens]), "ids": ids[at:at + max_tokens].tobytes(),
+                 "doc_tokens": len(ids)} for at in range(0, len(ids), max_tokens)]
+
+    pieces = text_function(cut, "array<struct<start:bigint,length:bigint,ids:binary,doc_tokens:bigint>>", pa.list_(
+        pa.struct([("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()), ("doc_tokens", pa.int64())])))
+    # Plain inline would first filter by the array's size, and so cut every text twice.
+    return docs.select(id_col, F.inline_outer(pieces(F.col(text_col))))
 
 
 def packing_plan(counts: dict[int, int], max_tokens: int) -> list[tuple[int, tuple[int, ...]]]:
