@@ -18,11 +18,10 @@ from collections.abc import Iterator
 from functools import cache
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dropzone.llm.columns import materialized
-from dropzone.operators.ranking import positions
 
 SPACE = r"\x20\x09-\x0D"
 MESSAGES_PER_CHUNK = 4096
@@ -114,12 +113,12 @@ def settled_chunks(chunks: DataFrame) -> DataFrame:
     none = F.lit(None).cast("array<bigint>")
     guessed = chunks.withColumns({"after": F.when(F.col("last"), vector(AT_END)).otherwise(vector(GUESS)), "used": none, "before": none})
     found = materialized(_with_search(guessed))
+    if found.where("not last").isEmpty():
+        return found.drop("used", "before")
     while True:
         following = found.select(F.col("conv_id").alias("_conv"), (F.col("chunk") - 1).alias("_chunk"), F.col("before").alias("_after"))
         same = F.col("conv_id").eqNullSafe(F.col("_conv")) & (F.col("chunk") == F.col("_chunk"))
-        # A last chunk has none that follows; a conversation of one chunk is settled at once.
-        wrong = found.where("not last").join(following, same).where("after != _after")
-        if wrong.isEmpty():
+        if found.join(following, same).where("after != _after").isEmpty():
             return found.drop("used", "before")
         updated = found.join(following, same, "left").withColumn("after", F.coalesce("_after", "after"))
         found = materialized(_with_search(updated.drop("_conv", "_chunk", "_after")))
@@ -137,28 +136,48 @@ def _order() -> list[Column]:
 
 
 def _chunks(told: DataFrame, size: int) -> DataFrame:
-    """Chunks of every conversation: a letter for each message's role in ``roles`` and for its fault in ``faults``."""
+    """Every conversation's messages in order, cut into chunks of about ``size``.
+
+    ``roles`` has a letter for each message's role and ``faults`` one for its fault;
+    ``low``, ``high`` and ``turns`` are the smallest and largest turn and their number.
+    """
     blank = ~F.col("text").rlike(f"[^{SPACE}]")
     cut_off = ~F.col("text").rlike(rf"[.!?][{SPACE}]*\z")
     own = F.when(blank, "b").when(cut_off, "t").otherwise(".").alias("own")
-    lines = told.select("conv_id", "turn", "role", "digest", own).groupBy("conv_id", "turn", "role", "digest", "own").agg(
-        F.count("*").cast("int").alias("copies"))
-    lines = positions(lines, ["conv_id"], _order())
-    place = F.col("position")
-    firsts = lines.groupBy("conv_id", "role", "digest").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").select(
-        F.col("conv_id").alias("_conv"), F.col("role").alias("_role"), F.col("digest").alias("_digest"), "first")
-    seen = lines.join(firsts, F.col("conv_id").eqNullSafe(F.col("_conv")) & (F.col("role") == F.col("_role"))
+    same = ["conv_id", "role", "digest"]
+    lines = told.select(*same, "turn", own).groupBy(*same, "turn", "own").agg(F.count("*").cast("int").alias("copies"))
+    turn = F.struct(F.col("turn").isNotNull(), "turn")
+    firsts = lines.groupBy(*same).agg(F.min(turn).alias("first"), F.count("*").alias("n")).where("n > 1").select(
+        *[F.col(c).alias(f"_{c}") for c in same], "first")
+    seen = lines.join(firsts, F.col("conv_id").eqNullSafe(F.col("_conv_id")) & (F.col("role") == F.col("_role"))
                       & (F.col("digest") == F.col("_digest")), "left")
-    faults = (F.when(F.col("own") == "b", F.expr("repeat('b', copies)")).when(place > F.col("first"), F.expr("repeat('d', copies)"))
+    faults = (F.when(F.col("own") == "b", F.expr("repeat('b', copies)")).when(turn > F.col("first"), F.expr("repeat('d', copies)"))
               .otherwise(F.concat("own", F.expr("repeat('d', copies - 1)"))))
     initial = F.when(F.substring("role", 1, 1).isin("s", "u", "a"), F.substring("role", 1, 1)).otherwise("-")
-    rows = F.array_sort(F.collect_list(F.struct("position", initial.alias("initial"), "copies", faults.alias("faults"))))
-    grouped = seen.groupBy("conv_id", F.floor(place / size).alias("chunk")).agg(rows.alias("rows"))
-    ends = grouped.groupBy(F.col("conv_id").alias("_conv")).agg(F.max("chunk").alias("_last"))
-    return grouped.join(ends, F.col("conv_id").eqNullSafe(F.col("_conv"))).select(
-        "conv_id", "chunk", (F.col("chunk") == F.col("_last")).alias("last"),
-        F.array_join(F.transform("rows", lambda r: F.repeat(r["initial"], r["copies"])), "").alias("roles"),
-        F.array_join(F.transform("rows", lambda r: r["faults"]), "").alias("faults"))
+    ordered = (seen.select(*same, "turn", F.repeat(initial, F.col("copies")).alias("roles"), faults.alias("faults"))
+               .repartitionByRange("conv_id", *_order()).sortWithinPartitions("conv_id", *_order())
+               .select("conv_id", F.spark_partition_id().alias("part"), "turn", "roles", "faults"))
+    schema = f"conv_id {told.schema['conv_id'].dataType.simpleString()}, part int, piece int, roles string, faults string, low bigint, high bigint, turns bigint"
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        piece = 0
+        for batch in batches:
+            conv_ids, parts, turns, roles, faults = (column.to_pylist() for column in batch.columns)
+            starts = [i for i, conv in enumerate(conv_ids) if i % size == 0 or conv != conv_ids[i - 1]]
+            rows = []
+            for start, end in zip(starts, starts[1:] + [len(conv_ids)]):
+                known = {turn for turn in turns[start:end] if turn is not None}
+                rows.append((conv_ids[start], parts[start], piece, "".join(roles[start:end]), "".join(faults[start:end]),
+                             min(known, default=None), max(known, default=None), len(known)))
+                piece += 1
+            types = (batch.schema.field(0).type, pa.int32(), pa.int32(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int64())
+            if rows:
+                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)],
+                                      ["conv_id", "part", "piece", "roles", "faults", "low", "high", "turns"])
+
+    chain = Window.partitionBy("conv_id").orderBy("part", "piece")
+    return ordered.mapInArrow(cut, schema).select("*", (F.row_number().over(chain) - 1).alias("chunk"),
+                                                  F.lead("piece").over(chain).isNull().alias("last")).drop("part", "piece")
 
 
 def repair_plans(told: DataFrame, chunk_size: int = MESSAGES_PER_CHUNK) -> DataFrame:
@@ -176,7 +195,6 @@ def repair_plans(told: DataFrame, chunk_size: int = MESSAGES_PER_CHUNK) -> DataF
     The audit is the only thing that grows with a conversation in one task, by a few
     letters for every message.
     """
-    turns = told.groupBy("conv_id").agg(F.coalesce(F.max("turn") - F.min("turn") + 1 - F.countDistinct("turn"), F.lit(0)).alias("gaps"))
     chunks = settled_chunks(_chunks(told, chunk_size))
     part = "struct<audit:string,cost:bigint,state:int>"
     arrow_part = pa.struct([("audit", pa.string()), ("cost", pa.int64()), ("state", pa.int32())])
@@ -191,7 +209,11 @@ def repair_plans(told: DataFrame, chunk_size: int = MESSAGES_PER_CHUNK) -> DataF
         plans = []
         for chunks in conversations.to_pylist():
             audit, cost, state, illegal, last = [], 0, 0, 0, ""
+            low, high, turns = None, None, 0
             for chunk in chunks:
+                if chunk["turns"]:
+                    turns += chunk["turns"] - (chunk["low"] == high)
+                    low, high = chunk["low"] if low is None else low, chunk["high"]
                 step = chunk["traces"][state]
                 audit.append(step["audit"])
                 cost, state = cost + step["cost"], step["state"]
@@ -199,93 +221,81 @@ def repair_plans(told: DataFrame, chunk_size: int = MESSAGES_PER_CHUNK) -> DataF
                 illegal += sum(a + b not in LEGAL_PAIRS for a, b in zip(roles, roles[1:]))
                 last = roles[-1]
             audit.append(INSERT * (AT_END[state] // COSTS[INSERT]))
-            plans.append({"illegal": illegal, "cost": cost + AT_END[state], "audit": "".join(audit)})
-        return pa.array(plans, pa.struct([("illegal", pa.int64()), ("cost", pa.int64()), ("audit", pa.string())]))
+            gaps = high - low + 1 - turns if turns else 0
+            plans.append({"gaps": gaps, "illegal": illegal, "cost": cost + AT_END[state], "audit": "".join(audit)})
+        return pa.array(plans, pa.struct([("gaps", pa.int64()), ("illegal", pa.int64()), ("cost", pa.int64()), ("audit", pa.string())]))
 
     trace_chunk = F.arrow_udf(trace, f"array<{part}>")
-    stitched = F.arrow_udf(stitch, "struct<illegal:bigint,cost:bigint,audit:string>")
+    stitched = F.arrow_udf(stitch, "struct<gaps:bigint,illegal:bigint,cost:bigint,audit:string>")
     traced = chunks.withColumn("traces", trace_chunk("chunk", "roles", "faults", "after"))
     counted = {name: F.sum(F.regexp_count("faults", F.lit(letter))).cast("bigint").alias(name)
                for name, letter in (("blank", "b"), ("duplicate", "d"), ("truncated", "t"))}
-    plans = traced.groupBy("conv_id").agg(
-        *counted.values(), F.array_sort(F.collect_list(F.struct("chunk", "roles", "traces"))).alias("chunks")
-    ).select(F.col("conv_id").alias("_conv"), *counted, stitched("chunks").alias("plan"))
-    return turns.join(plans, F.col("conv_id").eqNullSafe(F.col("_conv"))).select("conv_id", "gaps", *counted, "plan.*")
+    parts = F.array_sort(F.collect_list(F.struct("chunk", "roles", "low", "high", "turns", "traces")))
+    plans = traced.groupBy("conv_id").agg(*counted.values(), parts.alias("chunks"))
+    return plans.select("conv_id", *counted, stitched("chunks").alias("plan")).select(
+        "conv_id", "plan.gaps", *counted, "plan.illegal", "plan.cost", "plan.audit")
+
+
+def _in_order(told: DataFrame, plans: DataFrame) -> DataFrame:
+    """Every conversation in one partition: its audit first, then its messages in order."""
+    steps = told.withColumn("audit", F.lit(None).cast("string")).unionByName(plans.select("conv_id", "audit"), allowMissingColumns=True)
+    return steps.repartition("conv_id").sortWithinPartitions("conv_id", F.col("audit").isNull(), *_order()).select(
+        "conv_id", "audit", "role", "text")
+
+
+def _repair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Carry out the audits on the messages that follow them."""
+    conv, edits, left, state, position = None, iter(""), 0, 0, 0
+    for batch in batches:
+        out: list[tuple] = []
+        for next_conv, audit, role, text in zip(*(column.to_pylist() for column in batch.columns)):
+            if audit is not None:
+                # Messages added at the very end have no message to wait for.
+                conv, edits, left, state, position = next_conv, iter(audit), len(audit.rstrip(INSERT)), 0, 0
+                continue
+            for edit in edits:
+                left -= 1
+                if edit != DELETE:
+                    state = KEPT[state, role[0]] if edit == KEEP else ADDED[state]
+                    out.append((conv, position, role if edit == KEEP else ROLES[state], "" if edit == INSERT else text))
+                    position += 1
+                if edit != INSERT and left:
+                    break
+        types = (batch.schema.field(0).type, pa.int64(), pa.string(), pa.string())
+        columns = zip(*out) if out else ([], [], [], [])
+        yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], ["conv_id", "position", "role", "text"])
+
+
+def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """SHA-256 of the ``role:text`` lines of repaired conversations that follow each other."""
+    conv, running, kind = None, None, None
+    for batch in batches:
+        done, kind = [], batch.schema.field(0).type
+        for next_conv, position, role, text in zip(*(column.to_pylist() for column in batch.columns)):
+            if position == 0:
+                done += [(conv, running.hexdigest())] if running else []
+                conv, running = next_conv, hashlib.sha256()
+            running.update(f"{chr(10) if position else ''}{role}:{text}".encode())
+        yield pa.record_batch([pa.array([c for c, _ in done], kind), pa.array([d for _, d in done], pa.string())], ["_conv", "sha256"])
+    if running:
+        yield pa.record_batch([pa.array([conv], kind), pa.array([running.hexdigest()])], ["_conv", "sha256"])
 
 
 def repaired_messages(told: DataFrame, plans: DataFrame) -> DataFrame:
     """The messages of the repaired conversations: conv_id, ``position`` from 0, role and text.
 
-    Every conversation streams through one task in order, its plan first, and leaves
-    it in order; no more than a batch of texts is held.
+    Every conversation streams through one task in order; no more than a batch of
+    texts is held.
     """
     conv_type = told.schema["conv_id"].dataType.simpleString()
-    steps = told.withColumn("audit", F.lit(None).cast("string")).unionByName(plans.select("conv_id", "audit"), allowMissingColumns=True)
-    ordered = steps.repartition("conv_id").sortWithinPartitions("conv_id", F.col("audit").isNull(), *_order()).select(
-        "conv_id", "audit", "role", "text")
-
-    def repair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        conv, edits, state, position = None, iter(""), 0, 0
-        for batch in batches:
-            out = []
-
-            def say(role: str, text: str) -> None:
-                nonlocal position
-                out.append((conv, position, role, text))
-                position += 1
-
-            for next_conv, audit, role, text in zip(*(column.to_pylist() for column in batch.columns)):
-                if audit is not None:
-                    conv, edits, state, position = next_conv, iter(audit), 0, 0
-                    # Messages added at the very end have no message to wait for.
-                    trailing = len(audit) - len(audit.rstrip(INSERT))
-                    left = len(audit) - trailing
-                    continue
-                for edit in edits:
-                    left -= 1
-                    if edit == KEEP:
-                        state = KEPT[state, role[0]]
-                        say(role, text)
-                    elif edit != DELETE:
-                        state = ADDED[state]
-                        say(ROLES[state], text if edit == REROLE else "")
-                    if edit != INSERT:
-                        break
-                if not left:
-                    for _ in edits:
-                        state = ADDED[state]
-                        say(ROLES[state], "")
-            columns = zip(*out) if out else ([], [], [], [])
-            types = (batch.schema.field(0).type, pa.int64(), pa.string(), pa.string())
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], ["conv_id", "position", "role", "text"])
-
-    return ordered.mapInArrow(repair, f"conv_id {conv_type}, position bigint, role string, text string")
-
-
-def conversation_digests(repaired: DataFrame) -> DataFrame:
-    """SHA-256 of every conversation's ``role:text`` lines, for rows in the order ``repaired_messages`` leaves them."""
-    conv_type = repaired.schema["conv_id"].dataType.simpleString()
-
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        conv, running, kind = None, None, None
-        for batch in batches:
-            done, kind = [], batch.schema.field(0).type
-            for next_conv, position, role, text in zip(*(column.to_pylist() for column in batch.columns)):
-                if position == 0:
-                    done += [(conv, running.hexdigest())] if running else []
-                    conv, running = next_conv, hashlib.sha256()
-                running.update(f"{chr(10) if position else ''}{role}:{text}".encode())
-            yield pa.record_batch([pa.array([c for c, _ in done], kind), pa.array([d for _, d in done], pa.string())], ["conv_id", "sha256"])
-        if running:
-            yield pa.record_batch([pa.array([conv], kind), pa.array([running.hexdigest()])], ["conv_id", "sha256"])
-
-    return repaired.select("conv_id", "position", "role", "text").mapInArrow(digest, f"conv_id {conv_type}, sha256 string")
+    return _in_order(told, plans).mapInArrow(_repair, f"conv_id {conv_type}, position bigint, role string, text string")
 
 
 def conversation_repairs(conversations: DataFrame, chunk_size: int = MESSAGES_PER_CHUNK) -> DataFrame:
     """``repair_plans`` with ``repaired_sha256``, a digest of the repaired conversation (of nothing, if none is left)."""
     told = messages(conversations)
     plans = materialized(repair_plans(told, chunk_size))
-    digests = conversation_digests(repaired_messages(told, plans)).withColumnRenamed("conv_id", "_conv")
+    conv_type = told.schema["conv_id"].dataType.simpleString()
+    digests = _in_order(told, plans).mapInArrow(lambda rows: _digest(_repair(rows)), f"_conv {conv_type}, sha256 string")
     return plans.join(digests, F.col("conv_id").eqNullSafe(F.col("_conv")), "left").select(
         *plans.columns, F.coalesce("sha256", F.sha2(F.lit(b""), 256)).alias("repaired_sha256"))
