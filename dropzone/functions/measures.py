@@ -81,6 +81,12 @@ def area_bin(x: Column | str, y: Column | str, extent: Column | str, grid: Colum
     return F.when(on_map, (F.floor(y / cell) * grid + F.floor(x / cell) + 1).cast("int"))
 
 
+def area_number(label: Column | str) -> Column:
+    """Number of an area label: exactly ``Bin 7`` gives 7; anything else, a final line break included, gives null."""
+    c = _col(label)
+    return F.when(c.rlike(r"^Bin [1-9][0-9]*\z"), F.substr(c, F.lit(5)).try_cast("int"))
+
+
 def bearing_degrees(kx: Column | str, ky: Column | str, vx: Column | str, vy: Column | str) -> Column:
     """Direction from killer to victim in degrees, counter-clockwise from +x, in [0, 360).
 

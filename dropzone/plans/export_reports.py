@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dropzone.functions.measures import angle_label_from_text
+from dropzone.functions.measures import angle_label_from_text, area_number
 from dropzone.operators.histograms import count_by, grid_rows
 from dropzone.operators.lookups import with_category
 from dropzone.sources import export as ex
@@ -46,8 +46,7 @@ def vantage_angle_counts(spark: SparkSession, base: str) -> DataFrame:
 def risk_area_grid(spark: SparkSession, base: str) -> DataFrame:
     """The 64 area counts laid out as the 8x8 map heat grid, bottom line first."""
     counts = area_counts(tables.death_export(spark, base))
-    valid = counts.where(F.col("area_bin").rlike(r"^Bin [1-9][0-9]*$")).select(
-        F.regexp_extract("area_bin", r"([0-9]+)$", 1).try_cast("int").alias("bin"), "death_count")
+    valid = counts.select(area_number("area_bin").alias("bin"), "death_count").where("bin IS NOT NULL")
     # Top line first, as the map is drawn (the bottom line holds bins 1-8).
     return grid_rows(valid, "bin", "death_count", n=8).orderBy(F.col("grid_row").desc())
 
@@ -75,11 +74,6 @@ def export_weapon_category_counts(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- batch jobs
 
 
-def _bin_number():
-    return F.when(F.col("area_bin").rlike(r"^Bin [1-9][0-9]*$"),
-                  F.regexp_extract("area_bin", r"([0-9]+)$", 1).try_cast("int"))
-
-
 def run_risk_area_job(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Count deaths per area label of export lines and write the raw and report files.
 
@@ -93,7 +87,7 @@ def run_risk_area_job(spark: SparkSession, input_path: str, output_path: str) ->
     try:
         write_counts_text(counts, "area_bin", "death_count", os.path.join(output_path, "raw"))
         write_report_csv(counts, ("AREA BIN", "DEATH COUNT"), "area_bin", "death_count",
-                         _bin_number(), os.path.join(output_path, "report"))
+                         area_number("area_bin"), os.path.join(output_path, "report"))
     finally:
         counts.unpersist()
     return spark.read.option("sep", "\t").schema("area_bin string, death_count long").csv(

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dropzone.functions.measures import NUMBER_PATTERN
+from dropzone.functions.measures import NUMBER_PATTERN, area_number
 from dropzone.operators.lookups import join_small
 
 # Field names of the export, in file order (zero-based positions 0 to 14).
@@ -119,7 +119,7 @@ def parsed_fields(export: DataFrame) -> DataFrame:
         elif name in DOUBLE_FIELDS:
             value = _number(text)
         elif name == "area_bin":
-            value = F.when(text.rlike(r"^Bin [1-9][0-9]*\z"), F.regexp_extract(text, r"([0-9]+)$", 1).try_cast("int"))
+            value = area_number(text)
         else:
             value = text
         cols.append(value.alias(name))
