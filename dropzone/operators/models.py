@@ -11,7 +11,7 @@ import logging
 import math
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, NaiveBayes, RandomForestClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import VectorAssembler, VectorIndexer
@@ -130,6 +130,20 @@ def fit_tier_probabilities(train: DataFrame, features: list[str]):
     return Pipeline(stages=[assembler, clf]).fit(train)
 
 
+def placement_candidates(features: list[str]) -> dict[str, Pipeline]:
+    """Models to choose from for the tier (column ``label``), by name."""
+    logistic = {f"logistic_{reg}": LogisticRegression(maxIter=10, regParam=reg, elasticNetParam=0.8, family="multinomial")
+                for reg in (0.3, 0.03, 0.003)}
+    models = {**logistic, "naive_bayes": NaiveBayes(smoothing=1.0), "trees": RandomForestClassifier(numTrees=20, maxDepth=6, seed=1)}
+    return {name: Pipeline(stages=[VectorAssembler(inputCols=features, outputCol="features"), model]) for name, model in models.items()}
+
+
+def fit_binary(train: DataFrame, features: list[str]):
+    """Fit a lightly regularised logistic regression of ``label`` (0 or 1) on the features."""
+    assembler = VectorAssembler(inputCols=features, outputCol="features")
+    return Pipeline(stages=[assembler, LogisticRegression(regParam=0.001)]).fit(train)
+
+
 def naive_bayes_tier(train: DataFrame, features: list[str], tiers: int = 3) -> Column:
     """Multinomial naive Bayes fitted on ``train`` (label column ``label``), as the predicted tier of a row.
 

@@ -208,13 +208,30 @@ def uncatalogued_causes(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_players_per_day(spark: SparkSession, base: str, rsd: float = 0.02) -> DataFrame:
     """Estimated distinct players per day (HyperLogLog++, relative standard error ``rsd``)."""
-    feed = tables.kill_log(spark, base)
-    names = feed.select(F.to_date("event_time").alias("event_date"),
-                        F.explode(F.array("killer_name", "victim_name")).alias("name"))
-    names = names.where(F.col("name").isNotNull() & (F.col("name") != BOT_NAME))
+    # Bots become nulls, which are not counted, so a day with nobody else keeps its row.
+    names = tables.kill_log(spark, base).select(
+        F.to_date("event_time").alias("event_date"), F.explode(F.array("killer_name", "victim_name")).alias("name")
+    ).withColumn("name", F.nullif("name", F.lit(BOT_NAME)))
     return names.groupBy("event_date").agg(F.approx_count_distinct("name", rsd).cast("double").alias("players_estimate"))
 
 
+def activity_cube(spark: SparkSession, base: str) -> DataFrame:
+    """Deaths, killers and matches by map, weapon category and five-minute phase, with every subtotal.
+
+    ``by_map``, ``by_category`` and ``by_phase`` tell a total (false) from a value that
+    is missing in the feed (true, and null).
+    """
+    codes = tables.weapon_catalog(spark, base).groupBy("weapon_code").agg(F.min("category").alias("category"))
+    ev = events(spark, base, ["map", "killed_by", "time", "killer_name", "match_id"])
+    dims = ["map", "category", "phase"]
+    # Rows are counted together before the cube copies them to all eight groupings.
+    counted = with_category(ev, codes).groupBy("map", "category", phase("time").alias("phase"), "killer_name", "match_id").count()
+    return counted.cube(*dims).agg(
+        *[(F.grouping(d) == 0).alias(f"by_{d}") for d in dims], F.sum("count").alias("deaths"),
+        F.countDistinct("killer_name").alias("killers"), F.countDistinct("match_id").alias("matches")
+    ).select(*[f"by_{d}" for d in dims], *dims, "deaths", "killers", "matches")
+
+
 def frequent_killers_approx(spark: SparkSession, base: str, support: float = 0.001) -> DataFrame:
     """Killers with at least ``support`` of all kills, by a mergeable small-memory summary."""
     ev = events(spark, base, ["killer_name"]).where(F.col("killer_name").isNotNull())

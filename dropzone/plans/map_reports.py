@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dropzone.functions.measures import bearing_degrees, distance_cm, distance_m, phase, whole_degree
+from dropzone.functions.measures import area_number, bearing_degrees, distance_cm, distance_m, phase, whole_degree
 from dropzone.operators.histograms import count_by, grid_rows, with_share
 from dropzone.operators.lookups import with_area, with_category, with_extent
+from dropzone.operators.zones import connected_zones
 from dropzone.plans.feed_reports import events
 from dropzone.sources import export as ex
 from dropzone.sources import tables
@@ -132,8 +133,7 @@ def area_share_comparison(spark: SparkSession, base: str) -> DataFrame:
     """Share of deaths per area: enriched export labels against live-feed victim positions."""
     lines = ex.data_lines(tables.death_export(spark, base)).select(
         ex.field(ex.split_fields("line"), ex.AREA_FIELD).alias("label"))
-    exp = lines.where(F.col("label").rlike(r"^Bin [1-9][0-9]*$")).select(
-        F.regexp_extract("label", r"([0-9]+)$", 1).try_cast("int").alias("area_bin"))
+    exp = lines.select(area_number("label").alias("area_bin"))
     exp = count_by(exp.where(F.col("area_bin").between(1, 64)), ["area_bin"], "export_deaths")
     feed = count_by(_victim_areas(spark, base).where(F.col("area_bin").isNotNull()), ["area_bin"], "feed_deaths")
     areas = spark.range(1, 65).select(F.col("id").cast("int").alias("area_bin"))
@@ -149,6 +149,25 @@ def area_share_comparison(spark: SparkSession, base: str) -> DataFrame:
     return out.withColumn("share_gap", F.col("export_share") - F.col("feed_share"))
 
 
+def death_clusters(spark: SparkSession, base: str, cell_m: int = 100, times_average: float = 3.0) -> DataFrame:
+    """Danger zones: connected patches of 100-metre cells with at least three times the map's average deaths."""
+    side = F.lit(cell_m * 100)
+    ev = with_extent(events(spark, base, ["map", "victim_position_x", "victim_position_y"]), tables.arena_maps(spark, base))
+    x, y = F.col("victim_position_x"), F.col("victim_position_y")
+    on_map = (x >= 0) & (y >= 0) & (x < F.col("extent_cm")) & (y < F.col("extent_cm")) & ~((x == 0) & (y == 0))
+    cells = ev.where(on_map).groupBy(
+        "map", "extent_cm", F.floor(y / side).cast("int").alias("row"), F.floor(x / side).cast("int").alias("column")).agg(
+        F.count("*").alias("deaths"), F.sum(x).alias("sum_x"), F.sum(y).alias("sum_y"))
+    # From here on there is one row per cell, and a map has a fixed number of those.
+    totals = cells.groupBy("map").agg(F.sum("deaths").alias("map_deaths"))
+    average = F.col("map_deaths") / F.pow(F.col("extent_cm") / side, 2)
+    dense = cells.join(totals, "map").where(F.col("deaths") >= times_average * average)
+    return connected_zones(dense, ["map"]).groupBy("map", "first_row", "first_column").agg(
+        F.count("*").alias("cells"), F.sum("deaths").alias("deaths"),
+        (F.sum("deaths") / F.first("map_deaths")).alias("death_share"),
+        (F.sum("sum_x") / F.sum("deaths")).alias("centre_x"), (F.sum("sum_y") / F.sum("deaths")).alias("centre_y"))
+
+
 def death_enrichment(spark: SparkSession, base: str) -> DataFrame:
     """Every death with its kill angle (degrees), the victim's map area and the kill distance (cm)."""
     stored = [c for c in ex.EXPORT_FIELDS if c not in ("vantage_angle", "area_bin", "kill_distance")]

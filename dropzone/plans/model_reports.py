@@ -4,17 +4,18 @@ from __future__ import annotations
 
 import logging
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from dropzone.functions.measures import measure
 from dropzone.operators import models as m
 from dropzone.operators.histograms import count_by
-from dropzone.session import fresh_folder
+from dropzone.session import checkpoint_root, fresh_folder
 from dropzone.sources import stats as st
 from dropzone.sources import tables
 
@@ -147,8 +148,12 @@ def train_placement_model(raw: DataFrame, folder: str) -> None:
         model = m.fit_tier_probabilities(df.withColumn("label", m.tier("team_placement", cuts).cast("double")), m.NO_LEAK_FEATURES)
     finally:
         df.unpersist()
+    _save_placement_model(model, cuts, folder)
+
+
+def _save_placement_model(model: PipelineModel, cuts: list[float], folder: str) -> None:
     model.save(os.path.join(folder, "model"))
-    raw.sparkSession.createDataFrame([(i + 1, cut) for i, cut in enumerate(cuts)], "tier int, lowest_placement double").write.parquet(
+    SparkSession.active().createDataFrame([(i + 1, cut) for i, cut in enumerate(cuts)], "tier int, lowest_placement double").write.parquet(
         os.path.join(folder, "tiers"))
 
 
@@ -169,18 +174,100 @@ def placement_batch_scoring(spark: SparkSession, base: str, train: str = "agg_sh
     return score_placements(raw.where(F.col("source_file") == score), folder)
 
 
+def select_placement_model(raw: DataFrame, folder: str, folds: int = 3) -> DataFrame:
+    """Compare placement models on the same folds of whole matches; train the best on all rows and save it.
+
+    The saved folder can be used by :func:`score_placements`.  Returns one row per
+    candidate and fold; ``chosen`` marks the one with the highest mean accuracy.
+    """
+    numbers = raw.select("match_id", *[measure(c).alias(c) for c in m.PLACEMENT_FEATURES])
+    usable = numbers.where(st.usable(numbers, m.PLACEMENT_FEATURES))
+    cuts = m.approx_tertiles(usable, "team_placement")
+    rows = usable.select("player_dmg", "player_survive_time", m.tier("team_placement", cuts).cast("double").alias("label"),
+                         (F.pmod(F.xxhash64("match_id"), F.lit(folds)) + 1).cast("int").alias("fold"))
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        sizes = {r["fold"]: r["count"] for r in rows.groupBy("fold").count().collect()}
+        candidates = m.placement_candidates(m.NO_LEAK_FEATURES)
+
+        def score(task: tuple[str, int]) -> tuple[str, int, int, int, float]:
+            name, fold = task
+            model = candidates[name].fit(rows.where(F.col("fold") != fold))
+            hit = (F.col("prediction") == F.col("label")).cast("double")
+            accuracy = model.transform(rows.where(F.col("fold") == fold)).agg(F.avg(hit)).first()[0]
+            return name, fold, sum(sizes.values()) - sizes[fold], sizes[fold], accuracy
+
+        # The fits are independent: submit them as concurrent Spark jobs.
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            scores = list(pool.map(score, [(name, fold) for name in candidates for fold in sorted(sizes)]))
+        total = {name: sum(s[4] for s in scores if s[0] == name) for name in candidates}
+        chosen = min(candidates, key=lambda name: (-total[name], name))
+        if scores:
+            _save_placement_model(candidates[chosen].fit(rows), cuts, folder)
+    finally:
+        rows.unpersist()
+    return raw.sparkSession.createDataFrame(
+        [(*s, s[0] == chosen) for s in scores], "candidate string, fold int, n_train bigint, n_test bigint, accuracy double, chosen boolean")
+
+
+def placement_model_selection(spark: SparkSession, base: str) -> DataFrame:
+    """Five placement models compared by cross-validation; the best is trained on all rows and kept."""
+    return select_placement_model(tables.match_player_stats(spark, base), fresh_folder(spark, "placement-selection"))
+
+
+def teams_alive(spark: SparkSession, base: str, after_s: float = 600.0) -> DataFrame:
+    """Teams with a living member at a moment of the match, with what is known of them by then, and whether they won."""
+    log = tables.kill_log(spark, base)
+    members = st.distinct_rows(tables.match_player_stats(spark, base)).select(
+        "match_id", measure("team_id").alias("team_id"), "player_name", (measure("player_survive_time") >= after_s).alias("alive"),
+        (measure("team_placement") == 1).alias("first")).where("team_id IS NOT NULL")
+    teams = members.join(log.select("match_id").distinct(), "match_id", "left_semi").groupBy("match_id", "team_id").agg(
+        F.count_if("alive").alias("members_alive"), F.coalesce(F.bool_or("first"), F.lit(False)).alias("won")).where("members_alive > 0")
+    early = log.where((F.col("time") <= after_s) & F.col("killer_name").isNotNull()).select(
+        "match_id", F.col("killer_name").alias("player_name"), "event_id")
+    kills = early.join(members.select("match_id", "player_name", "team_id").distinct(), ["match_id", "player_name"]).groupBy(
+        "match_id", "team_id").agg(F.countDistinct("event_id").alias("kills_so_far"))
+    return teams.join(kills, ["match_id", "team_id"], "left").select(
+        "match_id", "team_id", "members_alive", F.count("*").over(Window.partitionBy("match_id")).alias("teams_alive"),
+        F.coalesce("kills_so_far", F.lit(0)).alias("kills_so_far"), "won")
+
+
+def win_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Each surviving team's chance to win, ten minutes into the match, from what was known by then.
+
+    Three matches in ten are held out from the fit.  The chances of a match's teams add
+    up to 1; without matches to learn from they are equal.
+    """
+    checkpoint_root(spark)
+    teams = teams_alive(spark, base).withColumn("held_out", F.pmod(F.xxhash64("match_id"), F.lit(10)) >= 7).checkpoint()
+    known = ["members_alive", "teams_alive", "kills_so_far"]
+    train = teams.where("NOT held_out").withColumn("label", F.col("won").cast("double"))
+    if train.select("label").distinct().count() == 2:
+        scored = m.fit_binary(train, known).transform(teams).withColumn("odds", vector_to_array("probability")[1])
+    else:
+        scored = teams.withColumn("odds", F.lit(1.0))
+    return scored.select("match_id", "team_id", *known, "won", "held_out",
+                         (F.col("odds") / F.sum("odds").over(Window.partitionBy("match_id"))).alias("win_probability"))
+
+
 # ------------------------------------------------------------------ play styles
 
 
 def _style_rows(raw: DataFrame) -> DataFrame:
+    """Stats rows with their features as numbers, parsed once and stored for the passes of fit and report."""
     df = raw.select("match_id", "player_name", st.mode_key().alias("match_mode"),
                     *[measure(c).alias(c) for c in st.STYLE_FEATURES])
-    return df.withColumn("_usable", st.usable(df, st.STYLE_FEATURES))
+    checkpoint_root(raw.sparkSession)
+    return df.withColumn("_usable", st.usable(df, st.STYLE_FEATURES)).checkpoint()
 
 
 def train_play_styles(raw: DataFrame, k: int = 4) -> PipelineModel:
     """Fit the play-style model on all usable stats rows; save it to share one fit between reports."""
-    kept = _style_rows(raw).where("_usable").select(st.STYLE_FEATURES)
+    return _fit_style_rows(_style_rows(raw), k)
+
+
+def _fit_style_rows(rows: DataFrame, k: int) -> PipelineModel:
+    kept = rows.where("_usable").select(st.STYLE_FEATURES)
     _, indexer = m.style_features(kept, st.STYLE_FEATURES)
     cached = indexer.transform(m.spread(kept)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -195,10 +282,9 @@ def fit_play_styles(spark: SparkSession, base: str, k: int = 4):
     The session setting ``dropzone.styles.model`` can name the folder of a saved
     model (:func:`train_play_styles`), which is then used instead of a new fit.
     """
-    raw = tables.match_player_stats(spark, base)
+    rows = _style_rows(tables.match_player_stats(spark, base))
     saved = spark.conf.get(STYLE_MODEL_CONF, None)
-    model = PipelineModel.load(saved) if saved else train_play_styles(raw, k)
-    rows = _style_rows(raw)
+    model = PipelineModel.load(saved) if saved else _fit_style_rows(rows, k)
     return model.transform(rows.where("_usable").drop("_usable")), m.numbered_clusters(model.stages[-1]), rows
 
 
@@ -248,12 +334,10 @@ def play_style_profiles(spark: SparkSession, base: str) -> DataFrame:
 
 def play_style_elbow(spark: SparkSession, base: str, ks: range = range(2, 9)) -> DataFrame:
     """Within-cluster sum of squared distances of the play-style k-means for each k."""
-    rows = _style_rows(tables.match_player_stats(spark, base)).where("_usable").drop("_usable")
-    featured, _ = m.style_features(m.spread(rows.select(st.STYLE_FEATURES)), st.STYLE_FEATURES)
-    featured = featured.select("features").persist(StorageLevel.MEMORY_AND_DISK)
+    kept = _style_rows(tables.match_player_stats(spark, base)).where("_usable").select(st.STYLE_FEATURES)
+    _, indexer = m.style_features(kept, st.STYLE_FEATURES)
+    featured = indexer.transform(m.spread(kept)).select("features").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        from concurrent.futures import ThreadPoolExecutor
-
         from pyspark.ml.clustering import KMeans
 
         def cost(k):

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dropzone.functions.measures import cause_key
 from dropzone.operators.patterns import mine, tagged_basket
 from dropzone.plans.feed_reports import events
+from dropzone.session import checkpoint_root
 from dropzone.sources import tables
 
 
@@ -96,3 +98,23 @@ def match_cause_rules(spark: SparkSession, base: str) -> DataFrame:
     confidence = F.col("freq") / F.col("n")
     return rules.where(confidence >= 0.3).select(F.array("a").alias("antecedent"), "consequent", "freq", confidence.alias("confidence"),
                                                  (confidence / (F.col("n_consequent") / F.lit(total))).alias("lift"))
+
+
+def weapon_progressions(spark: SparkSession, base: str, min_support: float = 0.01) -> DataFrame:
+    """The orders in which killers move from weapon to weapon within a match, at 1 % support.
+
+    A killer's match is one history.  It contains a progression if kills with these
+    causes follow each other strictly in time; kills between them don't matter.
+    """
+    kills = tables.kill_log(spark, base).where("killer_name IS NOT NULL AND killed_by IS NOT NULL")
+    # Kills at one instant have no order: their causes form one step of the history.
+    steps = kills.groupBy("match_id", "killer_name", "time").agg(F.collect_set(cause_key("killed_by")).alias("causes"))
+    ordered = F.array_sort(F.collect_list(F.struct("time", "causes")))
+    checkpoint_root(spark)
+    histories = steps.groupBy("match_id", "killer_name").agg(ordered.alias("steps")).select(
+        F.transform("steps", lambda step: step["causes"]).alias("sequence")).checkpoint()
+    miner = PrefixSpan(minSupport=min_support, maxPatternLength=2**31 - 1)
+    found = miner.findFrequentSequentialPatterns(histories)
+    single = F.forall("sequence", lambda causes: F.size(causes) == 1)
+    return found.where((F.size("sequence") > 1) & single).select(
+        F.flatten("sequence").alias("causes"), "freq", (F.col("freq") / F.lit(histories.count())).alias("support"))

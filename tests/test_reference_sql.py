@@ -1,6 +1,10 @@
 """Every report with reference SQL returns the same rows in Spark and in DuckDB."""
 
+import os
+
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 import compare
 from dropzone.plans import (export_reports, feed_reports, map_reports, model_reports, pattern_reports, player_reports,
@@ -32,20 +36,26 @@ def test_report_matches_reference_sql(spark, sf001, con, name):
     assert got == want, compare.diff(got, want)
 
 
-# Reports that do not depend on which of several same-instant deliveries is kept
-# also match on the small copy with nulls, repeated rows and repeated keys.  (When
-# deliveries of one event share the earliest instant but differ, any one of them
-# may be kept; the SQL and the plans may keep different ones.)
-ODD_SAFE = [n for n in reference_names() if n not in {
-    "death_enrichment", "environment_death_share", "feed_kill_death_ratio", "kill_log_ingest", "kill_streaks",
-    "kill_angle_by_weapon_category", "kill_angle_histogram", "kill_distance_histogram", "position_anomaly_report",
-    "match_kill_reconciliation", "match_summary", "top_killers", "uncatalogued_causes",
-    "weapon_category_share_by_map", "weapon_efficiency", "weapon_range_profile", "loadout_itemsets", "loadout_rules"}]
+@pytest.fixture(scope="module")
+def settled_odd(spark, odd, tmp_path_factory):
+    """The small copy with nulls, repeated rows and repeated keys, with one reading of every delivery.
+
+    Where deliveries of one event share an instant but differ, any of them may be kept, so
+    plans and SQL could choose different ones.  Only the copies of the first stay here.
+    """
+    folder = tmp_path_factory.mktemp("odd")
+    for name in os.listdir(odd):
+        if name != "kill_log.parquet":
+            os.symlink(os.path.join(odd, name), folder / name)
+    feed = spark.read.parquet(os.path.join(odd, "kill_log.parquet"))
+    first = Window.partitionBy("event_id", "ingested_at").orderBy(F.struct(*feed.columns))
+    feed.withColumn("reading", F.rank().over(first)).where("reading = 1").drop("reading").write.parquet(str(folder / "kill_log.parquet"))
+    return str(folder)
 
 
-@pytest.mark.parametrize("name", ODD_SAFE)
-def test_report_matches_reference_sql_on_odd_rows(spark, odd, name):
+@pytest.mark.parametrize("name", reference_names())
+def test_report_matches_reference_sql_on_odd_rows(spark, settled_odd, name):
     digits = 6 if name in LOOSE else 9
-    got = compare.rows_of_spark(plan(name)(spark, odd), digits)
-    want = compare.rows_of_duck(compare.duck(odd), reference_sql(name), digits)
+    got = compare.rows_of_spark(plan(name)(spark, settled_odd), digits)
+    want = compare.rows_of_duck(compare.duck(settled_odd), reference_sql(name), digits)
     assert got == want, compare.diff(got, want)
