@@ -4,7 +4,7 @@ Three patterns stand on their own: assignments to names like ``password``, acces
 key identifiers, and long hexadecimal runs.  Identifiers, mixed-character keys
 and endpoints are too common to report alone; they count only if a complementary
 part lies within reach: a secret for identifiers and endpoints, an identifier or
-endpoint for a key.
+endpoint for a key.  The two must not overlap, and the path of a link is no key.
 """
 
 from __future__ import annotations
@@ -24,9 +24,12 @@ PATTERNS = {
     "access": r"AKIA[A-Z0-9]{12,}",
     "hex": r"[0-9a-f]{32,}",
     "identifier": r"""(?i:client_?id|access_?key_?id|user_?name|account_?id|login)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@_.-]{4,}""",
-    "key": r"[A-Za-z0-9+/]{24,}={0,2}",
+    # A link is passed over whole, so that only keys outside of links are left to group 1.
+    "key": r"\b[a-z][a-z0-9+]{1,11}://[^\x20\x09-\x0D\"'<>]+|([A-Za-z0-9+/]{24,}={0,2})",
     "endpoint": r"\b[a-z][a-z0-9+]{1,11}://[A-Za-z0-9.-]+(?::[0-9]+)?",
 }
+#: Groups of the patterns that hold the value to judge, where that is not the whole match.
+VALUE_GROUPS = {"assign": 2, "key": 1}
 MIN_VALUE = 8
 #: Characters between two parts of one credential.
 REACH = 200
@@ -40,14 +43,14 @@ def _wanted(kind: str, found: Column, values: Column) -> Column:
     if kind == "assign":
         return F.transform(values, lambda value: F.length(value) >= MIN_VALUE)
     if kind == "key":
-        return F.transform(found, lambda run: run.rlike("[A-Z]") & run.rlike("[a-z]") & run.rlike("[0-9]"))
+        return F.transform(values, lambda run: run.rlike("[A-Z]") & run.rlike("[a-z]") & run.rlike("[0-9]"))
     return F.transform(found, lambda _: F.lit(True))
 
 
 def _spans(kind: str, text: Column, found: Column) -> Column:
     """Spans (start, kind, end) of a pattern's matches, from the lengths of the matches and of the text between them."""
     pattern = F.lit(PATTERNS[kind])
-    values = F.regexp_extract_all(text, pattern, F.lit(2)) if kind == "assign" else found
+    values = F.regexp_extract_all(text, pattern, F.lit(VALUE_GROUPS[kind])) if kind in VALUE_GROUPS else found
     pieces = F.arrays_zip(F.slice(F.split(text, PATTERNS[kind], -1), F.lit(1), F.size(found)).alias("gap"),
                           found.alias("match"), _wanted(kind, found, values).alias("wanted"))
     none = F.expr("cast(array() as array<struct<start:int,kind:int,end:int>>)")
@@ -77,7 +80,8 @@ def _completed(parts: DataFrame) -> DataFrame:
 
     weak = parts.where(F.col("kind") >= BASE_KINDS).select("*", stretches(0), secret.alias("secret"))
     partners = parts.select("row", stretches(REACH), (~secret).alias("secret"), F.col("start").alias("from"), F.col("end").alias("to"))
-    near = (F.col("w.start") <= F.col("p.to") + REACH) & (F.col("p.from") <= F.col("w.end") + REACH)
+    after, before = F.col("w.start") - F.col("p.to"), F.col("p.from") - F.col("w.end")
+    near = (F.greatest(after, before) >= 0) & (F.greatest(after, before) <= REACH)
     same = (F.col("w.row") == F.col("p.row")) & (F.col("w.stretch") == F.col("p.stretch")) & (F.col("w.secret") == F.col("p.secret"))
     return weak.alias("w").join(partners.alias("p"), same & near, "left_semi").select("row", "start", "kind", "end")
 

@@ -5,6 +5,9 @@ shares at least m - q + 1 - k*q of its q-grams with the text, all on diagonals
 (text position minus passage position) no more than k apart.  Shared q-grams are
 therefore counted per passage in overlapping bands of diagonals; only bands that
 reach the bound are verified, by an alignment restricted to the band.
+
+Indented code and rules of dashes repeat one q-gram very often.  Where a passage can
+spare its most frequent q-grams they are not counted, and its bound is lower by as many.
 """
 
 from __future__ import annotations
@@ -25,6 +28,12 @@ EDIT_RATE = 0.08
 BLOCK_CHARS = 2_000_000
 #: Text characters searched at a time, which bounds memory on very long texts.
 CHUNK_CHARS = 1 << 17
+#: Passages with fewer characters than this occur by chance and are not looked for.
+LEAST_CHARS = 2 * GRAM
+#: A q-gram with more places than this in a block is left out of the count where possible.
+COMMON_GRAM = 16
+#: Shared q-grams counted at a time.
+HITS_PER_STEP = 1 << 20
 MATCH = pa.list_(pa.struct([("item_id", pa.int64()), ("start", pa.int64()), ("end", pa.int64()), ("edits", pa.int32())]))
 _FACTORS = [np.uint64(f) for f in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 _FOLD = np.arange(128, dtype=np.uint32)
@@ -54,7 +63,7 @@ class PassageIndex:
 
     def __init__(self, passages: list[tuple[int, str]], edit_rate: float = EDIT_RATE) -> None:
         known = [(item, characters(text.strip())) for item, text in passages if text]
-        known = [(item, points) for item, points in known if len(points) >= 2 * GRAM]
+        known = [(item, points) for item, points in known if len(points) >= LEAST_CHARS]
         self.ids = [item for item, _ in known]
         self.points = [points for _, points in known]
         lengths = np.array([len(points) for points in self.points], np.int64)
@@ -64,6 +73,14 @@ class PassageIndex:
         hashes = np.concatenate([np.zeros(0, np.uint64), *map(grams, self.points)])
         items = np.repeat(np.arange(len(known)), lengths - GRAM + 1)
         offsets = np.concatenate([np.zeros(0, np.int64), *(np.arange(n - GRAM + 1) for n in lengths)])
+        _, inverse, places = np.unique(hashes, return_inverse=True, return_counts=True)
+        common = places[inverse] if len(hashes) else np.zeros(0, np.int64)
+        # Half of the bound is enough to tell a passage from chance.
+        ranked = np.lexsort((-common, items))
+        rank = np.arange(len(ranked)) - np.searchsorted(items, items[ranked])
+        spared = ranked[(common[ranked] > COMMON_GRAM) & (rank < self.bounds[items[ranked]] // 2)]
+        self.bounds -= np.bincount(items[spared], minlength=len(known))
+        hashes, items, offsets = (np.delete(column, spared) for column in (hashes, items, offsets))
         order = np.argsort(hashes, kind="stable")
         self.hashes, self.first, self.counts = np.unique(hashes[order], return_index=True, return_counts=True)
         self.items, self.offsets = items[order], offsets[order]
@@ -79,19 +96,28 @@ class PassageIndex:
         found = np.minimum(np.searchsorted(self.hashes, hashes[at]), len(self.hashes) - 1)
         real = self.hashes[found] == hashes[at]
         at, found = at[real], found[real]
+        if not len(at):
+            return
+        n_bands = len(hashes) + 2 * self.overlap
+        steps = np.cumsum(self.counts[found]) // HITS_PER_STEP
+        parts = [self._count(at[steps == step], found[steps == step], n_bands) for step in np.unique(steps)]
+        keys, which = np.unique(np.concatenate([keys for keys, _ in parts]), return_inverse=True)
+        shared = np.bincount(which, np.concatenate([shared for _, shared in parts])).astype(np.int64)
+        # A band is two widths wide and overlaps its neighbours by one.
+        following = np.minimum(np.searchsorted(keys, keys + 1), len(keys) - 1)
+        both = shared + np.where(keys[following] == keys + 1, shared[following], 0)
+        for key in keys[both >= self.bounds[keys // n_bands]].tolist():
+            yield key // n_bands, key % n_bands * int(self.widths[key // n_bands]) - self.overlap
+
+    def _count(self, at: np.ndarray, found: np.ndarray, n_bands: int) -> tuple[np.ndarray, np.ndarray]:
+        """How many of some shared q-grams lie in each half band, which is numbered by passage and diagonal."""
         counts = self.counts[found]
         nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
         which = np.repeat(self.first[found], counts) + nth
         items = self.items[which]
         # Diagonals may be negative where a passage begins before the chunk.
         band = (np.repeat(at, counts) - self.offsets[which] + self.overlap) // self.widths[items]
-        n_bands = len(hashes) + 2 * self.overlap
-        keys, shared = np.unique(items * n_bands + band, return_counts=True)
-        # A band is two widths wide and overlaps its neighbours by one.
-        following = np.minimum(np.searchsorted(keys, keys + 1), max(0, len(keys) - 1))
-        both = shared + np.where(keys[following] == keys + 1, shared[following], 0)
-        for key in keys[both >= self.bounds[keys // n_bands]].tolist():
-            yield key // n_bands, key % n_bands * int(self.widths[key // n_bands]) - self.overlap
+        return np.unique(items * n_bands + band, return_counts=True)
 
     def matches(self, text: bytes) -> list[dict]:
         """The passages found in a text: item_id, start, end (characters, end exclusive) and edits.
@@ -124,18 +150,28 @@ class PassageIndex:
 def _ends(passage: np.ndarray, window: np.ndarray, most: int) -> np.ndarray:
     """Least edits between the passage and any stretch of the window that ends at each position.
 
-    Stops early, with costs above ``most``, once no stretch can stay within it.
+    Only diagonals within ``most`` of the window's are filled.  Stops early, with costs
+    above ``most``, once no stretch can stay within it.
     """
-    steps = np.arange(len(window) + 1)
-    costs = np.zeros(len(window) + 1, np.int64)
-    for done, character in enumerate(passage, 1):
-        row = np.empty_like(costs)
-        row[0] = done
-        np.minimum(costs[1:] + 1, costs[:-1] + (window != character), out=row[1:])
+    far = most + 1
+    ends = np.full(len(window) + 1, far)
+    width = len(window) - len(passage) + 2 * most + 1
+    if width <= most:
+        return ends
+    # Cell b of a row stands for the window position b - most places after the passage's.
+    padded = np.concatenate([np.full(most, -1), window, np.full(width, -1)])
+    steps = np.arange(width)
+    costs = np.where(steps < most, far, 0)
+    for done, character in enumerate(passage):
+        row = costs + (padded[done:done + width] != character)
+        np.minimum(row[:-1], costs[1:] + 1, out=row[:-1])
         costs = np.minimum.accumulate(row - steps) + steps
-        if done % 8 == 0 and costs.min() > most:
-            break
-    return costs
+        if done % 8 == 7 and costs.min() > most:
+            return ends
+    at = len(passage) - most + steps
+    inside = (at >= 0) & (at <= len(window))
+    ends[at[inside]] = np.minimum(costs[inside], far)
+    return ends
 
 
 def align(passage: np.ndarray, window: np.ndarray, most: int) -> tuple[int, int, int] | None:
@@ -157,8 +193,8 @@ def passage_blocks(benchmark: DataFrame, id_col: str = "item_id", text_col: str
     """Indexes over the benchmark's passages, each of about ``block_chars`` characters.
 
     A benchmark is a query set that is matched against all documents; only one
-    block of it is held at a time.  Null texts and passages under 16 characters,
-    which would occur by chance, are skipped.
+    block of it is held at a time.  Null texts and passages under ``LEAST_CHARS``
+    characters, which would occur by chance, are skipped.
     """
     items = benchmark.select(F.col(id_col).cast("bigint").alias("item_id"), F.col(text_col).alias("text")).where("text is not null")
     blocks = (items.agg(F.sum(F.length("text"))).first()[0] or 0) // block_chars + 1

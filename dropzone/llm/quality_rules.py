@@ -109,4 +109,6 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", thres
 
 def document_quality_rules(spark: SparkSession, base: str) -> DataFrame:
     """Word figures, outright failures and the weakly supervised verdict for every document."""
-    return judge(documents(spark, base))
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    judged = judge(documents(spark, base))
+    return judged.select(*first, *[c for c in judged.columns if c not in first])

@@ -205,6 +205,9 @@ def test_credentials_base_spans_and_links(spark):
     assigned = [m[0] for m in re.finditer(credentials.ASSIGNMENT, texts[3]) if len(m[2]) >= 8]
     assert [text for _, text in spans[3]] == assigned
     assert [kind for kind, _ in spans[4]] == ["access", "hex"]
+    links = ["See https://news.example.com/World/2024/ElectionResults and https://docs.example.com/Guide/v2/GettingStarted2024.",
+             "account_id=Ab3dEf6hIj9kLmN0pQrStUv4xYz1", "https://a.example.com/x " * 50 + "login=somebody"]
+    assert all(r.spans == [] for r in credentials.find_credentials(table(spark, links)).collect())
     clean = {r.doc_id: r for r in credentials.redact(table(spark, texts), length_col="n_chars").collect()}
     assert clean[4].text == "[redacted] [redacted]" and clean[4].n_chars == 21 and clean[1].text == texts[1]
 
