@@ -15,7 +15,7 @@
     python -m dropzone ingest-feed     --input <kill_log batch parquet> --output <event table> --batch-id <id>
     python -m dropzone report <name>   --input <data folder> --output <folder>
     python -m dropzone live <name>     --input <landing folder> --output <live table> --checkpoint <folder>
-                                       [--maps <arena_maps parquet>] [--trigger "1 minute"]
+                                       [--maps <arena_maps parquet>] [--trigger "1 minute"] [--files-per-trigger 32]
 
 Every job fails rather than overwrite an existing output folder (the event
 table is the exception: it is merged into).  ``report`` writes any report of
@@ -42,6 +42,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--checkpoint")
     parser.add_argument("--maps")
     parser.add_argument("--trigger", help="processing-time trigger; default: process what has landed, then stop")
+    parser.add_argument("--files-per-trigger", type=int, help="landed files that a live job reads at most in one trigger")
     args = parser.parse_args(argv)
 
     from dropzone.session import build_session
@@ -110,10 +111,11 @@ def _run_live(spark, parser, args) -> None:
     if not args.checkpoint:
         parser.error("live jobs need --checkpoint")
     src = args.input[0]
+    limit = args.files_per_trigger or live.FILES_PER_TRIGGER
     timing = {"available_now": args.trigger is None, "processing_time": args.trigger}
     if args.name == "export_risk_areas":
         schema = "file_name string, line_no long, line string"
-        stream = spark.readStream.schema(schema).parquet(src)
+        stream = live.landed_files(spark, src, schema, limit)
         query = live.start(live.export_area_counts(stream), args.output, args.checkpoint, **timing)
     else:
         feed_schema = ("event_id long, match_id string, map string, time double, killed_by string, "
@@ -121,7 +123,7 @@ def _run_live(spark, parser, args) -> None:
                        "killer_position_y double, victim_name string, victim_placement int, "
                        "victim_position_x double, victim_position_y double, event_time timestamp, "
                        "ingested_at timestamp")
-        stream = spark.readStream.schema(feed_schema).parquet(src)
+        stream = live.landed_files(spark, src, feed_schema, limit)
         if args.name == "match_leaderboard":
             query = live.start_leaderboard(stream, args.output, args.checkpoint, **timing)
         else:

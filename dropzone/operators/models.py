@@ -16,6 +16,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import VectorAssembler, VectorIndexer
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import AFTSurvivalRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
@@ -144,6 +145,27 @@ def fit_binary(train: DataFrame, features: list[str]):
     return Pipeline(stages=[assembler, LogisticRegression(regParam=0.001)]).fit(train)
 
 
+def survival_factors(rows: DataFrame, features: list[str], time: str, died: str) -> tuple[dict[str, float], int]:
+    """How much longer rows last per standard deviation of each feature (Weibull accelerated failure times), and their number.
+
+    ``died`` is 1 where ``time`` is the whole lifetime and 0 where it is a lower bound.
+    Features that do not vary have the factor 1; without rows there are no factors.
+    """
+    rows = spread(rows.select(*features, time, died)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        stats = rows.agg(F.count("*").alias("n"), *[F.stddev_pop(c).alias(c) for c in features]).first()
+        if not stats["n"]:
+            return {}, 0
+        varied = [c for c in features if stats[c]]
+        scaled = rows.select(time, died, *[(F.col(c) / stats[c]).alias(c) for c in varied])
+        model = Pipeline(stages=[VectorAssembler(inputCols=varied, outputCol="features"),
+                                 AFTSurvivalRegression(labelCol=time, censorCol=died)]).fit(scaled).stages[-1]
+        effects = dict(zip(varied, model.coefficients.toArray().tolist()))
+        return {c: math.exp(effects.get(c, 0.0)) for c in features}, stats["n"]
+    finally:
+        rows.unpersist()
+
+
 def naive_bayes_tier(train: DataFrame, features: list[str], tiers: int = 3) -> Column:
     """Multinomial naive Bayes fitted on ``train`` (label column ``label``), as the predicted tier of a row.
 

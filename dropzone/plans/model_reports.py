@@ -215,6 +215,22 @@ def placement_model_selection(spark: SparkSession, base: str) -> DataFrame:
     return select_placement_model(tables.match_player_stats(spark, base), fresh_folder(spark, "placement-selection"))
 
 
+SURVIVAL_FACTORS = ["party_size", "player_assists", "player_dist_ride", "player_dist_walk", "player_dmg", "player_kills"]
+
+
+def survival_drivers(spark: SparkSession, base: str) -> DataFrame:
+    """What lengthens survival: the factor by which each measure, one deviation higher, stretches a player's time.
+
+    Winners are still alive when the match ends, so their time counts as a lower bound.
+    """
+    raw = tables.match_player_stats(spark, base).select(
+        *[measure(c).alias(c) for c in (*SURVIVAL_FACTORS, "player_survive_time", "team_placement")])
+    rows = raw.where(st.usable(raw, raw.columns) & (F.col("player_survive_time") > 0))
+    died = F.when(F.col("team_placement") == 1, 0.0).otherwise(1.0)
+    factors, n = m.survival_factors(rows.withColumn("died", died), SURVIVAL_FACTORS, "player_survive_time", "died")
+    return spark.createDataFrame([(name, value, n) for name, value in factors.items()], "measure string, time_factor double, n_rows bigint")
+
+
 def teams_alive(spark: SparkSession, base: str, after_s: float = 600.0) -> DataFrame:
     """Teams with a living member at a moment of the match, with what is known of them by then, and whether they won."""
     log = tables.kill_log(spark, base)

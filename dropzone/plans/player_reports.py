@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dropzone.functions.measures import BOT_NAME, cause_key, measure, parse_match_date
+from dropzone.operators.neighbours import nearest_neighbours
 from dropzone.operators.strength import network_strength
 from dropzone.plans.feed_reports import events
 from dropzone.session import fresh_folder
@@ -130,3 +131,19 @@ def players_any_period(spark: SparkSession, base: str) -> DataFrame:
     table = os.path.join(fresh_folder(spark, "player-days"), "summaries")
     add_player_days(tables.kill_log(spark, base), table)
     return players_in_periods(spark, table, [7, 28])
+
+
+STYLE_MEASURES = ["player_assists", "player_dbno", "player_dist_ride", "player_dist_walk", "player_dmg", "player_kills", "player_survive_time"]
+
+
+def similar_players(spark: SparkSession, base: str, number: int = 5) -> DataFrame:
+    """For every player, the players whose style is most alike, with the distance of the two styles.
+
+    A style is a player's mean of each measure, in standard deviations over all players.
+    """
+    stats = st.distinct_rows(tables.match_player_stats(spark, base)).select("player_name", *[measure(c).alias(c) for c in STYLE_MEASURES])
+    usable = stats.where(F.col("player_name").isNotNull() & st.usable(stats, STYLE_MEASURES))
+    means = usable.groupBy("player_name").agg(*[F.avg(c).alias(c) for c in STYLE_MEASURES])
+    spread = means.agg(*[F.stddev_pop(c).alias(c) for c in STYLE_MEASURES]).first()
+    style = F.array(*[F.col(c) / F.lit(spread[c]) if spread[c] else F.lit(0.0) for c in STYLE_MEASURES])
+    return nearest_neighbours(means.select("player_name", style.alias("style")), "player_name", "style", number)

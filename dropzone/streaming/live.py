@@ -30,6 +30,18 @@ SNAPSHOTS = "_snapshots"
 SNAPSHOT_EVERY = 20
 
 
+#: Landed files that one trigger reads at most, unless told otherwise.
+FILES_PER_TRIGGER = 32
+
+
+def landed_files(spark: SparkSession, folder: str, schema: StructType | str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+    """Parquet files as they land in a folder, a bounded number per trigger.
+
+    Without the bound the first trigger over a full folder would load all of it.
+    """
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(folder)
+
+
 def first_in_trigger(feed: DataFrame) -> DataFrame:
     """The earliest delivery of every event among those that one trigger reads.
 

@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from dropzone.session import fresh_folder
 from dropzone.sources import tables
@@ -75,3 +76,13 @@ def test_full_copies_replace_older_triggers(spark, feed_schema):
     assert {(r.map, r.deaths) for r in live.current(spark, run + "/minutes", ["map", "window_start"]).collect()} == want
     # Triggers 0 to 3 are read from the copy made after trigger 3.
     assert {r.batch_id for r in live.updates(spark, run + "/minutes").select("batch_id").distinct().collect()} == {3, 4}
+
+
+def test_a_full_landing_folder_is_read_in_several_triggers(spark, sf0001, tmp_path):
+    tables.kill_log(spark, sf0001).repartition(6).write.parquet(str(tmp_path / "landing"))
+    feed = live.landed_files(spark, str(tmp_path / "landing"), tables.kill_log(spark, sf0001).schema, files_per_trigger=2)
+    run = str(tmp_path / "minutes")
+    live.start(live.deaths_per_minute(feed), run, str(tmp_path / "checkpoint"), state_partitions=2).awaitTermination()
+    assert live.updates(spark, run).select("batch_id").distinct().count() == 3
+    total = live.current(spark, run, ["map", "window_start"]).agg(F.sum("deaths")).first()[0]
+    assert total == tables.kill_log(spark, sf0001).select("event_id").distinct().count()

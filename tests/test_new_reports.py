@@ -5,9 +5,12 @@ import itertools
 import math
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from dropzone.operators.models import survival_factors
+from dropzone.operators.neighbours import nearest_neighbours
 from dropzone.plans import export_reports, feed_reports, map_reports, model_reports, pattern_reports, player_reports
 from dropzone.sources import tables
 
@@ -105,3 +108,60 @@ def test_selected_model_is_kept(spark, sf0001, tmp_path):
     assert max(mean.values()) == mean[next(r.candidate for r in rows if r.chosen)]
     assert len({sum(r.n_test for r in rows if r.candidate == name) for name in mean}) == 1
     assert model_reports.score_placements(raw, str(tmp_path / "kept")).where("predicted_tier BETWEEN 0 AND 2").count() > 0
+
+
+def test_most_neighbours_are_the_nearest(spark, sf001):
+    found = defaultdict(list)
+    for r in player_reports.similar_players(spark, sf001).orderBy("player_name", "rank").collect():
+        found[r.player_name].append(r)
+    rows = [r.asDict() for r in tables.match_player_stats(spark, sf001).drop("source_file").distinct().collect()]
+    styles = defaultdict(list)
+    for r in rows:
+        try:
+            values = [float(r[c].strip(" ")) for c in player_reports.STYLE_MEASURES]
+        except (AttributeError, ValueError):
+            continue
+        if r["player_name"] is not None and all(v >= 0 for v in values):
+            styles[r["player_name"]].append(values)
+    names = sorted(styles)
+    points = np.array([np.mean(styles[name], axis=0) for name in names])
+    points /= points.std(axis=0)
+    place = {name: i for i, name in enumerate(names)}
+    assert set(found) == set(names)
+    good = 0
+    for name, near in found.items():
+        apart = np.sqrt(((points - points[place[name]]) ** 2).sum(axis=1))
+        apart[place[name]] = np.inf
+        fifth = np.partition(apart, 4)[4]
+        assert [r.rank for r in near] == [1, 2, 3, 4, 5] and len({r.neighbour for r in near} - {name}) == 5
+        assert [r.distance for r in near] == pytest.approx([apart[place[r.neighbour]] for r in near], abs=1e-9)
+        good += sum(r.distance <= fifth + 1e-9 for r in near)
+    assert good >= 0.9 * 5 * len(names)
+
+
+def test_neighbours_among_more_points_than_a_block(spark):
+    rng = np.random.default_rng(5)
+    points = np.exp(rng.normal(size=(9000, 7)) / 2) * 2
+    points[:3000] = points[0]  # a crowd of equal points
+    df = spark.createDataFrame([(str(i), p) for i, p in enumerate(points.tolist())], "name string, place array<double>")
+    found = {r.name: r.far for r in nearest_neighbours(df, "name", "place", 5).groupBy("name").agg(F.max("distance").alias("far"), F.count("*").alias("n")).where("n = 5").collect()}
+    assert len(found) == 9000
+    good = 0
+    for i in range(0, 9000, 10):
+        apart = np.sqrt(((points - points[i]) ** 2).sum(axis=1))
+        apart[i] = np.inf
+        good += found[str(i)] <= np.partition(apart, 4)[4] + 1e-6
+    assert good >= 0.9 * 900
+
+
+def test_survival_factors_recover_planted_effects(spark):
+    rng = np.random.default_rng(3)
+    x, y = rng.normal(size=(2, 4000)) + 5
+    life = np.exp(0.5 * x - 0.2 * y) * rng.weibull(1.5, 4000)
+    end = np.quantile(life, 0.8)
+    rows = [(float(a), float(b), 1.0, float(min(t, end)), float(t < end)) for a, b, t in zip(x, y, life)]
+    df = spark.createDataFrame(rows, "x double, y double, same double, life double, died double")
+    factors, n = survival_factors(df, ["x", "y", "same"], "life", "died")
+    assert n == 4000 and factors["same"] == 1
+    assert factors["x"] == pytest.approx(math.exp(0.5), rel=0.05) and factors["y"] == pytest.approx(math.exp(-0.2), rel=0.05)
+    assert survival_factors(df.limit(0), ["x"], "life", "died") == ({}, 0)
