@@ -1,16 +1,16 @@
 """Score texts with a hashed maximum-entropy language model.
 
-A word is reached by yes-or-no decisions down a binary tree.  Each is predicted by
-a logistic model over hashed features of the context: the single earlier words,
-neighbouring ones, and pairs with a gap.  So every choice, down to the word itself,
-depends on the words before it, and the probabilities of all words add up to one.
-Distributed gradient steps use every training token.
+Words are factored into classes: a softmax over the classes, then one over the
+groups of words in the class.  Frequent words have a group of their own; others
+share theirs by their frequency.  Both choices have weights for hashed features of
+the context: the word before, and the one before that with a gap.  Tasks take
+gradient steps over all training tokens and share their weights after every round.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cached_property
 from itertools import repeat
 
@@ -25,18 +25,20 @@ from dropzone.llm.labelled import fold
 
 #: Words known to every task; the counts of all others are joined in.
 COMMON_WORDS = 1 << 18
-#: Groups that all other words fall into by their hash.
-GROUPS = 1 << 10
+#: Classes, and groups of words in a class.
+WIDTH = 32
+GROUPS = WIDTH * WIDTH
 HASH_SEED = 42
 #: The table of weights grows with the training texts between these powers of two, which bounds a task's memory.
-MIN_BITS, MAX_BITS, WEIGHTS_PER_TOKEN = 16, 24, 4
-#: Weights that travel together.
-PART = 1 << 14
-#: Weights of one feature that lie side by side, for decisions that follow each other.
-BLOCK = 16
-#: Tokens of a gradient step, and its length.
-STEP_TOKENS, RATE = 1024, 0.03
-TRAINING_TASKS, TASK_TOKENS = 8, 1 << 24
+MIN_BITS, MAX_BITS, TOKENS_PER_WEIGHT = 16, 24, 4
+#: Features whose weights travel together.
+PART = 1 << 9
+#: Tokens of a gradient step, and its length at a feature's first visit.
+STEP_TOKENS, RATE = 2048, 0.5
+#: Times that tasks share their weights, tasks at least, and tokens for one task.
+ROUNDS, TRAINING_TASKS, TASK_TOKENS = 2, 6, 1 << 24
+#: Bytes of text looked at together.
+BUNCH = 1 << 17
 #: The end of a text.  No word holds white space.
 END = b"\n"
 SUMS = pa.struct([("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base", pa.float64()), ("score", pa.float64())])
@@ -60,70 +62,47 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def grown(masses: np.ndarray) -> tuple[np.ndarray, ...]:
-    """A binary tree over leaves in the given order, split where the masses balance.
-
-    Returns the depth of every leaf and, leaf by leaf from the root down, the
-    nodes on its way, the turns taken there (1 or -1) and the log odds of 1.
-    A node is numbered by the top of its block of four levels and its place in it.
-    """
-    below = np.concatenate([[0], np.cumsum(masses)])
-    low, high, block, place, nodes = np.array([0]), np.array([len(masses)]), np.array([0]), np.array([1]), 0
-    levels = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0), np.empty(0))]
-    while (split := high - low > 1).any():
-        low, high, block, place = low[split], high[split], block[split], place[split]
-        if place[0] >= BLOCK:
-            block, place = nodes + np.arange(len(low)), np.ones_like(low)
-        middle = np.clip(np.searchsorted(below, (below[low] + below[high]) / 2), low + 1, high - 1)
-        size = high - low
-        node = np.repeat(np.arange(len(low)), size)
-        leaf = np.arange(len(node)) + (low - np.cumsum(size) + size)[node]
-        odds = np.log((below[high] - below[middle]) / (below[middle] - below[low]))
-        levels.append((leaf, (block * BLOCK + place)[node], np.where(leaf >= middle[node], 1, -1), odds[node]))
-        nodes += len(low)
-        low, high = np.stack([low, middle], axis=1).ravel(), np.stack([middle, high], axis=1).ravel()
-        block, place = np.repeat(block, 2), np.stack([2 * place, 2 * place + 1], axis=1).ravel()
-    leaf, *ways = map(np.concatenate, zip(*levels))
-    order = np.argsort(leaf, kind="stable")
-    return np.bincount(leaf, minlength=len(masses)), *(way[order] for way in ways)
+def bunches(texts: Iterable[bytes]) -> Iterator[list[bytes]]:
+    """Texts in lists of about ``BUNCH`` bytes, or a single longer text."""
+    waiting, size = [], 0
+    for text in texts:
+        waiting.append(text)
+        size += len(text) + 1
+        if size >= BUNCH:
+            yield waiting
+            waiting, size = [], 0
+    if waiting:
+        yield waiting
 
 
 class Vocabulary:
-    """The common words, how the rare ones share their mass, and the tree of decisions that leads to each.
+    """The common words, and the classes and groups of all words.
 
-    Common words are leaves in alphabetical order, so that words with the same
-    beginning share decisions; one more leaf stands for all rare words.  A second
-    tree leads on to groups of rare words with equal hash bits.
+    Common words are put into groups of about equal mass in alphabetical order, so
+    words with the same beginning are close; rare words go to a group by their hash.
     """
 
-    def __init__(self, words: list[bytes], counts: np.ndarray, groups: np.ndarray, total: int, distinct: int, once: int, twice: int) -> None:
-        """``groups`` has the tokens and the different words of every group, common words included."""
+    def __init__(self, words: list[bytes], counts: np.ndarray, hashed: np.ndarray, total: int, distinct: int, once: int) -> None:
+        """``hashed`` has the tokens by the group of their hash, common words included."""
         order = sorted(range(len(words)), key=words.__getitem__)
         self.words, self.counts, self.total, self.distinct = [words[i] for i in order], counts[order], total, distinct
-        # Seen rare words give up a part of each count, as much as words seen once and twice suggest, to unseen ones.
-        self.discount = once / (once + 2 * twice) if once else 0.5
-        rare_total = total - int(counts.sum()) + 1
-        self.unseen = np.log10((self.discount * (distinct - len(words)) + 1) / rare_total)
-        hashed = np.array([group_of(code_of(word)) for word in words], np.int64)
-        tokens_left = groups[0] - np.bincount(hashed, counts, GROUPS)
-        words_left = groups[1] - np.bincount(hashed, minlength=GROUPS)
-        seen = tokens_left - self.discount * words_left
-        self.group_shares = np.log10(np.where(words_left > 0, seen, 1) * (rare_total / max(seen.sum(), 1e-9)))
-        trees = grown(np.append(self.counts, rare_total)), grown(np.maximum(seen, 0) + 0.01)
-        self.depths, nodes, turns, odds = map(np.concatenate, zip(*trees))
-        nodes[len(trees[0][1]):] += (len(words) + 1) * BLOCK
-        self.starts = np.cumsum(self.depths) - self.depths
-        self.turns, self.odds = turns.astype(np.float32), odds.astype(np.float32)
-        self.bits = min(MAX_BITS, max(MIN_BITS, (WEIGHTS_PER_TOKEN * total).bit_length()))
-        self.nodes = self.blocks(mixed((nodes // BLOCK).astype(np.uint64) + np.uint64(1))) + nodes % BLOCK
+        self.groups = ((np.cumsum(self.counts) - self.counts / 2) / max(self.counts.sum(), 1) * GROUPS).astype(np.int64)
+        by_hash = group_of(np.array([code_of(word) for word in self.words], np.int64))
+        masses = np.bincount(self.groups, self.counts, GROUPS) + hashed - np.bincount(by_hash, self.counts, GROUPS)
+        masses = np.maximum(masses, 1e-6)
+        # As many new words are to come as words were seen once.
+        new = (once + 1) / (total + 2)
+        self.unseen = float(np.log10(new))
+        self.shares = np.log10(1 - new) - np.log10(masses)
+        odds = np.log(masses).reshape(WIDTH, WIDTH)
+        classes = np.log(masses.reshape(WIDTH, WIDTH).sum(axis=1))
+        self.class_odds = (classes - classes.max()).astype(np.float32)
+        self.group_odds = (odds - odds.max(axis=1, keepdims=True)).astype(np.float32)
+        self.bits = min(MAX_BITS, max(MIN_BITS, (total // TOKENS_PER_WEIGHT).bit_length()))
 
     def __getstate__(self) -> dict:
         return {name: value for name, value in self.__dict__.items() if name != "numbers"}
 
-    def blocks(self, hashes: np.ndarray) -> np.ndarray:
-        """Where the blocks of weights start that belong to some hashes."""
-        return (hashes >> np.uint64(64 - self.bits)).astype(np.int64) // BLOCK * BLOCK
-
     @cached_property
     def numbers(self) -> dict[bytes, int]:
         return {word: number for number, word in enumerate(self.words)}
@@ -135,17 +114,11 @@ class Vocabulary:
         codes[rare] = [code_of(words[i]) for i in rare.tolist()]
         return codes
 
-    def decisions(self, codes: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, ...]:
-        """All decisions on the way to each word: the word's position, whether it chooses
-        among rare words, the place on the ways, and the bucket of every feature's weight."""
-        rare = np.flatnonzero(codes < 0)
-        leaves = np.concatenate([np.where(codes < 0, len(self.words), codes), len(self.words) + 1 + group_of(codes[rare])])
-        depths = self.depths[leaves]
-        step = np.repeat(np.arange(len(leaves)), depths)
-        way = np.arange(len(step)) + (self.starts[leaves] - np.cumsum(depths) + depths)[step]
-        position = np.concatenate([np.arange(len(codes)), rare])[step]
-        nodes = self.nodes[way]
-        return position, step >= len(codes), way, [row[position] ^ nodes for row in self.blocks(features)]
+    def groups_of(self, codes: np.ndarray) -> np.ndarray:
+        groups = group_of(codes)
+        common = codes >= 0
+        groups[common] = self.groups[codes[common]]
+        return groups
 
 
 def code_of(word: bytes) -> int:
@@ -165,112 +138,161 @@ def mixed(numbers: np.ndarray) -> np.ndarray:
 
 
 def context_features(codes: np.ndarray) -> np.ndarray:
-    """Hashes of the features before each word of a text, one row per template.
+    """Hashes of the features before each word of a text: the last word, and the one before it.
 
-    The templates are each of the last three words, the last two together, and
-    the last with the third last.  Before a text lie ends of others (its last token).
+    Before a text lie ends of others (its last token).
     """
-    before = mixed(np.concatenate([np.repeat(codes[-1:], 3), codes[:-1]]).view(np.uint64))
-    last, second, third = before[2:], before[1:-1], before[:-2]
-    one, three, five = np.uint64(1), np.uint64(3), np.uint64(5)
-    return mixed(np.stack([last, second + one, third + three, last * three + second, last * five + third]))
+    before = mixed(np.concatenate([np.repeat(codes[-1:], 2), codes[:-1]]).view(np.uint64))
+    return np.stack([before[1:], before[:-1] * np.uint64(3)])
 
 
 class Model:
-    """A vocabulary and the weights of the hashed features."""
-
-    def __init__(self, vocabulary: Vocabulary, weights: np.ndarray) -> None:
-        self.vocabulary, self.weights = vocabulary, weights
-
-    def learn(self, codes: np.ndarray, features: np.ndarray) -> None:
-        """One gradient step on the log likelihood of some words."""
-        _, _, way, buckets = self.vocabulary.decisions(codes, features)
-        turns = self.vocabulary.turns[way]
-        slopes = turns * np.float32(RATE) / (1 + np.exp(np.clip(turns * self.margins(way, buckets), -80, 80)))
-        for row in buckets:
-            np.add.at(self.weights, row, slopes)
-
-    def margins(self, way: np.ndarray, buckets: list[np.ndarray]) -> np.ndarray:
-        """Log odds of turn 1 at every decision."""
-        total = self.vocabulary.odds[way]
-        for row in buckets:
-            total += self.weights.take(row)
-        return total
-
-    def score(self, text: bytes) -> tuple[dict, dict[bytes, tuple[int, float]]]:
-        """The sums over a text as far as common words go, and its rare words, each with its
-        number of occurrences and the log10 probability of its group among rare words."""
-        words, vocabulary = tokens(text), self.vocabulary
-        codes = vocabulary.look_up(words)
-        common = codes[codes >= 0]
-        position, among_rare, way, buckets = vocabulary.decisions(codes, context_features(codes))
-        chances = np.logaddexp(0, -vocabulary.turns[way] * self.margins(way, buckets)) / -np.log(10)
-        groups = np.bincount(position[among_rare], chances[among_rare], len(words))
-        rare = {}
-        for i in np.flatnonzero(codes < 0).tolist():
-            times, chance = rare.get(words[i], (0, 0.0))
-            rare[words[i]] = times + 1, chance + float(groups[i] - vocabulary.group_shares[group_of(codes[i])])
-        return {
-            "n_tokens": len(words), "n_known": len(common), "base": float(np.log10(vocabulary.counts[common] + 1).sum()),
-            "score": float(chances[~among_rare].sum(dtype=np.float64)),
-        }, rare
+    """A vocabulary and, for every hashed feature, a row of ``WIDTH`` weights and the number of its visits."""
+
+    def __init__(self, vocabulary: Vocabulary, weights: np.ndarray | None = None, visits: np.ndarray | None = None) -> None:
+        rows = (1 << vocabulary.bits) // WIDTH
+        self.vocabulary = vocabulary
+        self.weights = np.zeros((rows, WIDTH), np.float32) if weights is None else weights.astype(np.float32)
+        self.visits = np.zeros(rows, np.float32) if visits is None else visits.copy()
+
+    def chances(self, codes: np.ndarray, features: np.ndarray, learn: bool = False) -> np.ndarray:
+        """Log probability of the group of every word after its context; ``learn`` then takes a gradient step."""
+        classes, places = np.divmod(self.vocabulary.groups_of(codes), WIDTH)
+        odds = np.repeat(self.vocabulary.class_odds[None], len(codes), axis=0)
+        return (self._choice(odds, features, classes, learn)
+                + self._choice(self.vocabulary.group_odds[classes], features + (classes + 1).astype(np.uint64), places, learn))
+
+    def _choice(self, odds: np.ndarray, features: np.ndarray, chosen: np.ndarray, learn: bool) -> np.ndarray:
+        """Log probability of what was chosen under a softmax over ``WIDTH`` outcomes."""
+        shift = np.uint64(64 - self.vocabulary.bits + WIDTH.bit_length() - 1)
+        rows = (mixed(features) >> shift).astype(np.int64)
+        for row in rows:
+            odds += self.weights.take(row, axis=0)
+        np.clip(odds, -60, 60, out=odds)
+        every = np.arange(len(chosen))
+        found = odds[every, chosen]
+        np.exp(odds, out=odds)
+        total = odds.sum(axis=1)
+        if learn:
+            odds *= (-RATE / total)[:, None]
+            odds[every, chosen] += RATE
+            for row in rows:
+                self._step(row, odds)
+        return found - np.log(total)
+
+    def _step(self, rows: np.ndarray, slopes: np.ndarray) -> None:
+        """Add up the slopes of every feature and go that way, less far the more often it was visited."""
+        order = np.argsort(rows)
+        rows = rows[order]
+        first = np.flatnonzero(np.concatenate([[True], rows[1:] != rows[:-1]]))
+        times = np.diff(np.append(first, len(rows)))
+        rows, several = rows[first], times > 1
+        steps = slopes.take(order[first], axis=0)
+        if several.any():
+            together = times[several]
+            steps[several] = np.add.reduceat(slopes.take(order[np.repeat(several, times)], axis=0), np.cumsum(together) - together, axis=0)
+        visits = self.visits.take(rows) + times
+        self.visits[rows] = visits
+        steps /= np.sqrt(visits)[:, None]
+        steps += self.weights.take(rows, axis=0)
+        self.weights[rows] = steps
+
+    def learn(self, texts: list[bytes]) -> None:
+        """Gradient steps on the log likelihood of some texts."""
+        codes = [self.vocabulary.look_up(tokens(text)) for text in texts]
+        features = np.concatenate([context_features(found) for found in codes], axis=1)
+        codes = np.concatenate(codes)
+        for at in range(0, len(codes), STEP_TOKENS):
+            self.chances(codes[at:at + STEP_TOKENS], features[:, at:at + STEP_TOKENS], learn=True)
+
+    def score(self, texts: list[bytes]) -> Iterator[tuple[dict, dict[bytes, tuple[int, float]]]]:
+        """For each text the sums as far as common words go, and its rare words, each with its
+        number of occurrences and the log10 probability of its group, less the group's mass."""
+        vocabulary, words = self.vocabulary, [tokens(text) for text in texts]
+        codes = [vocabulary.look_up(found) for found in words]
+        features = np.concatenate([context_features(found) for found in codes], axis=1)
+        every = np.concatenate(codes)
+        chances = np.concatenate([self.chances(every[at:at + STEP_TOKENS], features[:, at:at + STEP_TOKENS]) for at in range(0, len(every), STEP_TOKENS)])
+        chances = chances / np.log(10) + vocabulary.shares[vocabulary.groups_of(every)]
+        end = 0
+        for text, found in zip(words, codes):
+            start, end = end, end + len(text)
+            known, rare = found >= 0, {}
+            counts = vocabulary.counts[found[known]]
+            for i in np.flatnonzero(~known).tolist():
+                times, chance = rare.get(text[i], (0, 0.0))
+                rare[text[i]] = times + 1, chance + float(chances[start + i])
+            yield {
+                "n_tokens": len(text), "n_known": len(counts), "base": float(np.log10(counts + 1).sum()),
+                "score": float(chances[start:end][known].sum() + np.log10(counts).sum()),
+            }, rare
 
 
 def fit_vocabulary(counts: DataFrame) -> Vocabulary:
     """Totals over all words and groups of words, and the ``COMMON_WORDS`` most frequent words."""
-    totals = counts.agg(F.sum("n").alias("total"), F.count("*").alias("distinct"),
-                        F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice")).first()
-    groups = np.zeros((2, GROUPS))
-    for row in counts.groupBy(F.xxhash64("word").bitwiseAND(F.lit(GROUPS - 1)).alias("group")).agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect():
-        groups[:, row.group] = row.n, row.words
+    totals = counts.agg(F.sum("n").alias("total"), F.count("*").alias("distinct"), F.count_if(F.col("n") == 1).alias("once")).first()
+    hashed = np.zeros(GROUPS)
+    for row in counts.groupBy(F.xxhash64("word").bitwiseAND(F.lit(GROUPS - 1)).alias("group")).agg(F.sum("n").alias("n")).collect():
+        hashed[row.group] = row.n
     rows = counts.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toArrow()
-    return Vocabulary(rows.column("word").to_pylist(), rows.column("n").to_numpy().astype(float), groups,
-                      totals["total"] or 0, totals["distinct"], totals["once"], totals["twice"])
+    return Vocabulary(rows.column("word").to_pylist(), rows.column("n").to_numpy().astype(float), hashed,
+                      totals["total"] or 0, totals["distinct"], totals["once"])
+
+
+#: Features of a part by their place in it, with their visits and weights.
+SHARED = "part int, rows binary, visits binary, weights binary"
+
+
+def packed(part: int, rows: np.ndarray, visits: np.ndarray, weights: np.ndarray) -> dict[str, list]:
+    """A row of ``SHARED``.  Half precision rounds weights far below what tasks differ by."""
+    return {"part": pa.array([part], pa.int32()), "rows": pa.array([rows.astype(np.uint16).tobytes()], pa.binary()),
+            "visits": pa.array([visits.astype(np.float32).tobytes()], pa.binary()), "weights": pa.array([weights.astype(np.float16).tobytes()], pa.binary())}
+
+
+def unpacked(rows: bytes, visits: bytes, weights: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return np.frombuffer(rows, np.uint16), np.frombuffer(visits, np.float32), np.frombuffer(weights, np.float16).reshape(-1, WIDTH)
 
 
-def fit_weights(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
+def fit_weights(texts: DataFrame, vocabulary: Vocabulary) -> Model:
     """Raise the likelihood of the texts by distributed gradient steps.
 
-    Every task takes steps over all tokens of its share of the texts.  A weight
-    becomes the mean over the tasks that met its features.  Tasks send half-precision
-    numbers: their rounding is far below what the tasks differ by.
+    Every round takes its share of the texts.  Its tasks start from the same weights,
+    take steps over all tokens of their texts, and send the features that they met.
+    The mean, weighted by visits, is where the next round starts.
     """
-    shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
-    size = 1 << vocabulary.bits
-
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = Model(shared.value, np.zeros(size, np.float32))
-        codes, features, waiting = [], [], 0
-        for text in (text for batch in batches for text in batch.column(0)):
-            found = model.vocabulary.look_up(tokens(text.as_py() or b""))
-            codes.append(found)
-            features.append(context_features(found))
-            waiting += len(found)
-            if waiting >= STEP_TOKENS:
-                known, before = np.concatenate(codes), np.concatenate(features, axis=1)
-                for at in range(0, waiting, STEP_TOKENS):
-                    model.learn(known[at:at + STEP_TOKENS], before[:, at:at + STEP_TOKENS])
-                codes, features, waiting = [], [], 0
-        if waiting:
-            model.learn(np.concatenate(codes), np.concatenate(features, axis=1))
-        for part, weights in enumerate(model.weights.reshape(-1, PART)):
-            if weights.any():
-                yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "weights": pa.array([weights.astype(np.float16).tobytes()], pa.binary())})
-
-    def average(found: pa.Table) -> pa.Table:
-        total, tasks = np.zeros(PART, np.float32), np.zeros(PART, np.float32)
-        for data in found.column("weights"):
-            weights = np.frombuffer(data.as_py(), np.float16)
-            total += weights
-            tasks += weights != 0
-        return pa.table({"part": found.column("part")[:1], "weights": pa.array([(total / np.maximum(tasks, 1)).tobytes()], pa.binary())})
-
-    schema = "part int, weights binary"
+    context = texts.sparkSession.sparkContext
+    words = context.broadcast(vocabulary)
     tasks = max(TRAINING_TASKS, vocabulary.total // TASK_TOKENS)
-    weights = np.zeros((size // PART, PART), np.float32)
-    for row in texts.coalesce(tasks).mapInArrow(learn, schema).groupBy("part").applyInArrow(average, schema).collect():
-        weights[row.part] = np.frombuffer(row.weights, np.float32)
-    return weights.ravel()
+    model = Model(vocabulary)
+
+    def mean(found: pa.Table) -> pa.Table:
+        total, visits = np.zeros((PART, WIDTH), np.float32), np.zeros(PART, np.float32)
+        for row in found.select(["rows", "visits", "weights"]).to_pylist():
+            rows, times, weights = unpacked(**row)
+            total[rows] += weights * times[:, None]
+            visits[rows] += times
+        met = np.flatnonzero(visits)
+        return pa.table(packed(found.column("part")[0].as_py(), met, visits[met], total[met] / visits[met, None]))
+
+    for turn in range(ROUNDS):
+        start = context.broadcast((model.weights.astype(np.float16), model.visits) if turn else (None, None))
+
+        def learn(batches: Iterator[pa.RecordBatch], start=start) -> Iterator[pa.RecordBatch]:
+            mine = Model(words.value, *start.value)
+            before = mine.visits.copy()
+            for bunch in bunches(text.as_py() or b"" for batch in batches for text in batch.column(0)):
+                mine.learn(bunch)
+            visits = mine.visits - before
+            for part in range(0, len(visits), PART):
+                if len(rows := np.flatnonzero(visits[part:part + PART])):
+                    yield pa.RecordBatch.from_pydict(packed(part, rows, visits[part + rows], mine.weights[part + rows]))
+
+        share = texts.where(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == turn).coalesce(tasks)
+        for row in share.mapInArrow(learn, SHARED).groupBy("part").applyInArrow(mean, SHARED).toLocalIterator():
+            rows, visits, weights = unpacked(row.rows, row.visits, row.weights)
+            model.weights[row.part + rows] = weights
+            model.visits[row.part + rows] += visits
+    return model
 
 
 def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -287,16 +309,15 @@ def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", tex
     training = docs.where(learn_from).select(text.alias("text"))
     counts = materialized(word_counts(training))
     vocabulary = fit_vocabulary(counts)
-    model = Model(vocabulary, fit_weights(training, vocabulary))
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(fit_weights(training, vocabulary))
     id_type = docs.schema[id_col].dataType
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row of sums for each text and one for each of its rare words."""
         for batch in batches:
             sums, words, times, chances, origin = [], [], [], [], []
-            for row, (data, digest) in enumerate(zip(batch.column(2), batch.column(1).to_pylist())):
-                found, rare = shared.value.score(data.as_py())
+            scored = (result for bunch in bunches(text.as_py() for text in batch.column(2)) for result in shared.value.score(bunch))
+            for row, ((found, rare), digest) in enumerate(zip(scored, batch.column(1).to_pylist())):
                 # The sums take a key that no word has, spread over all partitions.
                 sums += [found, *repeat(None, len(rare))]
                 words += [b" %d" % digest, *rare]
@@ -312,7 +333,7 @@ def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", tex
         score, f"id {id_type.simpleString()}, digest bigint, word binary, times bigint, chance double, sums struct<n_tokens:bigint,n_known:bigint,base:double,score:double>")
     seen = F.col("n").isNotNull()
     # Which group a rare word is in matters only if it was seen: all unseen ones count as one.
-    share = F.when(seen, F.col("chance") + F.col("times") * F.log10(F.col("n") - vocabulary.discount)).otherwise(F.col("times") * float(vocabulary.unseen))
+    share = F.when(seen, F.col("chance") + F.col("times") * F.log10("n")).otherwise(F.col("times") * vocabulary.unseen)
     copies = F.count("sums")
     joined = rows.join(counts, "word", "left").groupBy("id", "digest").agg(
         copies.alias("copies"), (F.sum("sums.n_tokens") / copies).cast("bigint").alias("n_tokens"),

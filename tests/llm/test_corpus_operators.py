@@ -174,23 +174,17 @@ def test_language_model_chances_add_up_to_one(spark, monkeypatch):
     texts = [" ".join(random.Random(n).choices(words, range(1, len(words) + 1), k=50)) for n in range(80)]
     counts = language_model.word_counts(table(spark, texts).select(F.col("text").cast("binary"))).cache()
     vocabulary = language_model.fit_vocabulary(counts)
-    random_weights = np.random.default_rng(1).normal(size=1 << vocabulary.bits).astype(np.float32)
-    model, total = language_model.Model(vocabulary, random_weights), 10 ** vocabulary.unseen
+    model = language_model.Model(vocabulary)
+    model.weights += np.random.default_rng(1).normal(size=model.weights.shape)
     before = vocabulary.look_up([b"some", b"words", b"before"])
-    ways = {r.word: r.n for r in counts.collect()}
-    common = rare = 0
-    for word, n in ways.items():
-        codes = np.append(before, vocabulary.look_up([bytes(word)]))
-        features = language_model.context_features(np.append(codes, before[-1:]))[:, 3:4]
-        _, among_rare, way, buckets = vocabulary.decisions(codes[3:], features)
-        chances = -np.logaddexp(0, -vocabulary.turns[way] * model.margins(way, buckets))
-        if codes[3] >= 0:
-            common += np.exp(chances.sum())
-        else:
-            to_rare = np.exp(chances[~among_rare].sum())
-            rare += np.exp(chances[among_rare].sum()) * (n - vocabulary.discount) / 10 ** vocabulary.group_shares[language_model.group_of(codes[3])]
-    assert common + to_rare == pytest.approx(1, abs=1e-4)
-    assert 0 < rare + total <= 1.0001
+    total, rare = 10 ** vocabulary.unseen, 0
+    for row in counts.collect():
+        codes = np.append(before, vocabulary.look_up([bytes(row.word)]))
+        chance = model.chances(codes[3:], language_model.context_features(codes)[:, 3:])[0]
+        total += row.n * np.exp(chance) * 10 ** vocabulary.shares[vocabulary.groups_of(codes[3:])[0]]
+        rare += codes[3] < 0
+    # Groups without any word keep a trace of the mass.
+    assert rare > 10 and total == pytest.approx(1, abs=1e-3)
 
 
 def test_credentials_base_spans_and_links(spark):
