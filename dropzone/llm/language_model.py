@@ -250,7 +250,7 @@ def packed(part: int, rows: np.ndarray, visits: np.ndarray, weights: np.ndarray)
 
 
 def unpacked(rows: bytes, visits: bytes, weights: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    return np.frombuffer(rows, np.uint16), np.frombuffer(visits, np.float32), np.frombuffer(weights, np.float16).reshape(-1, WIDTH)
+    return np.frombuffer(rows, np.uint16).astype(np.int64), np.frombuffer(visits, np.float32), np.frombuffer(weights, np.float16).reshape(-1, WIDTH)
 
 
 def fit_weights(texts: DataFrame, vocabulary: Vocabulary) -> Model:

@@ -157,7 +157,8 @@ def test_language_model_base_score_and_held_out_gain(spark):
     assert sum(scores[i].score for i in held_out) > sum(scores[i].base_score for i in held_out)
 
 
-def test_language_model_learns_which_word_follows_which(spark):
+def test_language_model_learns_which_word_follows_which(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "MIN_BITS", 22)
     rng = random.Random(14)
     pairs = [(f"first{n}", f"second{n}") for n in range(30)]
     texts = [" ".join(" ".join(rng.choice(pairs)) for _ in range(40)) for _ in range(600)]
