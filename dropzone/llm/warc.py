@@ -12,12 +12,13 @@ from __future__ import annotations
 import gzip
 import hashlib
 import json
-import os
+import operator
 import re
 import uuid
 import zlib
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 from urllib.parse import urlsplit
 
 import pyarrow as pa
@@ -25,7 +26,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dropzone.llm.columns import materialized
+from dropzone.llm.columns import materialized, text_function
 from dropzone.session import fresh_folder
 from dropzone.sources.tables import read_table
 
@@ -201,72 +202,83 @@ class Ranges:
             self.file.close()
 
 
-def captures(ranges: Ranges, directory: list, index: str, key: str) -> list[list]:
-    """The index lines of one key: search the block directory, then the blocks that may hold it."""
-    firsts = [block[0] for block in directory]
-    found = []
-    for _, start, length in directory[max(0, bisect_left(firsts, key) - 1):bisect_right(firsts, key)]:
-        lines = [json.loads(line) for line in gzip.decompress(ranges.read(index, start, length)).split(b"\n")]
-        keys = [line[0] for line in lines]
-        found += lines[bisect_left(keys, key):bisect_right(keys, key)]
-    return found
+def captures(block: Callable[[int, int], list[list]], directory: list, key: str) -> Iterator[list[list]]:
+    """The index lines of one key, block by block: search the directory, then the blocks that may hold it.
+
+    ``block`` returns the lines of the block that starts at a byte and has some length.
+    """
+    first = operator.itemgetter(0)
+    for _, start, length in directory[max(0, bisect_left(directory, key, key=first) - 1):bisect_right(directory, key, key=first)]:
+        lines = block(start, length)
+        yield lines[bisect_left(lines, key, key=first):bisect_right(lines, key, key=first)]
 
 
 def look_up(files: DataFrame, urls: DataFrame, folder: str) -> DataFrame:
-    """The archived records (``RECORD``) of every distinct URL in ``urls`` (column url)."""
-    to_key = F.udf(url_key, "string")
-    wanted = urls.select(to_key("url").alias("key")).distinct()
-    # One small row per index file; keys that several files share go to all of them.
-    here = wanted.join(F.broadcast(files) if files.count() <= 100_000 else files, F.col("key").between(F.col("first"), F.col("last")))
+    """The archived records (``RECORD``) of every distinct URL in ``urls`` (column url).
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, archive = Ranges(folder), Ranges(folder)
-        name, directory = None, []
+    Wanted keys go to the index files that may hold them and are searched there in
+    order, so each block is unpacked once.  The records found are then dealt out by
+    archive file and read in the order in which they lie there.  URLs without a
+    capture give no row; null stands for pages without a URL.
+    """
+    to_key = text_function(lambda url: url_key(url.decode()), "string", pa.string())
+    wanted = urls.select(to_key(F.col("url")).alias("key")).distinct()
+    # One small row per index file, of which there are as many as shuffle partitions.
+    ranges = sorted(map(tuple, files.select("first", "last", "index", "directory").collect()))
+    firsts, lasts = [row[0] for row in ranges], [row[1] for row in ranges]
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A key that many pages share may lie in several files."""
         for batch in batches:
-            records = []
-            for key, file, listing in zip(*(column.to_pylist() for column in batch.columns)):
-                if file != name:
-                    name, directory = file, json.loads(index.whole(listing))
-                for _, _, source, start, length in captures(index, directory, file, key):
-                    records.append(parse_record(gzip.decompress(archive.read(source, start, length))))
-            yield pa.RecordBatch.from_pylist(records, RECORDS)
+            found = [(key, *ranges[i][2:]) for key in batch.column(0).to_pylist() for i in range(bisect_left(lasts, key), bisect_right(firsts, key))]
+            yield pa.RecordBatch.from_arrays([pa.array([row[i] for row in found], pa.string()) for i in range(3)], ["key", "index", "directory"])
 
-    return here.select("key", "index", "directory").repartition("index", "key").sortWithinPartitions("index", "key").mapInArrow(read, RECORD)
-
-
-def read_all(files: DataFrame, folder: str) -> DataFrame:
-    """Every archived record (``RECORD``), by way of the index.
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = Ranges(folder)
+        name, directory = None, []
 
-    Index blocks are read in parallel; their records are then dealt out by
-    archive file and read in the order in which they lie there.
-    """
+        @lru_cache(maxsize=2)
+        def block(start: int, length: int) -> list[list]:
+            return [json.loads(line) for line in gzip.decompress(index.read(name, start, length)).split(b"\n")]
 
-    def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ranges = Ranges(folder)
         for batch in batches:
-            for name, listing in zip(*(column.to_pylist() for column in batch.columns)):
-                for _, start, length in json.loads(ranges.whole(listing)):
-                    block = [json.loads(line) for line in gzip.decompress(ranges.read(name, start, length)).split(b"\n")]
-                    yield pa.RecordBatch.from_pydict({"file": [x[2] for x in block], "start": [x[3] for x in block], "length": [x[4] for x in block]})
+            waiting = []
+            for key, file, listing in zip(*(column.to_pylist() for column in batch.columns)):
+                if file != name:
+                    name, directory = file, json.loads(index.whole(listing))
+                    block.cache_clear()
+                for lines in captures(block, directory, key):
+                    waiting += lines
+                    if len(waiting) >= BLOCK_LINES:
+                        yield places(waiting)
+                        waiting = []
+            yield places(waiting)
+
+    def places(lines: list[list]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([line[i] for line in lines], kind) for i, kind in ((2, pa.string()), (3, pa.int64()), (4, pa.int64()))],
+                                          ["file", "start", "length"])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ranges = Ranges(folder)
+        archive = Ranges(folder)
         for batch in batches:
-            places = zip(*(column.to_pylist() for column in batch.columns))
-            yield pa.RecordBatch.from_pylist([parse_record(zlib.decompress(ranges.read(*place), 31)) for place in places], RECORDS)
+            found = zip(*(column.to_pylist() for column in batch.columns))
+            yield pa.RecordBatch.from_pylist([parse_record(zlib.decompress(archive.read(*place), 31)) for place in found], RECORDS)
 
-    listed = files.select("index", "directory").mapInArrow(lines, "file string, start bigint, length bigint")
-    # Stretches of 16 MB spread a large archive file over several tasks.  The number of partitions is given because
-    # adaptive execution would judge the places by their own size, not by that of the records, and merge them.
+    # The number of partitions is given because adaptive execution would judge keys and places by their own size,
+    # not by that of what is read for them, and merge them.
     tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (listed.repartition(tasks, "file", F.shiftright("start", 24)).sortWithinPartitions("file", "start").mapInArrow(read, RECORD))
+    here = wanted.mapInArrow(assign, "key string, index string, directory string").repartition(tasks, "index").sortWithinPartitions("index", "key")
+    listed = here.mapInArrow(search, "file string, start bigint, length bigint")
+    # Stretches of 16 MB spread a large archive file over several tasks.
+    return listed.repartition(tasks, "file", F.shiftright("start", 24)).sortWithinPartitions("file", "start").mapInArrow(read, RECORD)
 
 
 def archived_pages(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
-    """Archive all pages of a data folder, index the archives, and read every record back.
+    """Archive all pages of a data folder, index the archives, and look every page's URL up in them.
 
     The archives go to ``folder``, or to a new folder under the shared checkpoint
     folder.
     """
     folder = folder or fresh_folder(spark, "archive")
-    return read_all(write_index(write_archives(read_table(spark, base, "pages"), folder), folder), folder)
+    pages = read_table(spark, base, "pages")
+    return look_up(write_index(write_archives(pages, folder), folder), pages, folder)

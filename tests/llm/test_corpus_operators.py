@@ -1,6 +1,7 @@
 """Corpus operators on small made-up texts, odd rows included."""
 
 import collections
+import hashlib
 import math
 import random
 import re
@@ -263,11 +264,13 @@ def test_archives_round_trip_and_lookup(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(warc, "BLOCK_LINES", 3)
     html = ["<p>" + "é" * 80, "tiny", "", None, "a\r\n\r\nWARC/1.1\r\n" * 20]
     rows = [(i, f"https://WWW.Site{i % 7}.example.com/p?q={i % 3}", html[i % 5], "x") for i in range(40)] + [(None, None, None, "x"), (99, "no url", "tiny", "x")]
+    rows += [(i, "https://busy.example.com/", f"page {i}", "x") for i in range(100, 130)]
     pages = spark.createDataFrame(rows, "page_id bigint, url string, html string, digest string")
     files = warc.write_index(warc.write_archives(pages, str(tmp_path / "w")), str(tmp_path / "w"))
-    records = warc.read_all(files, str(tmp_path / "w")).collect()
+    records = warc.look_up(files, pages, str(tmp_path / "w")).collect()
     found = {r.page_id: r for r in records}
     assert len(records) == len(rows) and found[None].payload_bytes == 0
+    assert all(found[i].payload_digest == hashlib.sha256((text or "").encode()).hexdigest() for i, _, text, _ in rows)
     for i, _, text, _ in rows[:40]:
         first = i % 5 if i % 5 in (0, 4) and i >= 5 else None
         assert (found[i].payload_bytes, found[i].refers_to) == (len((text or "").encode()), first)
@@ -276,4 +279,4 @@ def test_archives_round_trip_and_lookup(spark, tmp_path, monkeypatch):
     here = {r.page_id for r in warc.look_up(files, urls, str(tmp_path / "w")).collect()}
     assert here == {None} | {i for i in range(40) if i % 7 == 3 and i % 3 == 1}
     empty = warc.write_index(warc.write_archives(pages.limit(0), str(tmp_path / "e")), str(tmp_path / "e"))
-    assert warc.read_all(empty, str(tmp_path / "e")).count() == 0
+    assert warc.look_up(empty, pages, str(tmp_path / "e")).count() == 0
