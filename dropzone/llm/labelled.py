@@ -14,9 +14,12 @@ def fold(id_col: str, folds: int) -> Column:
 def labelled_sample(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str, size: int) -> DataFrame:
     """``text`` and ``label`` (0 or 1) of at most ``size`` labelled documents, chosen by a hash of their id.
 
-    The chosen labels are broadcast, so the documents are scanned but not shuffled.
+    Labels of documents that are not in the table are left out first.  The chosen
+    ones are broadcast, so texts are scanned but not shuffled.
     """
+    present = docs.select(F.col(id_col).alias("present"))
     chosen = (labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("labelled"), F.col(label_col).alias("label"))
+              .join(present, F.col("labelled") == F.col("present"), "left_semi")
               .orderBy(F.xxhash64("labelled"), "labelled", "label").limit(size))
     return (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
             .join(F.broadcast(chosen), F.col("id") == F.col("labelled")).select("id", "text", "label"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from dropzone.llm import (credentials, decontamination, language_model, mixing, pairwise_quality, quality_rules, repeated_text,
                           simhash, toxicity, warc)
 from dropzone.llm.components import connected_components
+from dropzone.llm.labelled import labelled_sample
 from dropzone.llm.rolling import PrefixHashes, merge_sorted
 
 # The columns besides doc_id and text carry names that the operators use inside.
@@ -220,6 +221,12 @@ def labelled(spark, texts, values, column):
     return table(spark, texts), spark.createDataFrame([*enumerate(values), (5, None), (None, 1)], f"doc_id bigint, {column} int")
 
 
+def test_samples_are_chosen_among_the_documents_at_hand(spark):
+    docs, labels = labelled(spark, [f"text {i}" for i in range(40)], [i % 2 for i in range(2000)], "quality")
+    sample = labelled_sample(docs, labels, "doc_id", "text", "quality", 30).collect()
+    assert len(sample) == 30 and all(r.label == r.id % 2 for r in sample)
+
+
 def test_pairwise_quality_on_unseen_texts(spark):
     texts = [" | ".join(prose(i, 50).split()) if i % 5 == 0 else prose(i, 50) for i in range(300)]
     docs, labels = labelled(spark, texts, [int(i % 5 != 0) for i in range(200)], "quality")
