@@ -221,8 +221,10 @@ def fit_styles(featured: DataFrame, k: int = 4, seed: int = 1, max_iter: int = 2
     longer changes, so every row sits at its nearest centre and each centre is
     the mean of its rows.  (A tolerance of exactly zero could spin on
     last-bit differences of sums combined in a different order.)
+
+    Rows are held as blocks of numbers, so each of the many passes is a few matrix products.
     """
-    km = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features", predictionCol="prediction")
+    km = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features", predictionCol="prediction", solver="block")
     model = km.fit(featured)
     if model.summary.numIter >= max_iter:
         _log.warning("k-means with %d clusters had not settled after %d iterations", k, max_iter)

@@ -285,7 +285,7 @@ def train_play_styles(raw: DataFrame, k: int = 4) -> PipelineModel:
 def _fit_style_rows(rows: DataFrame, k: int) -> PipelineModel:
     kept = rows.where("_usable").select(st.STYLE_FEATURES)
     _, indexer = m.style_features(kept, st.STYLE_FEATURES)
-    cached = indexer.transform(m.spread(kept)).persist(StorageLevel.MEMORY_AND_DISK)
+    cached = indexer.transform(m.spread(kept)).select("features").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return PipelineModel([*indexer.stages, m.fit_styles(cached, k=k)])
     finally:
@@ -357,7 +357,7 @@ def play_style_elbow(spark: SparkSession, base: str, ks: range = range(2, 9)) ->
         from pyspark.ml.clustering import KMeans
 
         def cost(k):
-            return k, float(KMeans(k=k, seed=1, featuresCol="features").fit(featured).summary.trainingCost)
+            return k, float(KMeans(k=k, seed=1, featuresCol="features", solver="block").fit(featured).summary.trainingCost)
 
         # The fits are independent: submit them as concurrent Spark jobs.
         with ThreadPoolExecutor(max_workers=4) as pool:

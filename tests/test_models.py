@@ -66,6 +66,11 @@ def test_planted_clusters_are_recovered(spark):
     assert numbers == [1, 2, 3, 4]
 
 
+def test_styles_are_fitted_in_blocks(spark):
+    df = VectorAssembler(inputCols=["x"], outputCol="features").transform(spark.createDataFrame([(float(x),) for x in range(8)], "x double"))
+    assert m.fit_styles(df, k=2).getSolver() == "block"
+
+
 def test_single_group_has_no_silhouette(spark):
     df = VectorAssembler(inputCols=["x"], outputCol="features").transform(
         spark.createDataFrame([(1.0, 0), (2.0, 0)], "x double, prediction int"))
