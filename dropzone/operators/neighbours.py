@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 TURNS = 6
 #: Points that are compared with each other along a curve.
 BLOCK = 1024
+#: Places along the curves that one task compares; each gives about twenty candidates to keep in memory.
+TASK_PLACES = 1 << 15
 
 
 def curve_places(points: np.ndarray, turns: int = TURNS) -> np.ndarray:
@@ -60,8 +63,10 @@ def nearest_neighbours(points: DataFrame, id_col: str, vector_col: str, number:
     Ids are strings, each once; vectors are arrays of equal length.  Points are sorted
     along several curves that keep near points together, and compared within blocks of
     ``BLOCK`` points on each.  Distances are exact; a few neighbours can be missed.  A
-    crowd of equal points spreads over many blocks, so no task meets it whole.
+    crowd of equal points spreads over many blocks, so no task meets it whole.  ``points``
+    is read twice: to count it, so that tasks stay small however many points there are.
     """
+    tasks = max(1, math.ceil(points.count() * TURNS / TASK_PLACES))
 
     def place(vectors: pa.Array) -> pa.Array:
         rows = np.array(vectors.to_pylist(), float)
@@ -70,7 +75,7 @@ def nearest_neighbours(points: DataFrame, id_col: str, vector_col: str, number:
     place.__annotations__ = {"vectors": pa.Array, "return": pa.Array}
     ways = F.posexplode(F.arrow_udf(place, "array<bigint>")("point")).alias("turn", "place")
     named = points.select(F.col(id_col).alias("id"), F.col(vector_col).alias("point"))
-    placed = named.select("id", "point", ways).repartitionByRange("turn", "place", "id").sortWithinPartitions("turn", "place", "id")
+    placed = named.select("id", "point", ways).repartitionByRange(tasks, "turn", "place", "id").sortWithinPartitions("turn", "place", "id")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

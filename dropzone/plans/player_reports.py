@@ -11,7 +11,7 @@ from dropzone.functions.measures import BOT_NAME, cause_key, measure, parse_matc
 from dropzone.operators.neighbours import nearest_neighbours
 from dropzone.operators.strength import network_strength
 from dropzone.plans.feed_reports import events
-from dropzone.session import fresh_folder
+from dropzone.session import checkpoint_root, fresh_folder
 from dropzone.sources import stats as st
 from dropzone.sources import tables
 
@@ -143,7 +143,8 @@ def similar_players(spark: SparkSession, base: str, number: int = 5) -> DataFram
     """
     stats = st.distinct_rows(tables.match_player_stats(spark, base)).select("player_name", *[measure(c).alias(c) for c in STYLE_MEASURES])
     usable = stats.where(F.col("player_name").isNotNull() & st.usable(stats, STYLE_MEASURES))
-    means = usable.groupBy("player_name").agg(*[F.avg(c).alias(c) for c in STYLE_MEASURES])
+    checkpoint_root(spark)
+    means = usable.groupBy("player_name").agg(*[F.avg(c).alias(c) for c in STYLE_MEASURES]).checkpoint()
     spread = means.agg(*[F.stddev_pop(c).alias(c) for c in STYLE_MEASURES]).first()
     style = F.array(*[F.col(c) / F.lit(spread[c]) if spread[c] else F.lit(0.0) for c in STYLE_MEASURES])
     return nearest_neighbours(means.select("player_name", style.alias("style")), "player_name", "style", number)

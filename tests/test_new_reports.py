@@ -3,12 +3,14 @@
 import datetime as dt
 import itertools
 import math
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from dropzone.operators import neighbours
 from dropzone.operators.models import survival_factors
 from dropzone.operators.neighbours import nearest_neighbours
 from dropzone.plans import export_reports, feed_reports, map_reports, model_reports, pattern_reports, player_reports
@@ -165,3 +167,11 @@ def test_survival_factors_recover_planted_effects(spark):
     assert n == 4000 and factors["same"] == 1
     assert factors["x"] == pytest.approx(math.exp(0.5), rel=0.05) and factors["y"] == pytest.approx(math.exp(-0.2), rel=0.05)
     assert survival_factors(df.limit(0), ["x"], "life", "died") == ({}, 0)
+
+
+def test_tasks_grow_with_the_points_they_compare(spark, monkeypatch, capsys):
+    monkeypatch.setattr(neighbours, "TASK_PLACES", 100)
+    points = [(str(i), [float(i), float(i * i % 97)]) for i in range(400)]
+    nearest_neighbours(spark.createDataFrame(points, "name string, place array<double>"), "name", "place", 2).explain()
+    tasks = re.search(r"rangepartitioning\(.*, (\d+)\)", capsys.readouterr().out)
+    assert int(tasks.group(1)) == 400 * neighbours.TURNS // 100
