@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from dropzone.operators import strength
 from dropzone.operators.ranking import with_mean_rank
 from dropzone.operators.strength import network_strength
 from dropzone.plans import export_reports, map_reports, model_reports, player_reports, stats_reports
@@ -102,3 +103,16 @@ def test_style_reports_share_a_saved_model(spark, sf0001, tmp_path):
         assert sorted(map(tuple, model_reports.play_style_assignments(spark, sf0001).collect()), key=repr) == fitted
     finally:
         spark.conf.unset(model_reports.STYLE_MODEL_CONF)
+
+
+def test_strength_settles_within_few_rounds(spark, monkeypatch):
+    # A made-up network in which a few players beat most others.
+    dice = np.random.default_rng(3)
+    pairs = {(f"p{int(200 * a * a)}", f"p{int(200 * b)}") for a, b in dice.random((900, 2))}
+    wins = [(a, b, 1 + (len(a + b) % 3)) for a, b in sorted(pairs) if a != b]
+    rounds = []
+    monkeypatch.setattr(strength, "_handed_on", lambda *args, one=strength._handed_on: rounds.append(1) or one(*args))
+    got = {r.player: r.strength for r in network_strength(spark.createDataFrame(wins, "winner string, loser string, n long")).collect()}
+    want = solved_strength(wins)
+    assert max(abs(got[p] / want[p] - 1) for p in want) < 1e-3
+    assert len(rounds) <= 25
