@@ -9,13 +9,17 @@ from __future__ import annotations
 
 import logging
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, NaiveBayes, RandomForestClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import VectorAssembler, VectorIndexer
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import AFTSurvivalRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +30,11 @@ NO_LEAK_FEATURES = ["player_dmg", "player_survive_time"]
 ROWS_PER_PARTITION = 500_000
 LEAST_PARTITIONS = 8
 
+#: K-means passes over all rows before those near the borders are looked at alone.
+WHOLE_PASSES = 20
+#: How far a centre may move before the rows are parted anew, in lengths of its last step.
+REACH = 32
+
 _log = logging.getLogger(__name__)
 
 
@@ -214,7 +223,7 @@ def style_features(df: DataFrame, features: list[str]) -> tuple[DataFrame, objec
     return model.transform(df), model
 
 
-def fit_styles(featured: DataFrame, k: int = 4, seed: int = 1, max_iter: int = 200, tol: float = 1e-9):
+def fit_styles(featured: DataFrame, k: int = 4, seed: int = 1, max_iter: int = 1000, tol: float = 1e-9):
     """K-means run to a fixed point: stops once no centre moves by more than ``tol``.
 
     A tolerance far below the feature resolution means the assignment no
@@ -222,13 +231,89 @@ def fit_styles(featured: DataFrame, k: int = 4, seed: int = 1, max_iter: int = 2
     the mean of its rows.  (A tolerance of exactly zero could spin on
     last-bit differences of sums combined in a different order.)
 
-    Rows are held as blocks of numbers, so each of the many passes is a few matrix products.
+    The more rows there are, the more passes this takes.  The first ``WHOLE_PASSES`` go over all rows, held as
+    blocks of numbers; the later ones read only the rows that can still change their style (:func:`settled_centres`).
     """
-    km = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features", predictionCol="prediction", solver="block")
+    km = KMeans(k=k, seed=seed, maxIter=min(max_iter, WHOLE_PASSES), tol=tol, featuresCol="features", predictionCol="prediction",
+                solver="block")
     model = km.fit(featured)
-    if model.summary.numIter >= max_iter:
-        _log.warning("k-means with %d clusters had not settled after %d iterations", k, max_iter)
-    return model
+    if model.summary.numIter < WHOLE_PASSES:
+        return model
+    centres = settled_centres(featured, np.array(model.clusterCenters()), max_iter - WHOLE_PASSES, tol)
+    # Fitted to the centres alone, each of them is a cluster; every starting step finds at least one more.
+    points = featured.sparkSession.createDataFrame([(Vectors.dense(c),) for c in centres], ["features"])
+    return km.copy({km.initSteps: len(centres), km.maxIter: 1}).fit(points)
+
+
+def settled_centres(featured: DataFrame, centres: np.ndarray, max_iter: int, tol: float) -> np.ndarray:
+    """The centres after as many more k-means passes as it takes until none moves by more than ``tol``.
+
+    While every centre stays within its ``reach`` of where it started, a row that is nearest to one centre by
+    more than the two reaches together keeps its style.  Such rows count by their sums, taken once, and the
+    passes read the others alone.  The rows are parted anew when a centre gets out of reach, or when the
+    passes have read as many rows as that costs: by then the centres move less, and fewer rows stay open.
+    """
+    rows = featured.select(vector_to_array("features").alias("features"))
+    moving, settled, start, reach, n_read = rows, 0.0, centres, np.zeros(len(centres)), 0.0
+    try:
+        for _ in range(max_iter):
+            read = _style_sums(moving, centres)
+            sums = settled + read
+            sizes = sums[:, :1]
+            means = np.where(sizes > 0, sums[:, 1:] / np.maximum(sizes, 1), centres)
+            steps = np.linalg.norm(means - centres, axis=1)
+            centres = means
+            if steps.max() <= tol:
+                return centres
+            n_read += read[:, 0].sum()
+            if (np.linalg.norm(centres - start, axis=1) > reach).any() or n_read > 2 * sizes.sum():
+                if moving is not rows:
+                    moving.unpersist()
+                # A centre at rest may be moved by its neighbours' rows: it gets some reach as well.
+                start, reach, n_read = centres, REACH * np.maximum(steps, steps.max() / 100), 0.0
+                settled = _style_sums(rows, start, reach)
+                moving = _open_rows(rows, start, reach).persist(StorageLevel.MEMORY_AND_DISK)
+        _log.warning("k-means with %d clusters had not settled after %d more passes", len(centres), max_iter)
+        return centres
+    finally:
+        if moving is not rows:
+            moving.unpersist()
+
+
+def _styled(batch: pa.RecordBatch, centres: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows as a matrix, the nearest centre of each, and whether it stays so while centres keep within their reach."""
+    x = batch.column(0).flatten().to_numpy().reshape(batch.num_rows, -1)
+    distances = np.stack([np.sqrt(np.einsum("ij,ij->i", x - c, x - c)) for c in centres])
+    style, each = distances.argmin(axis=0), np.arange(len(x))
+    furthest = distances[style, each] + reach[style]
+    distances -= reach[:, None]
+    distances[style, each] = np.inf
+    return x, style, distances.min(axis=0) > furthest
+
+
+def _style_sums(rows: DataFrame, centres: np.ndarray, reach: np.ndarray | None = None) -> np.ndarray:
+    """Per centre, the number of its rows and the sums of their features; with ``reach``, only of rows that stay."""
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((len(centres), centres.shape[1] + 1))
+        for batch in batches:
+            x, style, stays = _styled(batch, centres, np.zeros(len(centres)) if reach is None else reach)
+            for i in range(len(centres)):
+                own = x[style == i] if reach is None else x[(style == i) & stays]
+                sums[i] += [len(own), *own.sum(axis=0)]
+        yield pa.record_batch({"sums": [sums.ravel()]})
+
+    # One small row per partition, added in their order, so that equal passes give equal sums to the last digit.
+    parts = rows.mapInArrow(add, "sums array<double>").collect()
+    return np.array([part["sums"] for part in parts]).sum(axis=0).reshape(len(centres), -1)
+
+
+def _open_rows(rows: DataFrame, centres: np.ndarray, reach: np.ndarray) -> DataFrame:
+    """The rows that may get another nearest centre while the centres keep within their reach."""
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(~_styled(batch, centres, reach)[2]))
+
+    return rows.mapInArrow(pick, rows.schema)
 
 
 def spread(df: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Model operators against hand-checkable inputs."""
 
+import numpy as np
 import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
@@ -71,6 +72,27 @@ def test_styles_are_fitted_in_blocks(spark):
     assert m.fit_styles(df, k=2).getSolver() == "block"
 
 
+def test_later_style_passes_read_only_rows_near_borders(spark, monkeypatch):
+    x = np.random.default_rng(5).uniform(size=(20000, 2)) * [9.0, 1.0]
+    df = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(
+        spark.createDataFrame(x.tolist(), "x double, y double").repartition(4)).select("features").persist()
+    read, style_sums = [], m._style_sums
+
+    def counted(rows, centres, reach=None):
+        sums = style_sums(rows, centres, reach)
+        if reach is None:
+            read.append(sums[:, 0].sum())
+        return sums
+
+    monkeypatch.setattr(m, "_style_sums", counted)
+    monkeypatch.setattr(m, "WHOLE_PASSES", 1)
+    centres = np.array(m.fit_styles(df, k=4).clusterCenters())
+    df.unpersist()
+    nearest = np.square(x[:, None] - centres).sum(axis=2).argmin(axis=1)
+    assert np.allclose(centres, [x[nearest == i].mean(axis=0) for i in range(4)], rtol=0, atol=1e-9)
+    assert len(read) > 10 and np.median(read) < len(x) / 4
+
+
 def test_single_group_has_no_silhouette(spark):
     df = VectorAssembler(inputCols=["x"], outputCol="features").transform(
         spark.createDataFrame([(1.0, 0), (2.0, 0)], "x double, prediction int"))
