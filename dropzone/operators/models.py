@@ -31,9 +31,11 @@ ROWS_PER_PARTITION = 500_000
 LEAST_PARTITIONS = 8
 
 #: K-means passes over all rows before those near the borders are looked at alone.
-WHOLE_PASSES = 20
+WHOLE_PASSES = 10
 #: How far a centre may move before the rows are parted anew, in lengths of its last step.
 REACH = 32
+#: Rows near the borders that one task of a later pass reads: with fewer, starting the task takes longer than its work.
+OPEN_ROWS_PER_TASK = 250_000
 
 _log = logging.getLogger(__name__)
 
@@ -253,8 +255,8 @@ def settled_centres(featured: DataFrame, centres: np.ndarray, max_iter: int, tol
     passes read the others alone.  The rows are parted anew when a centre gets out of reach, or when the
     passes have read as many rows as that costs: by then the centres move less, and fewer rows stay open.
     """
-    rows = featured.select(vector_to_array("features").alias("features"))
-    moving, settled, start, reach, n_read = rows, 0.0, centres, np.zeros(len(centres)), 0.0
+    rows = _number_blocks(featured).persist(StorageLevel.MEMORY_AND_DISK)
+    near, moving, settled, start, reach, n_read = None, rows, 0.0, centres, np.zeros(len(centres)), 0.0
     try:
         for _ in range(max_iter):
             read = _style_sums(moving, centres)
@@ -267,39 +269,64 @@ def settled_centres(featured: DataFrame, centres: np.ndarray, max_iter: int, tol
                 return centres
             n_read += read[:, 0].sum()
             if (np.linalg.norm(centres - start, axis=1) > reach).any() or n_read > 2 * sizes.sum():
-                if moving is not rows:
-                    moving.unpersist()
+                if near is not None:
+                    near.unpersist()
                 # A centre at rest may be moved by its neighbours' rows: it gets some reach as well.
                 start, reach, n_read = centres, REACH * np.maximum(steps, steps.max() / 100), 0.0
                 settled = _style_sums(rows, start, reach)
-                moving = _open_rows(rows, start, reach).persist(StorageLevel.MEMORY_AND_DISK)
+                near = _open_rows(rows, start, reach).persist(StorageLevel.MEMORY_AND_DISK)
+                near.count()  # Picked by as many tasks as there are partitions, then read by fewer.
+                n_open = sizes.sum() - settled[:, 0].sum()
+                moving = near.coalesce(max(1, math.ceil(n_open / OPEN_ROWS_PER_TASK)))
         _log.warning("k-means with %d clusters had not settled after %d more passes", len(centres), max_iter)
         return centres
     finally:
-        if moving is not rows:
-            moving.unpersist()
+        rows.unpersist()
+        if near is not None:
+            near.unpersist()
+
+
+def _number_blocks(featured: DataFrame) -> DataFrame:
+    """The feature vectors as blocks of many rows, each one binary value: a pass then unpacks no single row."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({"block": [batch.column(0).flatten().to_numpy().tobytes()]})
+
+    return featured.select(vector_to_array("features")).mapInArrow(pack, "block binary")
+
 
+def _matrices(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[np.ndarray]:
+    """The rows of each block as a matrix."""
+    for batch in batches:
+        for block in batch.column(0):
+            yield np.frombuffer(block.as_buffer()).reshape(-1, width)
 
-def _styled(batch: pa.RecordBatch, centres: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Rows as a matrix, the nearest centre of each, and whether it stays so while centres keep within their reach."""
-    x = batch.column(0).flatten().to_numpy().reshape(batch.num_rows, -1)
-    distances = np.stack([np.sqrt(np.einsum("ij,ij->i", x - c, x - c)) for c in centres])
+
+def _scores(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Per centre and row, half their squared distance less half the row's squared length: the nearest has the least."""
+    return np.square(centres).sum(axis=1, keepdims=True) / 2 - centres @ x.T
+
+
+def _stays(x: np.ndarray, centres: np.ndarray, reach: np.ndarray) -> np.ndarray:
+    """Whether each row keeps its nearest centre while the centres keep within their reach."""
+    distances = np.sqrt(np.maximum(2 * _scores(x, centres) + np.square(x) @ np.ones(x.shape[1]), 0))
     style, each = distances.argmin(axis=0), np.arange(len(x))
     furthest = distances[style, each] + reach[style]
     distances -= reach[:, None]
     distances[style, each] = np.inf
-    return x, style, distances.min(axis=0) > furthest
+    return distances.min(axis=0) > furthest
 
 
 def _style_sums(rows: DataFrame, centres: np.ndarray, reach: np.ndarray | None = None) -> np.ndarray:
     """Per centre, the number of its rows and the sums of their features; with ``reach``, only of rows that stay."""
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((len(centres), centres.shape[1] + 1))
-        for batch in batches:
-            x, style, stays = _styled(batch, centres, np.zeros(len(centres)) if reach is None else reach)
-            for i in range(len(centres)):
-                own = x[style == i] if reach is None else x[(style == i) & stays]
-                sums[i] += [len(own), *own.sum(axis=0)]
+        for x in _matrices(batches, centres.shape[1]):
+            if reach is not None:
+                x = x[_stays(x, centres, reach)]
+            own = (_scores(x, centres).argmin(axis=0) == np.arange(len(centres))[:, None]).astype(float)
+            sums[:, 0] += own.sum(axis=1)
+            sums[:, 1:] += own @ x
         yield pa.record_batch({"sums": [sums.ravel()]})
 
     # One small row per partition, added in their order, so that equal passes give equal sums to the last digit.
@@ -310,8 +337,8 @@ def _style_sums(rows: DataFrame, centres: np.ndarray, reach: np.ndarray | None =
 def _open_rows(rows: DataFrame, centres: np.ndarray, reach: np.ndarray) -> DataFrame:
     """The rows that may get another nearest centre while the centres keep within their reach."""
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(~_styled(batch, centres, reach)[2]))
+        for x in _matrices(batches, centres.shape[1]):
+            yield pa.record_batch({"block": [x[~_stays(x, centres, reach)].tobytes()]})
 
     return rows.mapInArrow(pick, rows.schema)
 

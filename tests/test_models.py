@@ -93,6 +93,23 @@ def test_later_style_passes_read_only_rows_near_borders(spark, monkeypatch):
     assert len(read) > 10 and np.median(read) < len(x) / 4
 
 
+def test_style_passes_over_few_rows_start_few_tasks(spark, monkeypatch):
+    x = np.random.default_rng(5).uniform(size=(5000, 2)) * [9.0, 1.0]
+    df = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(
+        spark.createDataFrame(x.tolist(), "x double, y double").repartition(6)).select("features").persist()
+    tasks, style_sums = [], m._style_sums
+
+    def counted(rows, centres, reach=None):
+        tasks.append(rows.rdd.getNumPartitions())
+        return style_sums(rows, centres, reach)
+
+    monkeypatch.setattr(m, "_style_sums", counted)
+    monkeypatch.setattr(m, "WHOLE_PASSES", 1)
+    m.fit_styles(df, k=4)
+    df.unpersist()
+    assert tasks[0] == 6 and tasks[-1] == 1
+
+
 def test_single_group_has_no_silhouette(spark):
     df = VectorAssembler(inputCols=["x"], outputCol="features").transform(
         spark.createDataFrame([(1.0, 0), (2.0, 0)], "x double, prediction int"))
